@@ -55,3 +55,15 @@ def device_log_counts(spark: SparkSession, folder: str) -> DataFrame:
         run_available(type_count_writer(spark, topic, output, f"{work}/checkpoints/counts",
                                         snapshots=f"{work}/snapshots"))
     return last_snapshot(spark, f"{work}/snapshots")
+
+
+# Reference SQL (DuckDB, views named after the recorded tables).
+INGESTED_RECORDS_SQL = """
+SELECT CAST(NULL AS BLOB) AS key, encode(line) AS value FROM device_log_lines
+"""
+
+LINE_TYPE_COUNTS_SQL = """
+SELECT "Type", total, coalesce("Type", 'null') || ':' || CAST(total AS VARCHAR) AS value
+FROM (SELECT string_split(line, ',')[3] AS "Type", count(*) AS total
+      FROM device_log_lines GROUP BY 1)
+"""

@@ -137,3 +137,66 @@ def run_type_counts(spark: SparkSession, source: Topic, work: str, **options) ->
                           snapshots=f"{work}/snapshots", **options)
     )
     return last_snapshot(spark, f"{work}/snapshots")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the recorded tables (views named after them) that
+# state what the jobs above return.  Payload bytes are decoded with
+# replacement, which leaves ids and types unchanged.
+
+SENSOR_FIELDS_SQL = """
+SELECT string_split(decode(value, 'replace'), ',') AS f, "timestamp"
+FROM sensor_records
+"""
+
+EVENT_TIME_SQL = r"""
+CASE WHEN regexp_full_match(f[2], '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?')
+     THEN try_cast(replace(f[2], 'T', ' ') AS TIMESTAMP) END
+"""
+
+TYPE_COUNTS_SQL = f"""
+SELECT f[3] AS "Type", count(*) AS total
+FROM ({SENSOR_FIELDS_SQL}) GROUP BY 1
+"""
+
+TYPE_COUNT_MESSAGES_SQL = f"""
+SELECT "Type", total, coalesce("Type", 'null') || ':' || CAST(total AS VARCHAR) AS value
+FROM ({TYPE_COUNTS_SQL})
+"""
+
+TYPE_TIME_QUALITY_SQL = f"""
+SELECT f[3] AS "Type", count(*) AS total,
+       count(*) FILTER (WHERE ({EVENT_TIME_SQL}) IS NULL) AS bad_times
+FROM ({SENSOR_FIELDS_SQL}) GROUP BY 1
+"""
+
+DEVICE_COUNTS_SQL = f"""
+SELECT f[1] AS id, count(*) AS total FROM ({SENSOR_FIELDS_SQL}) GROUP BY 1
+"""
+
+DEVICE_TYPE_COUNTS_SQL = f"""
+SELECT f[1] AS id, f[3] AS "Type", count(*) AS total FROM ({SENSOR_FIELDS_SQL}) GROUP BY 1, 2
+"""
+
+COUNTS_FROM_APRIL_SQL = f"""
+SELECT "Type", total, coalesce("Type", 'null') || ':' || CAST(total AS VARCHAR) AS value
+FROM (SELECT f[3] AS "Type", count(*) AS total FROM ({SENSOR_FIELDS_SQL})
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-04-01 00:00:00+00' GROUP BY 1)
+"""
+
+DAILY_SNAPSHOTS_SQL = f"""
+WITH p AS (SELECT f[3] AS t, CAST(timezone('UTC', "timestamp") AS DATE) AS d
+           FROM ({SENSOR_FIELDS_SQL})),
+     days AS (SELECT d, CAST(row_number() OVER (ORDER BY d) - 1 AS BIGINT) AS batch_id
+              FROM (SELECT DISTINCT d FROM p)),
+     per AS (SELECT t, d, count(*) AS n FROM p GROUP BY t, d)
+SELECT days.batch_id, per.t AS "Type", CAST(sum(per.n) AS BIGINT) AS total
+FROM days JOIN per ON per.d <= days.d
+GROUP BY days.batch_id, per.t
+"""
+
+PUBLISHED_SNAPSHOTS_SQL = f"""
+SELECT CAST(NULL AS BLOB) AS key,
+       coalesce("Type", 'null') || ':' || CAST(total AS VARCHAR) AS value
+FROM ({DAILY_SNAPSHOTS_SQL})
+"""

@@ -92,3 +92,31 @@ def describe_schema_report(spark: SparkSession, folder: str) -> DataFrame:
         if got != want:
             raise RuntimeError(f"stream {name} has schema {got}, expected {want}")
     return describe_schema(spark, schemas)
+
+
+# Reference SQL (DuckDB, views named after the recorded tables).
+PUBLISHED_COPY_SQL = """
+SELECT key, value, 'assets.copy' AS topic FROM keyed_records
+"""
+
+NUMBERED_RECORDS_SQL = """
+SELECT 'title ' || CAST("offset" AS VARCHAR) AS key, 'data from topic' AS value
+FROM keyed_records
+"""
+
+SCHEMA_REPORT_SQL = """
+SELECT * FROM (VALUES
+  ('record', 1, 'key', 'binary'), ('record', 2, 'value', 'binary'),
+  ('record', 3, 'topic', 'string'), ('record', 4, 'partition', 'int'),
+  ('record', 5, 'offset', 'bigint'), ('record', 6, 'timestamp', 'timestamp'),
+  ('record', 7, 'timestampType', 'int'),
+  ('sensor_event', 1, 'id', 'string'), ('sensor_event', 2, 'dateTime', 'timestamp'),
+  ('sensor_event', 3, 'Type', 'string'), ('sensor_event', 4, 'Message', 'string'),
+  ('count', 1, 'Type', 'string'), ('count', 2, 'total', 'bigint'),
+  ('weather', 1, 'Date', 'string'), ('weather', 2, 'TmaxF', 'string'),
+  ('weather', 3, 'TminF', 'string'), ('weather', 4, 'TmeanF', 'string'),
+  ('weather', 5, 'PrcpIn', 'string'), ('weather', 6, 'SnowIn', 'string'),
+  ('weather', 7, 'CDD', 'string'), ('weather', 8, 'HDD', 'string'),
+  ('weather', 9, 'GDD', 'string')
+) AS t(stream, position, name, type)
+"""

@@ -7,6 +7,7 @@ may be organised in any way; folder names are never read as columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.schemas import WEATHER
@@ -55,13 +56,30 @@ def read_lines_stream(
 ) -> DataFrame:
     """New text files in ``folder`` as a stream of lines (column ``value``).
 
-    Every line is a row, blank ones included; line breaks are removed and the
-    text is otherwise unchanged.
+    Every line is a row, blank ones included, with its text unchanged apart
+    from the line break.  Files are read as raw bytes and split at line feeds
+    inside the JVM, because Spark's text readers silently drop a byte-order
+    mark at the start of a file.  A file is one task, so files should be
+    bounded (one source, one period), as dropped log files are.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.text(folder)
+    files = reader.load(folder).select(F.col("content").cast("string").alias("value"))
+    return split_lines(files)
+
+
+def split_lines(files: DataFrame, column: str = "value") -> DataFrame:
+    """Whole-file texts to one row per line; a final line break ends the last line."""
+    lines = F.split(F.col(column), "\n", -1)
+    # The text after a final line break is not a line.
+    body = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)) \
+        .otherwise(lines)
+    return files.select(F.explode(body).alias(column))
 
 
 def land_lines(
