@@ -1,11 +1,14 @@
 """Streaming sensor jobs run end to end over a recorded topic.
 
-Each job mirrors the recorded ``sensor_records`` topic into a folder topic
-under a fresh work folder (``feedwright.session.scratch_path``), runs the
-streaming query in bounded catch-up runs on one checkpoint, and returns what
-reached its sink as a table.  The replay decides how records arrive: all at
-once, day by day (oldest or newest first), in two runs around a restart, or
-live from a start time.
+Each job mirrors recorded topic records into a folder topic under a work
+folder, runs the streaming query on one checkpoint, and returns what reached
+its sink as a table.  The replay decides how records arrive: all at once, one
+UTC day per micro-batch (oldest or newest first), in two runs around a stop
+and restart, or live from a start time.
+
+The ``*_job`` functions take ``(spark, folder)``, where ``folder`` holds the
+recorded tables, and use a fresh work folder under the session's checkpoint
+folder.  The functions they wrap take any records frame and work folder.
 """
 
 from __future__ import annotations
@@ -40,53 +43,50 @@ from feedwright.streaming.replay import midpoint, split_at, stage_by_day, staged
 
 UTC = dt.timezone.utc
 EVENT_COLUMNS = ["id", "dateTime", "Type", "Message"]
+RESTART_AT = dt.datetime(2026, 4, 1, tzinfo=UTC)
+MAX_RECORDS_PER_BATCH = 10_000
+CSV_OPTIONS = {
+    "header": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "sensor_records")
 
 
-def _empty_topic(spark: SparkSession, work: str, name: str = SENSOR_TOPIC, **kw) -> Topic:
+def _topic(spark: SparkSession, work: str, name: str = SENSOR_TOPIC, **kw) -> Topic:
     return create_topic(spark, Topic(name, folder=f"{work}/topics/{name}", **kw))
 
 
-def sensor_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running Type count over the whole recorded topic: Type, total, value."""
-    work = scratch_path(spark, "sensor_type_counts")
-    source = mirror_recording(spark, _records(spark, folder), f"{work}/topics/{SENSOR_TOPIC}")
-    return run_type_counts(spark, source, work)
+def _counts(spark: SparkSession, source: Topic, work: str, **options):
+    output = _topic(spark, work, COUNT_TOPIC)
+    return type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
+                             snapshots=f"{work}/snapshots", **options)
 
 
-def misrouted_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The Type count run over the keyed asset topic; odd payloads give nulls, not errors."""
-    work = scratch_path(spark, "misrouted_topic_counts")
-    source = mirror_recording(spark, table(spark, folder, "keyed_records"),
-                              f"{work}/topics/assets.notes", name="assets.notes")
-    return run_type_counts(spark, source, work, fail_on_data_loss=False)
+# ------------------------------------------------------------ building blocks
 
 
-def _day_replay(spark: SparkSession, folder: str, label: str, newest_first: bool = False):
-    """Feed the recording one UTC day of broker time per micro-batch into the count.
+def daily_count_replay(spark: SparkSession, records: DataFrame, work: str,
+                       newest_first: bool = False) -> str:
+    """Feed ``records`` one UTC day of broker time per micro-batch into the count.
 
-    The recording is staged by day in one job.  One count query keeps running
+    The records are staged by day in one job.  One count query keeps running
     while each day's folder is moved into the topic in a single rename, and the
     query processes everything available before the next day lands, so each
-    day is exactly one micro-batch.  Returns the work folder: snapshots are
-    under ``<work>/snapshots`` with ``batch_id`` numbering the days from 0 in
-    feeding order, and the published records are in the output topic.
+    day is exactly one micro-batch.  Snapshots end up under
+    ``<work>/snapshots`` with ``batch_id`` numbering the days from 0 in feeding
+    order; the published records are in the output topic.  Returns ``work``.
     """
-    work = scratch_path(spark, label)
     staged = f"{work}/staged"
-    days = stage_by_day(_records(spark, folder), staged)
+    days = stage_by_day(records, staged)
     if newest_first:
         days = days[::-1]
-    source = _empty_topic(spark, work)
-    output = _empty_topic(spark, work, COUNT_TOPIC)
+    source = _topic(spark, work)
     feeding = {"day": 0}
-    query = type_count_writer(
-        spark, source, output, f"{work}/checkpoints/counts",
-        snapshots=f"{work}/snapshots", batch_label=lambda _batch: feeding["day"],
-    ).start()
+    query = _counts(spark, source, work, batch_label=lambda _batch: feeding["day"]).start()
     try:
         for i, day in enumerate(days):
             feeding["day"] = i
@@ -99,135 +99,86 @@ def _day_replay(spark: SparkSession, folder: str, label: str, newest_first: bool
     return work
 
 
-def sensor_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete count table after each daily micro-batch: batch_id, Type, total."""
-    work = _day_replay(spark, folder, "sensor_count_snapshots")
-    return spark.read.parquet(f"{work}/snapshots").select(
-        F.col("batch_id").cast("bigint"), "Type", "total")
-
-
-def count_topic_readback(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record the count published during a day-by-day replay: key, value."""
-    work = _day_replay(spark, folder, "count_topic_readback")
-    out = read_topic_table(spark, Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}"))
-    return out.select("key", F.col("value").cast("string").alias("value"))
-
-
-def sensor_counts_newest_first(spark: SparkSession, folder: str) -> DataFrame:
-    """Final counts when days arrive newest first; late rows still count."""
-    work = _day_replay(spark, folder, "sensor_counts_newest_first", newest_first=True)
-    return last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
-
-
-RESTART_AT = dt.datetime(2026, 4, 1, tzinfo=UTC)
-
-
-def sensor_counts_restart(spark: SparkSession, folder: str,
-                          restart_at: dt.datetime = RESTART_AT) -> DataFrame:
-    """Count records before ``restart_at``, stop, resume on the same checkpoint."""
-    work = scratch_path(spark, "sensor_counts_restart")
-    first, second = split_at(_records(spark, folder), "timestamp", restart_at)
-    source = _empty_topic(spark, work)
-    output = _empty_topic(spark, work, COUNT_TOPIC)
-    checkpoint = f"{work}/checkpoints/counts"
-    for part, segment in ((first, "before"), (second, "after")):
+def count_with_restart(spark: SparkSession, records: DataFrame, work: str,
+                       restart_at: dt.datetime) -> DataFrame:
+    """Count records published before ``restart_at``, stop, then resume on the checkpoint."""
+    source = _topic(spark, work)
+    for part, segment in zip(split_at(records, "timestamp", restart_at), ("before", "after")):
         mirror(part, source, segment=segment)
-        run_available(type_count_writer(spark, source, output, checkpoint,
-                                        snapshots=f"{work}/snapshots"))
-    return last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
+        run_available(_counts(spark, source, work))
+    return last_snapshot(spark, f"{work}/snapshots")
 
 
-def sensor_counts_from_now(spark: SparkSession, folder: str,
-                           start_at: dt.datetime = RESTART_AT) -> DataFrame:
-    """Start the count at ``start_at`` from the latest offset: only later records count."""
-    work = scratch_path(spark, "sensor_counts_from_now")
-    existing, arriving = split_at(_records(spark, folder), "timestamp", start_at)
-    source = _empty_topic(spark, work)
-    output = _empty_topic(spark, work, COUNT_TOPIC)
-    checkpoint = f"{work}/checkpoints/counts"
+def count_from(spark: SparkSession, records: DataFrame, work: str,
+               start_at: dt.datetime) -> DataFrame:
+    """Start the count at ``start_at`` reading from the latest offset.
+
+    Records published before the start already sit in the topic and are never
+    counted; the rest arrive after the query has started.
+    """
+    existing, arriving = split_at(records, "timestamp", start_at)
+    source = _topic(spark, work)
     mirror(existing, source, segment="existing")
-    for segment in ("start", "arriving"):
-        if segment == "arriving":
-            mirror(arriving, source, segment=segment)
-        run_available(type_count_writer(spark, source, output, checkpoint,
-                                        snapshots=f"{work}/snapshots",
-                                        starting_offsets="latest", start_time=start_at))
+    options = {"starting_offsets": "latest", "start_time": start_at}
+    run_available(_counts(spark, source, work, **options))
+    mirror(arriving, source, segment="arriving")
+    run_available(_counts(spark, source, work, **options))
     return last_snapshot(spark, f"{work}/snapshots")
 
 
-MAX_RECORDS_PER_BATCH = 10_000
-
+def count_capped(spark: SparkSession, records: DataFrame, work: str,
+                 max_records: int) -> tuple[DataFrame, list[int]]:
+    """Catch up on a backlog in micro-batches of at most ``max_records`` records.
 
-def sensor_counts_capped_batches(spark: SparkSession, folder: str,
-                                 max_records: int = MAX_RECORDS_PER_BATCH) -> DataFrame:
-    """Catch up on the whole backlog in micro-batches of at most ``max_records``."""
-    work = scratch_path(spark, "sensor_counts_capped_batches")
-    source = mirror_recording(spark, _records(spark, folder), f"{work}/topics/{SENSOR_TOPIC}",
+    Returns the final counts and the size of every micro-batch.
+    """
+    source = mirror_recording(spark, records, f"{work}/topics/{SENSOR_TOPIC}",
                               records_per_file=max(1, max_records // 4))
-    output = _empty_topic(spark, work, COUNT_TOPIC)
-    query = run_available(type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
-                                            snapshots=f"{work}/snapshots",
-                                            max_records_per_batch=max_records))
+    query = run_available(_counts(spark, source, work, max_records_per_batch=max_records))
     sizes = batch_sizes(query)
     if sizes and max(sizes) > max_records:
         raise RuntimeError(f"a micro-batch held {max(sizes)} records, over {max_records}")
-    return last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
+    return last_snapshot(spark, f"{work}/snapshots"), sizes
 
 
-def _echo_writer(spark: SparkSession, source: Topic, work: str, fmt: str = "parquet", **options):
+def echo_writer(spark: SparkSession, source: Topic, work: str, fmt: str = "parquet",
+                **options):
+    """Parsed events of ``source`` appended once each to files under ``<work>/echo``."""
     events = parse_events(read_topic(spark, source)).select(*EVENT_COLUMNS)
     return to_folder(events, f"{work}/echo", f"{work}/checkpoints/echo", fmt=fmt, **options)
 
 
-def _two_runs(spark: SparkSession, folder: str, label: str):
-    """Split the recording at its middle broker time: (work, source topic, first, second)."""
-    work = scratch_path(spark, label)
-    records = _records(spark, folder)
-    first, second = split_at(records, "timestamp", midpoint(records, "timestamp"))
-    return work, _empty_topic(spark, work), first, second
+def _halves(records: DataFrame):
+    return split_at(records, "timestamp", midpoint(records, "timestamp"))
 
 
-def sensor_event_echo(spark: SparkSession, folder: str) -> DataFrame:
-    """Every parsed event emitted once as it arrives, across a stop and restart."""
-    work, source, first, second = _two_runs(spark, folder, "sensor_event_echo")
-    for part, segment in ((first, "first"), (second, "second")):
+def echo_with_restart(spark: SparkSession, records: DataFrame, work: str,
+                      fmt: str = "parquet", **options) -> str:
+    """Echo parsed events in two runs on one checkpoint; returns the echo folder."""
+    source = _topic(spark, work)
+    for part, segment in zip(_halves(records), ("first", "second")):
         mirror(part, source, segment=segment)
-        run_available(_echo_writer(spark, source, work))
-    return spark.read.parquet(f"{work}/echo")
-
+        run_available(echo_writer(spark, source, work, fmt=fmt, **options))
+    return f"{work}/echo"
 
-CSV_OPTIONS = {
-    "header": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
+def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Events archived as headerless CSV, read back under the event schema."""
+    return (spark.read.schema(SENSOR_EVENT).option("header", "false")
+            .option("mode", "PERMISSIVE").csv(folder))
 
-def sensor_event_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive parsed events as headerless CSV across a restart; read the files back."""
-    work, source, first, second = _two_runs(spark, folder, "sensor_event_csv_archive")
-    for part, segment in ((first, "first"), (second, "second")):
-        mirror(part, source, segment=segment)
-        run_available(_echo_writer(spark, source, work, fmt="csv", **CSV_OPTIONS))
-    return (
-        spark.read.schema(SENSOR_EVENT)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(f"{work}/echo")
-    )
 
+def count_and_echo(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
+    """Run the count and the echo together on one stream, in two runs.
 
-def sensor_counts_with_echo(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and echo run together on one stream: Type, total, echoed."""
-    work, source, first, second = _two_runs(spark, folder, "sensor_counts_with_echo")
-    output = _empty_topic(spark, work, COUNT_TOPIC)
-    for part, segment in ((first, "first"), (second, "second")):
+    Each query has its own checkpoint; a failure of either stops both and
+    raises.  Returns Type, the count's final total, and the rows echoed.
+    """
+    source = _topic(spark, work)
+    for part, segment in zip(_halves(records), ("first", "second")):
         mirror(part, source, segment=segment)
-        counts = type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
-                                   snapshots=f"{work}/snapshots")
-        echo = _echo_writer(spark, source, work)
-        queries = [w.trigger(availableNow=True).start() for w in (counts, echo)]
-        await_all(queries)
+        writers = (_counts(spark, source, work), echo_writer(spark, source, work))
+        await_all([w.trigger(availableNow=True).start() for w in writers])
     totals = last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
     echoed = count_by(spark.read.parquet(f"{work}/echo"), ["Type"], name="echoed")
     return (
@@ -236,3 +187,87 @@ def sensor_counts_with_echo(spark: SparkSession, folder: str) -> DataFrame:
                 F.coalesce("total", F.lit(0)).alias("total"),
                 F.coalesce("echoed", F.lit(0)).alias("echoed"))
     )
+
+
+# ------------------------------------------------------------------- jobs
+
+
+def sensor_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running Type count over the whole recorded topic: Type, total, value."""
+    work = scratch_path(spark, "sensor_type_counts")
+    source = mirror_recording(spark, _records(spark, folder), f"{work}/topics/{SENSOR_TOPIC}")
+    return run_type_counts(spark, source, work)
+
+
+def misrouted_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The Type count run over the keyed asset topic; odd payloads give nulls, not errors."""
+    work = scratch_path(spark, "misrouted_topic_counts")
+    source = mirror_recording(spark, table(spark, folder, "keyed_records"),
+                              f"{work}/topics/assets.notes", name="assets.notes")
+    return run_type_counts(spark, source, work, fail_on_data_loss=False)
+
+
+def sensor_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete count table after each daily micro-batch: batch_id, Type, total."""
+    work = daily_count_replay(spark, _records(spark, folder),
+                              scratch_path(spark, "sensor_count_snapshots"))
+    return spark.read.parquet(f"{work}/snapshots").select(
+        F.col("batch_id").cast("bigint"), "Type", "total")
+
+
+def count_topic_readback(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record the count published during a day-by-day replay: key, value."""
+    work = daily_count_replay(spark, _records(spark, folder),
+                              scratch_path(spark, "count_topic_readback"))
+    out = read_topic_table(spark, Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}"))
+    return out.select("key", F.col("value").cast("string").alias("value"))
+
+
+def sensor_counts_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Final counts when days arrive newest first; late rows still count."""
+    work = daily_count_replay(spark, _records(spark, folder),
+                              scratch_path(spark, "sensor_counts_newest_first"),
+                              newest_first=True)
+    return last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
+
+
+def sensor_counts_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Count records before 2026-04-01 UTC, stop, resume for the rest."""
+    return count_with_restart(spark, _records(spark, folder),
+                              scratch_path(spark, "sensor_counts_restart"),
+                              RESTART_AT).select("Type", "total")
+
+
+def sensor_counts_from_now(spark: SparkSession, folder: str) -> DataFrame:
+    """Count from the latest offset at 2026-04-01 UTC: Type, total, value."""
+    return count_from(spark, _records(spark, folder),
+                      scratch_path(spark, "sensor_counts_from_now"), RESTART_AT)
+
+
+def sensor_counts_capped_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up on the backlog in micro-batches of at most 10,000 records."""
+    counts, _ = count_capped(spark, _records(spark, folder),
+                             scratch_path(spark, "sensor_counts_capped_batches"),
+                             MAX_RECORDS_PER_BATCH)
+    return counts.select("Type", "total")
+
+
+def sensor_event_echo(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parsed event emitted once as it arrives, across a stop and restart."""
+    out = echo_with_restart(spark, _records(spark, folder),
+                            scratch_path(spark, "sensor_event_echo"))
+    return spark.read.parquet(out)
+
+
+def sensor_event_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive parsed events as headerless CSV across a restart; read the files back."""
+    out = echo_with_restart(spark, _records(spark, folder),
+                            scratch_path(spark, "sensor_event_csv_archive"),
+                            fmt="csv", **CSV_OPTIONS)
+    return read_csv_archive(spark, out)
+
+
+def sensor_counts_with_echo(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and echo run together on one stream: Type, total, echoed."""
+    return count_and_echo(spark, _records(spark, folder),
+                          scratch_path(spark, "sensor_counts_with_echo"))

@@ -23,15 +23,13 @@ def work_root(spark: SparkSession) -> str:
     as the session's checkpoint folder.  A cluster session without the setting
     is an error: a machine-local folder would not survive an executor loss.
     """
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
     if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="feedwright-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-        sc.setCheckpointDir(root)
-        return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedwright-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "set spark.checkpoint.dir to a folder every executor can reach; "
         "streaming checkpoints and landed files are kept there"
