@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedwright.operators import count_by, count_with_nulls, parse_events, with_message
 from feedwright.plans.common import table
 from feedwright.sources import Topic, create_topic, mirror, read_topic
-from feedwright.streaming import run_available, to_topic
+from feedwright.streaming import TopicRowWriter, run_available, to_topic, to_writer
 
 SENSOR_TOPIC = "sensors.raw"
 COUNT_TOPIC = "sensors.counts"
@@ -83,6 +83,7 @@ def type_count_writer(
     max_records_per_batch: int | None = None,
     start_time: dt.datetime | None = None,
     delay: str = DELAY,
+    per_row: bool = False,
 ) -> DataStreamWriter:
     """The running Type count from ``source`` to ``output``, ready to start.
 
@@ -90,7 +91,9 @@ def type_count_writer(
     unkeyed ``Type:total`` records.  With ``snapshots``, the same table is also
     kept as Parquet under ``<snapshots>/batch_id=<n>``, where ``n`` is the
     batch id or ``batch_label(batch id)``; a retried batch overwrites its own
-    snapshot.  Offsets and counts live in ``checkpoint``.
+    snapshot.  Offsets and counts live in ``checkpoint``.  With ``per_row``
+    (folder topics only) the records are published by a row writer running
+    on the executors instead, and no snapshots are kept.
     """
     records = read_topic(
         spark,
@@ -101,6 +104,9 @@ def type_count_writer(
         start_time=start_time,
     )
     counts = type_counts_stream(records, delay)
+    if per_row:
+        writer = TopicRowWriter(output.folder, output.name, value="value")
+        return to_writer(counts, writer, checkpoint, mode="complete")
 
     keep = None
     if snapshots is not None:

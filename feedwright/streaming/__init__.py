@@ -8,8 +8,10 @@ from feedwright.streaming.sinks import (
     to_topic,
     to_writer,
 )
+from feedwright.streaming.writers import TopicRowWriter
 
 __all__ = [
+    "TopicRowWriter",
     "await_all",
     "batch_sizes",
     "run_available",

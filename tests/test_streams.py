@@ -107,3 +107,17 @@ def test_failure_of_one_query_surfaces(spark, work):
         await_all([w.trigger(availableNow=True).start() for w in (good, bad)])
     with pytest.raises(Exception):
         run_available(to_batches(read_topic(spark, source), f"{work}/ck/bad2", explode))
+
+
+def test_row_writer_publishes_each_snapshot(spark, work):
+    from feedwright.plans.sensor import type_count_writer
+
+    source = mirror_recording(spark, records(spark, SAMPLE[:2]), f"{work}/topics/in")
+    output = Topic("sensors.counts", folder=f"{work}/topics/out")
+    ck = f"{work}/ck"
+    run_available(type_count_writer(spark, source, output, ck, per_row=True))
+    from feedwright.sources import mirror
+    mirror(records(spark, SAMPLE[2:]), source, segment="more")
+    run_available(type_count_writer(spark, source, output, ck, per_row=True))
+    got = sorted(r.value.decode() for r in read_topic_table(spark, output).collect())
+    assert got == ["Smoke:2", "Smoke:4", "Temperature:1"]
