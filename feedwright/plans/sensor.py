@@ -17,7 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedwright.operators import count_by, count_with_nulls, parse_events, with_message
+from feedwright.functions import (
+    decode_text,
+    format_key,
+    lenient_timestamp,
+    split_fields,
+    token_at,
+)
+from feedwright.operators import (
+    count_by,
+    count_with_nulls,
+    decode_key_value,
+    decode_value,
+    parse_events,
+    with_message,
+)
 from feedwright.plans.common import table
 from feedwright.sources import Topic, create_topic, mirror, read_topic
 from feedwright.streaming import TopicRowWriter, run_available, to_topic, to_writer
@@ -206,3 +220,74 @@ SELECT CAST(NULL AS BLOB) AS key,
        coalesce("Type", 'null') || ':' || CAST(total AS VARCHAR) AS value
 FROM ({DAILY_SNAPSHOTS_SQL})
 """
+
+
+# ------------------------------------------------- single-operator jobs
+
+
+def decoded_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor record's payload as text (bytes read as UTF-8, unvalidated)."""
+    return decode_value(table(spark, folder, "sensor_records"))
+
+
+def decoded_keys_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asset record's key and value as text, in one batch."""
+    return decode_key_value(table(spark, folder, "keyed_records"))
+
+
+def payload_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comma-separated field of every sensor payload, by position from 0.
+
+    A null payload has no fields; an empty one has one empty field.
+    """
+    records = table(spark, folder, "sensor_records")
+    return records.select(
+        "partition", "offset",
+        F.posexplode(split_fields(decode_text("value"))).alias("position", "token"))
+
+
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four fields of each payload by index, null past the end."""
+    records = table(spark, folder, "sensor_records")
+    tokens = split_fields(decode_text("value"))
+    return records.select("partition", "offset", tokens.alias("_t")).select(
+        "partition", "offset", *[token_at("_t", i).alias(f"field{i}") for i in range(4)])
+
+
+def event_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payload's second field and the UTC timestamp read from it (or null)."""
+    records = table(spark, folder, "sensor_records")
+    text = token_at(split_fields(decode_text("value")), 1)
+    return records.select("partition", "offset", text.alias("text"),
+                          lenient_timestamp(text).alias("dateTime"))
+
+
+def count_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``Type:total`` message of every Type over the whole recording."""
+    return with_message(count_by(sensor_events(spark, folder), ["Type"])).select("value")
+
+
+def numbered_keys(spark: SparkSession, folder: str, prefix: str = "title ",
+                  text: str = "data from topic") -> DataFrame:
+    """A record key per asset record, ``prefix`` + offset, beside a constant value."""
+    return table(spark, folder, "keyed_records").select(
+        format_key(prefix, "offset").alias("key"), F.lit(text).alias("value"))
+
+MONTHLY_SNAPSHOTS_SQL = f"""
+WITH p AS (SELECT f[3] AS t, CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS d
+           FROM ({SENSOR_FIELDS_SQL})),
+     months AS (SELECT d, CAST(row_number() OVER (ORDER BY d) - 1 AS BIGINT) AS batch_id
+                FROM (SELECT DISTINCT d FROM p)),
+     per AS (SELECT t, d, count(*) AS n FROM p GROUP BY t, d)
+SELECT months.batch_id, per.t AS "Type", CAST(sum(per.n) AS BIGINT) AS total
+FROM months JOIN per ON per.d <= months.d
+GROUP BY months.batch_id, per.t
+"""
+
+COUNT_MESSAGES_SQL = f"""
+SELECT value FROM ({TYPE_COUNT_MESSAGES_SQL})
+"""
+
+PUBLISHED_COUNTS_SQL = f"""
+SELECT CAST(NULL AS BLOB) AS key, value FROM ({TYPE_COUNT_MESSAGES_SQL})
+"""

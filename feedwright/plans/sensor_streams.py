@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators import count_by, parse_events
-from feedwright.plans.common import table
+from feedwright.plans.common import recorded, table
 from feedwright.plans.sensor import (
     COUNT_TOPIC,
     SENSOR_TOPIC,
@@ -38,7 +38,7 @@ from feedwright.sources import (
     read_topic,
     read_topic_table,
 )
-from feedwright.streaming import await_all, batch_sizes, run_available, to_folder
+from feedwright.streaming import await_all, batch_sizes, run_available, to_console, to_folder
 from feedwright.streaming.replay import midpoint, split_at, stage_by_day, staged_day_folder
 
 UTC = dt.timezone.utc
@@ -70,18 +70,19 @@ def _counts(spark: SparkSession, source: Topic, work: str, **options):
 
 
 def daily_count_replay(spark: SparkSession, records: DataFrame, work: str,
-                       newest_first: bool = False) -> str:
+                       newest_first: bool = False, period: str = "day") -> str:
     """Feed ``records`` one UTC day of broker time per micro-batch into the count.
 
     The records are staged by day in one job.  One count query keeps running
     while each day's folder is moved into the topic in a single rename, and the
     query processes everything available before the next day lands, so each
-    day is exactly one micro-batch.  Snapshots end up under
+    day is exactly one micro-batch (``period="month"`` feeds months instead).
+    Snapshots end up under
     ``<work>/snapshots`` with ``batch_id`` numbering the days from 0 in feeding
     order; the published records are in the output topic.  Returns ``work``.
     """
     staged = f"{work}/staged"
-    days = stage_by_day(records, staged)
+    days = stage_by_day(records, staged, period=period)
     if newest_first:
         days = days[::-1]
     source = _topic(spark, work)
@@ -195,15 +196,14 @@ def count_and_echo(spark: SparkSession, records: DataFrame, work: str) -> DataFr
 def sensor_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running Type count over the whole recorded topic: Type, total, value."""
     work = scratch_path(spark, "sensor_type_counts")
-    source = mirror_recording(spark, _records(spark, folder), f"{work}/topics/{SENSOR_TOPIC}")
+    source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
     return run_type_counts(spark, source, work)
 
 
 def misrouted_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The Type count run over the keyed asset topic; odd payloads give nulls, not errors."""
     work = scratch_path(spark, "misrouted_topic_counts")
-    source = mirror_recording(spark, table(spark, folder, "keyed_records"),
-                              f"{work}/topics/assets.notes", name="assets.notes")
+    source = recorded(spark, folder, "keyed_records", "assets.notes")
     return run_type_counts(spark, source, work, fail_on_data_loss=False)
 
 
@@ -271,3 +271,85 @@ def sensor_counts_with_echo(spark: SparkSession, folder: str) -> DataFrame:
     """Count and echo run together on one stream: Type, total, echoed."""
     return count_and_echo(spark, _records(spark, folder),
                           scratch_path(spark, "sensor_counts_with_echo"))
+
+
+# ------------------------------------------------- single-operator jobs
+
+
+def topic_stream_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor topic read as a stream of raw records, as they reached a sink."""
+    work = scratch_path(spark, "topic_stream_read")
+    source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
+    run_available(to_folder(read_topic(spark, source), f"{work}/records",
+                            f"{work}/checkpoints/records"))
+    return spark.read.parquet(f"{work}/records")
+
+
+def console_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed events shown on the console, with the same rows kept in a readable sink."""
+    work = scratch_path(spark, "console_sink")
+    source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
+    events = parse_events(read_topic(spark, source)).select(*EVENT_COLUMNS)
+    shown = to_console(events, f"{work}/checkpoints/console")
+    kept = to_folder(events, f"{work}/echo", f"{work}/checkpoints/echo")
+    await_all([w.trigger(availableNow=True).start() for w in (shown, kept)])
+    return spark.read.parquet(f"{work}/echo")
+
+
+def topic_stream_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``Type:total`` records one catch-up run of the count publishes."""
+    work = scratch_path(spark, "topic_stream_write")
+    source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
+    run_type_counts(spark, source, work)
+    out = read_topic_table(spark, Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}"))
+    return out.select("key", F.col("value").cast("string").alias("value"))
+
+
+def foreach_writer(spark: SparkSession, folder: str) -> DataFrame:
+    """The count published by a row writer on the executors; the records read back."""
+    work = scratch_path(spark, "foreach_writer")
+    source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
+    output = Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}")
+    run_available(type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
+                                    per_row=True))
+    return read_topic_table(spark, output).select(
+        "key", F.col("value").cast("string").alias("value"))
+
+
+def complete_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete count table after each monthly micro-batch: batch_id, Type, total."""
+    work = daily_count_replay(spark, _records(spark, folder),
+                              scratch_path(spark, "complete_snapshots"), period="month")
+    return spark.read.parquet(f"{work}/snapshots").select(
+        F.col("batch_id").cast("bigint"), "Type", "total")
+
+
+def late_rows(spark: SparkSession, records: DataFrame, work: str,
+              delay_minutes: int = 10) -> DataFrame:
+    """Feed the newer half of ``records`` first, then the older half.
+
+    Returns per Type the final ``total`` and ``late_rows``: rows of the second
+    run whose event time was already behind the watermark (the latest event
+    time of the first run less the delay).  Late rows are counted all the same.
+    """
+    newer_from = midpoint(records, "timestamp")
+    older, newer = split_at(records, "timestamp", newer_from)
+    source = _topic(spark, work)
+    mirror(newer, source, segment="newer")
+    run_available(_counts(spark, source, work))
+    mirror(older, source, segment="older")
+    run_available(_counts(spark, source, work))
+    newest = parse_events(newer).agg(F.unix_micros(F.max("dateTime"))).first()[0]
+    late = parse_events(older).where(F.lit(False))
+    if newest is not None:
+        watermark = newest - int(delay_minutes) * 60_000_000
+        late = parse_events(older).where(F.unix_micros("dateTime") < F.lit(watermark))
+    late_counts = count_by(late, ["Type"], name="late_rows")
+    totals = last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
+    return (totals.join(late_counts, totals["Type"].eqNullSafe(late_counts["Type"]), "left")
+            .select(totals["Type"], "total", F.coalesce("late_rows", F.lit(0)).alias("late_rows")))
+
+
+def watermark_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The running count when the newer half arrives first: Type, total, late_rows."""
+    return late_rows(spark, _records(spark, folder), scratch_path(spark, "watermark_late_rows"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import decode_text, format_key
 from feedwright.operators import count_by, decode_key_value, parse_events
-from feedwright.plans.common import table
-from feedwright.plans.sensor import mirror_recording
+from feedwright.plans.common import recorded, table
 from feedwright.schemas import COUNT, RECORD, SENSOR_EVENT, WEATHER, describe_schema
 from feedwright.session import scratch_path
 from feedwright.sources import Topic, publish, read_csv_stream, read_topic, read_topic_table
@@ -44,8 +43,7 @@ def inspect_topic(spark: SparkSession, source: Topic, work: str,
 def topic_inspection(spark: SparkSession, folder: str) -> DataFrame:
     """Every asset-topic record's key and value as text, streamed from the earliest."""
     work = scratch_path(spark, "topic_inspection")
-    source = mirror_recording(spark, table(spark, folder, "keyed_records"),
-                              f"{work}/topics/{ASSET_TOPIC}", name=ASSET_TOPIC)
+    source = recorded(spark, folder, "keyed_records", ASSET_TOPIC)
     return inspect_topic(spark, source, work)
 
 

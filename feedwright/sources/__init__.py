@@ -14,6 +14,7 @@ from feedwright.sources.topics import (
     publish,
     read_topic,
     read_topic_table,
+    recorded_topic,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "read_lines_stream",
     "read_topic",
     "read_topic_table",
+    "recorded_topic",
 ]

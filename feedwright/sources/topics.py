@@ -30,12 +30,15 @@ class Topic:
 
     ``records_per_file`` caps the records in one file of a folder segment; a
     reader can then bound the records per micro-batch by a file count.
+    ``pattern`` limits a folder topic to file names matching a glob, so a
+    recording kept as one Parquet file beside others can be read in place.
     """
 
     name: str
     servers: str | None = None
     folder: str | None = None
     records_per_file: int | None = None
+    pattern: str | None = None
 
     def __post_init__(self) -> None:
         if (self.servers is None) == (self.folder is None):
@@ -55,7 +58,25 @@ def _kafka_reader(reader, topic: Topic):
 
 
 def _folder_reader(reader, topic: Topic):
-    return reader.schema(RECORD).option("recursiveFileLookup", "true").format("parquet")
+    reader = reader.schema(RECORD).option("recursiveFileLookup", "true").format("parquet")
+    if topic.pattern:
+        reader = reader.option("pathGlobFilter", topic.pattern)
+    return reader
+
+
+def recorded_topic(spark: SparkSession, path: str, name: str) -> Topic:
+    """A read-only folder topic over a recorded table of records, without copying it.
+
+    ``path`` is the recording: a folder of Parquet files, or a single Parquet
+    file (then read from its folder through a file-name pattern).
+    """
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return Topic(name, folder=path)
+    parent, _, file_name = path.rstrip("/").rpartition("/")
+    return Topic(name, folder=parent or ".", pattern=file_name)
 
 
 def read_topic(

@@ -1,6 +1,6 @@
 """Streaming sinks, runners and replays of recorded feeds."""
 
-from feedwright.streaming.runner import await_all, batch_sizes, run_available
+from feedwright.streaming.runner import await_all, batch_sizes, run_available, use_rocksdb_state
 from feedwright.streaming.sinks import (
     to_batches,
     to_console,
@@ -20,4 +20,5 @@ __all__ = [
     "to_folder",
     "to_topic",
     "to_writer",
+    "use_rocksdb_state",
 ]

@@ -25,13 +25,24 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
 
 
-def stage_by_day(records: DataFrame, folder: str, time_col: str = "timestamp") -> list[dt.date]:
-    """Write ``records`` to ``folder`` partitioned by UTC day of ``time_col``.
-
-    Returns the days that hold records, oldest first: one value per calendar
-    day, so the list stays small however many records a day holds.
+def utc_period(ts: Column | str, period: str = "day") -> Column:
+    """The first UTC day of the ``day`` or ``month`` holding a timestamp."""
+    day = utc_day(ts)
+    if period == "day":
+        return day
+    if period == "month":
+        return F.trunc(day, "MM")
+    raise ValueError("period must be 'day' or 'month'")
+
+
+def stage_by_day(records: DataFrame, folder: str, time_col: str = "timestamp",
+                 period: str = "day") -> list[dt.date]:
+    """Write ``records`` to ``folder`` partitioned by UTC day (or month) of ``time_col``.
+
+    Returns the periods that hold records, oldest first: one value per
+    calendar period, so the list stays small however many records it holds.
     """
-    staged = records.withColumn("_day", utc_day(time_col))
+    staged = records.withColumn("_day", utc_period(time_col, period))
     staged.write.mode("overwrite").partitionBy("_day").parquet(folder)
     days = records.sparkSession.read.parquet(folder).select("_day").distinct().collect()
     return sorted(r[0] for r in days)

@@ -43,3 +43,16 @@ def await_all(queries: Iterable[StreamingQuery], poll_s: float = 0.2) -> None:
 def batch_sizes(query: StreamingQuery) -> list[int]:
     """Input rows of each micro-batch the query has run (from its progress log)."""
     return [int(p["numInputRows"]) for p in query.recentProgress]
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB on executor disk instead of the JVM heap.
+
+    For counts with many groups (a long tail of junk types, or per-device
+    keys).  Set it before a query first starts: the checkpoint records the
+    provider, and a restarted query keeps the one it began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -11,6 +11,13 @@ suits small outputs and custom per-row delivery.
 from __future__ import annotations
 
 import datetime as dt
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this module's code with the writer, so executors need not have the
+# package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_ROWS = 10_000
 

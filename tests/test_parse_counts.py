@@ -80,3 +80,16 @@ def test_watermark_does_not_drop_in_batch(spark):
                       event_time="dateTime", delay="10 minutes")
     assert sum(r.total for r in counts.collect()) == 5
     assert counts.where(F.col("Type") == "Smoke").first().total == 4
+
+
+def test_tokens_by_position(spark, tmp_path):
+    from feedwright.plans import sensor
+
+    folder = str(tmp_path)
+    records(spark, ["a,b,c", "", None, "x"]).write.parquet(f"{folder}/sensor_records.parquet")
+    got = sorted((r.offset, r.position, r.token) for r in sensor.payload_tokens(spark, folder).collect())
+    assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "c"), (1, 0, ""), (3, 0, "x")]
+    fields = {r.offset: tuple(r)[2:] for r in sensor.payload_fields(spark, folder).collect()}
+    assert fields[0] == ("a", "b", "c", None) and fields[2] == (None, None, None, None)
+    times = {r.offset: r.text for r in sensor.event_times(spark, folder).collect()}
+    assert times == {0: "b", 1: None, 2: None, 3: None}

@@ -121,3 +121,18 @@ def test_row_writer_publishes_each_snapshot(spark, work):
     run_available(type_count_writer(spark, source, output, ck, per_row=True))
     got = sorted(r.value.decode() for r in read_topic_table(spark, output).collect())
     assert got == ["Smoke:2", "Smoke:4", "Temperature:1"]
+
+
+def test_late_rows_are_counted_and_reported(spark, work):
+    times = [day(0), day(0, 1), day(0, 2), day(0, 3), day(3)]
+    out = ss.late_rows(spark, records(spark, SAMPLE, times), work)
+    got = {r.Type: (r.total, r.late_rows) for r in out.collect()}
+    assert got == {"Smoke": (4, 4), "Temperature": (1, 0)}
+
+
+def test_monthly_snapshots(spark, work):
+    times = [day(0), day(1), day(40), day(41), day(80)]
+    ss.daily_count_replay(spark, records(spark, SAMPLE, times), work, period="month")
+    got = sorted((r.batch_id, r.Type, r.total)
+                 for r in spark.read.parquet(f"{work}/snapshots").collect())
+    assert got == [(0, "Smoke", 2), (1, "Smoke", 4), (2, "Smoke", 4), (2, "Temperature", 1)]
