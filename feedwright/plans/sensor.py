@@ -34,7 +34,7 @@ from feedwright.operators import (
 )
 from feedwright.plans.common import table
 from feedwright.sources import Topic, create_topic, mirror, read_topic
-from feedwright.streaming import TopicRowWriter, run_available, to_topic, to_writer
+from feedwright.streaming import TopicRowWriter, run_available, to_batches, to_topic, to_writer
 
 SENSOR_TOPIC = "sensors.raw"
 COUNT_TOPIC = "sensors.counts"
@@ -88,7 +88,7 @@ def type_counts_stream(records: DataFrame, delay: str = DELAY) -> DataFrame:
 def type_count_writer(
     spark: SparkSession,
     source: Topic,
-    output: Topic,
+    output: Topic | None,
     checkpoint: str,
     snapshots: str | None = None,
     batch_label: Callable[[int], int] | None = None,
@@ -102,7 +102,7 @@ def type_count_writer(
     """The running Type count from ``source`` to ``output``, ready to start.
 
     Each micro-batch publishes the complete count table to ``output`` as
-    unkeyed ``Type:total`` records.  With ``snapshots``, the same table is also
+    unkeyed ``Type:total`` records (``output=None`` keeps snapshots only).  With ``snapshots``, the same table is also
     kept as Parquet under ``<snapshots>/batch_id=<n>``, where ``n`` is the
     batch id or ``batch_label(batch id)``; a retried batch overwrites its own
     snapshot.  Offsets and counts live in ``checkpoint``.  With ``per_row``
@@ -130,6 +130,10 @@ def type_count_writer(
                 f"{snapshots}/batch_id={label}"
             )
 
+    if output is None:
+        if keep is None:
+            raise ValueError("a count with no output topic needs a snapshots folder")
+        return to_batches(counts, checkpoint, keep, mode="complete")
     return to_topic(counts, output, checkpoint, mode="complete", value="value",
                     name=None, on_batch=keep)
 

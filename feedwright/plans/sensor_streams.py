@@ -60,26 +60,28 @@ def _topic(spark: SparkSession, work: str, name: str = SENSOR_TOPIC, **kw) -> To
     return create_topic(spark, Topic(name, folder=f"{work}/topics/{name}", **kw))
 
 
-def _counts(spark: SparkSession, source: Topic, work: str, **options):
-    output = _topic(spark, work, COUNT_TOPIC)
+def _counts(spark: SparkSession, source: Topic, work: str, publish: bool = True,
+            snapshots: bool = True, **options):
+    output = _topic(spark, work, COUNT_TOPIC) if publish else None
     return type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
-                             snapshots=f"{work}/snapshots", **options)
+                             snapshots=f"{work}/snapshots" if snapshots else None, **options)
 
 
 # ------------------------------------------------------------ building blocks
 
 
 def daily_count_replay(spark: SparkSession, records: DataFrame, work: str,
-                       newest_first: bool = False, period: str = "day") -> str:
+                       newest_first: bool = False, period: str = "day",
+                       publish: bool = True, snapshots: bool = True) -> str:
     """Feed ``records`` one UTC day of broker time per micro-batch into the count.
 
     The records are staged by day in one job.  One count query keeps running
     while each day's folder is moved into the topic in a single rename, and the
     query processes everything available before the next day lands, so each
     day is exactly one micro-batch (``period="month"`` feeds months instead).
-    Snapshots end up under
-    ``<work>/snapshots`` with ``batch_id`` numbering the days from 0 in feeding
-    order; the published records are in the output topic.  Returns ``work``.
+    With ``snapshots``, they end up under ``<work>/snapshots`` with
+    ``batch_id`` numbering the days from 0 in feeding order; with ``publish``,
+    the records are published to the output topic.  Returns ``work``.
     """
     staged = f"{work}/staged"
     days = stage_by_day(records, staged, period=period)
@@ -87,7 +89,8 @@ def daily_count_replay(spark: SparkSession, records: DataFrame, work: str,
         days = days[::-1]
     source = _topic(spark, work)
     feeding = {"day": 0}
-    query = _counts(spark, source, work, batch_label=lambda _batch: feeding["day"]).start()
+    query = _counts(spark, source, work, publish=publish, snapshots=snapshots,
+                    batch_label=lambda _batch: feeding["day"]).start()
     try:
         for i, day in enumerate(days):
             feeding["day"] = i
@@ -210,7 +213,7 @@ def misrouted_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Complete count table after each daily micro-batch: batch_id, Type, total."""
     work = daily_count_replay(spark, _records(spark, folder),
-                              scratch_path(spark, "sensor_count_snapshots"))
+                              scratch_path(spark, "sensor_count_snapshots"), publish=False)
     return spark.read.parquet(f"{work}/snapshots").select(
         F.col("batch_id").cast("bigint"), "Type", "total")
 
@@ -218,7 +221,7 @@ def sensor_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def count_topic_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Every record the count published during a day-by-day replay: key, value."""
     work = daily_count_replay(spark, _records(spark, folder),
-                              scratch_path(spark, "count_topic_readback"))
+                              scratch_path(spark, "count_topic_readback"), snapshots=False)
     out = read_topic_table(spark, Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}"))
     return out.select("key", F.col("value").cast("string").alias("value"))
 
@@ -227,7 +230,7 @@ def sensor_counts_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     """Final counts when days arrive newest first; late rows still count."""
     work = daily_count_replay(spark, _records(spark, folder),
                               scratch_path(spark, "sensor_counts_newest_first"),
-                              newest_first=True)
+                              newest_first=True, publish=False)
     return last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
 
 

@@ -6,6 +6,8 @@ may be organised in any way; folder names are never read as columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,23 +90,31 @@ def land_lines(
     file_col: str = "file_name",
     order_col: str = "line_no",
     line_col: str = "line",
-) -> None:
-    """Write a lines table to ``folder`` as text files, one per file name.
+) -> str:
+    """Write a lines table into ``folder`` as text files, one per file name.
 
     Each file holds its lines in ``order_col`` order, one per line.  All lines
-    of a file go to one task (files are bounded: one source, one period), and
-    the sort stays within that task, so no task ever sees more than whole
-    files.  Existing files in ``folder`` are kept; new ones are added.
+    of a file go to one task (files are bounded: one source, one period) and
+    are sorted there; many tasks write files side by side.  The files are
+    written to a hidden folder first and then moved into ``folder`` with one
+    rename, so a stream watching ``folder`` sees all of them or none.  Existing
+    files are kept.  Returns the sub-folder that received the files.
     """
+    spark = lines.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism * 4)
+    tag = uuid.uuid4().hex[:12]
+    incoming, landed = f"{folder}/_incoming-{tag}", f"{folder}/landed-{tag}"
     (
         lines.select(file_col, order_col, line_col)
-        .repartition(file_col)
+        .repartition(tasks, file_col)
         .sortWithinPartitions(file_col, order_col)
         .select(file_col, line_col)
-        .write.mode("append")
-        .partitionBy(file_col)
-        .text(folder)
+        .write.partitionBy(file_col)
+        .text(incoming)
     )
+    move_folder(spark, incoming, landed)
+    return landed
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
