@@ -81,7 +81,11 @@ def sensor_device_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_counts_stream(records: DataFrame, delay: str = DELAY) -> DataFrame:
     """The running count per Type of a stream of topic records, with ``value`` text."""
-    events = parse_events(records)
+    return event_type_counts(parse_events(records), delay)
+
+
+def event_type_counts(events: DataFrame, delay: str = DELAY) -> DataFrame:
+    """The running count per Type of a stream of parsed events, with ``value`` text."""
     return with_message(count_by(events, ["Type"], event_time="dateTime", delay=delay))
 
 
@@ -101,13 +105,9 @@ def type_count_writer(
 ) -> DataStreamWriter:
     """The running Type count from ``source`` to ``output``, ready to start.
 
-    Each micro-batch publishes the complete count table to ``output`` as
-    unkeyed ``Type:total`` records (``output=None`` keeps snapshots only).  With ``snapshots``, the same table is also
-    kept as Parquet under ``<snapshots>/batch_id=<n>``, where ``n`` is the
-    batch id or ``batch_label(batch id)``; a retried batch overwrites its own
-    snapshot.  Offsets and counts live in ``checkpoint``.  With ``per_row``
-    (folder topics only) the records are published by a row writer running
-    on the executors instead, and no snapshots are kept.
+    Reads ``source`` from ``starting_offsets`` (tolerating lost offsets unless
+    ``fail_on_data_loss``), parses every record and counts per Type under the
+    event-time ``delay``; see :func:`count_sink` for the outputs.
     """
     records = read_topic(
         spark,
@@ -117,7 +117,29 @@ def type_count_writer(
         max_records_per_batch=max_records_per_batch,
         start_time=start_time,
     )
-    counts = type_counts_stream(records, delay)
+    return count_sink(type_counts_stream(records, delay), output, checkpoint,
+                      snapshots=snapshots, batch_label=batch_label, per_row=per_row)
+
+
+def count_sink(
+    counts: DataFrame,
+    output: Topic | None,
+    checkpoint: str,
+    snapshots: str | None = None,
+    batch_label: Callable[[int], int] | None = None,
+    per_row: bool = False,
+) -> DataStreamWriter:
+    """Where a running count goes, in complete mode, ready to start.
+
+    Each micro-batch publishes the complete count table to ``output`` as
+    unkeyed ``Type:total`` records (``output=None`` keeps snapshots only).
+    With ``snapshots``, the same table is also kept as Parquet under
+    ``<snapshots>/batch_id=<n>``, where ``n`` is the batch id or
+    ``batch_label(batch id)``; a retried batch overwrites its own snapshot.
+    Offsets and counts live in ``checkpoint``.  With ``per_row`` (folder
+    topics only) the records are published by a row writer running on the
+    executors instead, and no snapshots are kept.
+    """
     if per_row:
         writer = TopicRowWriter(output.folder, output.name, value="value")
         return to_writer(counts, writer, checkpoint, mode="complete")

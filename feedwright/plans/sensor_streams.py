@@ -22,6 +22,8 @@ from feedwright.operators import count_by, parse_events
 from feedwright.plans.common import recorded, table
 from feedwright.plans.sensor import (
     COUNT_TOPIC,
+    count_sink,
+    event_type_counts,
     SENSOR_TOPIC,
     last_snapshot,
     mirror_recording,
@@ -173,16 +175,21 @@ def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_and_echo(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
-    """Run the count and the echo together on one stream, in two runs.
+    """Run the count and the echo together on one parsed stream, in two runs.
 
-    Each query has its own checkpoint; a failure of either stops both and
-    raises.  Returns Type, the count's final total, and the rows echoed.
+    Both queries are built from the same parsed stream; each has its own
+    checkpoint, and a failure of either stops both and raises.  Returns Type,
+    the count's final total, and the rows echoed.
     """
     source = _topic(spark, work)
+    output = _topic(spark, work, COUNT_TOPIC)
     for part, segment in zip(_halves(records), ("first", "second")):
         mirror(part, source, segment=segment)
-        writers = (_counts(spark, source, work), echo_writer(spark, source, work))
-        await_all([w.trigger(availableNow=True).start() for w in writers])
+        events = parse_events(read_topic(spark, source)).select(*EVENT_COLUMNS)
+        counts = count_sink(event_type_counts(events), output, f"{work}/checkpoints/counts",
+                            snapshots=f"{work}/snapshots")
+        echo = to_folder(events, f"{work}/echo", f"{work}/checkpoints/echo")
+        await_all([w.trigger(availableNow=True).start() for w in (counts, echo)])
     totals = last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
     echoed = count_by(spark.read.parquet(f"{work}/echo"), ["Type"], name="echoed")
     return (
