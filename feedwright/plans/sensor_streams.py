@@ -1,14 +1,15 @@
 """Streaming sensor jobs run end to end over a recorded topic.
 
-Each job mirrors recorded topic records into a folder topic under a work
-folder, runs the streaming query on one checkpoint, and returns what reached
-its sink as a table.  The replay decides how records arrive: all at once, one
-UTC day per micro-batch (oldest or newest first), in two runs around a stop
-and restart, or live from a start time.
-
-The ``*_job`` functions take ``(spark, folder)``, where ``folder`` holds the
-recorded tables, and use a fresh work folder under the session's checkpoint
-folder.  The functions they wrap take any records frame and work folder.
+Each job reads a recorded topic (in place, or replayed into a folder topic
+under a work folder), runs the streaming query on its own checkpoint, and
+returns what reached its sink as a table.  The replay decides how records
+arrive: all at once, one UTC day per micro-batch (oldest or newest first), in
+two runs around a stop and restart, or live from a start time.
+
+The jobs at the end of the module take ``(spark, folder)``, where ``folder``
+holds the recorded tables, and use a fresh work folder under the session's
+checkpoint folder.  The building blocks they wrap take any records frame and
+work folder.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from feedwright.operators import count_by, parse_events
 from feedwright.plans.common import recorded, table
 from feedwright.plans.sensor import (
     COUNT_TOPIC,
+    SENSOR_TOPIC,
     count_sink,
     event_type_counts,
-    SENSOR_TOPIC,
     last_snapshot,
     mirror_recording,
     run_type_counts,
