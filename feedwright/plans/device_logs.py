@@ -57,7 +57,7 @@ def device_log_counts(spark: SparkSession, folder: str) -> DataFrame:
     return last_snapshot(spark, f"{work}/snapshots")
 
 
-# Reference SQL (DuckDB, views named after the recorded tables).
+# DuckDB statements of what the jobs above return (views named after the recorded tables).
 INGESTED_RECORDS_SQL = """
 SELECT CAST(NULL AS BLOB) AS key, encode(line) AS value FROM device_log_lines
 """

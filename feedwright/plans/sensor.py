@@ -185,7 +185,7 @@ def run_type_counts(spark: SparkSession, source: Topic, work: str, **options) ->
     return last_snapshot(spark, f"{work}/snapshots")
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- DuckDB statements
 # DuckDB statements over the recorded tables (views named after them) that
 # state what the jobs above return.  Payload bytes are decoded with
 # replacement, which leaves ids and types unchanged.

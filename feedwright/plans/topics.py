@@ -92,7 +92,7 @@ def describe_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     return describe_schema(spark, schemas)
 
 
-# Reference SQL (DuckDB, views named after the recorded tables).
+# DuckDB statements of what the jobs above return (views named after the recorded tables).
 PUBLISHED_COPY_SQL = """
 SELECT key, value, 'assets.copy' AS topic FROM keyed_records
 """
