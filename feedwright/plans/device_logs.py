@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.plans.common import table
-from feedwright.plans.sensor import COUNT_TOPIC, SENSOR_TOPIC, last_snapshot, type_count_writer
+from feedwright.plans.sensor import (
+    COUNT_TOPIC,
+    SENSOR_TOPIC,
+    last_snapshot,
+    run_count,
+    type_count_writer,
+)
 from feedwright.session import scratch_path
 from feedwright.sources import Topic, create_topic, land_lines, read_lines_stream, read_topic_table
 from feedwright.streaming import run_available, to_topic
@@ -52,8 +58,8 @@ def device_log_counts(spark: SparkSession, folder: str) -> DataFrame:
     output = create_topic(spark, Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}"))
     for _ in _land_in_two_waves(spark, folder, work):
         run_available(ingest_writer(spark, f"{work}/landing", topic, f"{work}/checkpoints/ingest"))
-        run_available(type_count_writer(spark, topic, output, f"{work}/checkpoints/counts",
-                                        snapshots=f"{work}/snapshots"))
+        run_count(spark, type_count_writer(spark, topic, output, f"{work}/checkpoints/counts",
+                                           snapshots=f"{work}/snapshots"))
     return last_snapshot(spark, f"{work}/snapshots")
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright.functions import (
     decode_text,
@@ -34,11 +34,21 @@ from feedwright.operators import (
 )
 from feedwright.plans.common import table
 from feedwright.sources import Topic, create_topic, mirror, read_topic
-from feedwright.streaming import TopicRowWriter, run_available, to_batches, to_topic, to_writer
+from feedwright.streaming import (
+    TopicRowWriter,
+    run_available,
+    start,
+    to_batches,
+    to_topic,
+    to_writer,
+)
 
 SENSOR_TOPIC = "sensors.raw"
 COUNT_TOPIC = "sensors.counts"
 DELAY = "10 minutes"
+# The running count keeps one state row per Type, and only partial counts
+# reach its shuffle, so a few state partitions serve any data volume.
+COUNT_STATE_PARTITIONS = 8
 
 
 def sensor_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +170,17 @@ def count_sink(
                     name=None, on_batch=keep)
 
 
+def run_count(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Run a count query over everything available now, with its state partitions."""
+    return run_available(writer, spark, COUNT_STATE_PARTITIONS)
+
+
+def start_count(spark: SparkSession, writer: DataStreamWriter,
+                available_now: bool = False) -> StreamingQuery:
+    """Start a count query with its state partitions."""
+    return start(writer, spark, COUNT_STATE_PARTITIONS, available_now=available_now)
+
+
 def last_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
     """The count table of the latest micro-batch kept under ``snapshots``."""
     snaps = spark.read.parquet(snapshots)
@@ -178,7 +199,8 @@ def mirror_recording(spark: SparkSession, records: DataFrame, folder: str,
 def run_type_counts(spark: SparkSession, source: Topic, work: str, **options) -> DataFrame:
     """Run the count over everything ``source`` holds now; return the final table."""
     output = create_topic(spark, Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}"))
-    run_available(
+    run_count(
+        spark,
         type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
                           snapshots=f"{work}/snapshots", **options)
     )

@@ -28,7 +28,9 @@ from feedwright.plans.sensor import (
     event_type_counts,
     last_snapshot,
     mirror_recording,
+    run_count,
     run_type_counts,
+    start_count,
     type_count_writer,
 )
 from feedwright.schemas import SENSOR_EVENT
@@ -41,7 +43,14 @@ from feedwright.sources import (
     read_topic,
     read_topic_table,
 )
-from feedwright.streaming import await_all, batch_sizes, run_available, to_console, to_folder
+from feedwright.streaming import (
+    await_all,
+    batch_sizes,
+    run_available,
+    start,
+    to_console,
+    to_folder,
+)
 from feedwright.streaming.replay import midpoint, split_at, stage_by_day, staged_day_folder
 
 UTC = dt.timezone.utc
@@ -92,8 +101,9 @@ def daily_count_replay(spark: SparkSession, records: DataFrame, work: str,
         days = days[::-1]
     source = _topic(spark, work)
     feeding = {"day": 0}
-    query = _counts(spark, source, work, publish=publish, snapshots=snapshots,
-                    batch_label=lambda _batch: feeding["day"]).start()
+    query = start_count(spark, _counts(spark, source, work, publish=publish,
+                                       snapshots=snapshots,
+                                       batch_label=lambda _batch: feeding["day"]))
     try:
         for i, day in enumerate(days):
             feeding["day"] = i
@@ -112,7 +122,7 @@ def count_with_restart(spark: SparkSession, records: DataFrame, work: str,
     source = _topic(spark, work)
     for part, segment in zip(split_at(records, "timestamp", restart_at), ("before", "after")):
         mirror(part, source, segment=segment)
-        run_available(_counts(spark, source, work))
+        run_count(spark, _counts(spark, source, work))
     return last_snapshot(spark, f"{work}/snapshots")
 
 
@@ -127,9 +137,9 @@ def count_from(spark: SparkSession, records: DataFrame, work: str,
     source = _topic(spark, work)
     mirror(existing, source, segment="existing")
     options = {"starting_offsets": "latest", "start_time": start_at}
-    run_available(_counts(spark, source, work, **options))
+    run_count(spark, _counts(spark, source, work, **options))
     mirror(arriving, source, segment="arriving")
-    run_available(_counts(spark, source, work, **options))
+    run_count(spark, _counts(spark, source, work, **options))
     return last_snapshot(spark, f"{work}/snapshots")
 
 
@@ -141,7 +151,7 @@ def count_capped(spark: SparkSession, records: DataFrame, work: str,
     """
     source = mirror_recording(spark, records, f"{work}/topics/{SENSOR_TOPIC}",
                               records_per_file=max(1, max_records // 4))
-    query = run_available(_counts(spark, source, work, max_records_per_batch=max_records))
+    query = run_count(spark, _counts(spark, source, work, max_records_per_batch=max_records))
     sizes = batch_sizes(query)
     if sizes and max(sizes) > max_records:
         raise RuntimeError(f"a micro-batch held {max(sizes)} records, over {max_records}")
@@ -190,7 +200,8 @@ def count_and_echo(spark: SparkSession, records: DataFrame, work: str) -> DataFr
         counts = count_sink(event_type_counts(events), output, f"{work}/checkpoints/counts",
                             snapshots=f"{work}/snapshots")
         echo = to_folder(events, f"{work}/echo", f"{work}/checkpoints/echo")
-        await_all([w.trigger(availableNow=True).start() for w in (counts, echo)])
+        await_all([start_count(spark, counts, available_now=True),
+                   start(echo, available_now=True)])
     totals = last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
     echoed = count_by(spark.read.parquet(f"{work}/echo"), ["Type"], name="echoed")
     return (
@@ -321,8 +332,8 @@ def foreach_writer(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "foreach_writer")
     source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
     output = Topic(COUNT_TOPIC, folder=f"{work}/topics/{COUNT_TOPIC}")
-    run_available(type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
-                                    per_row=True))
+    run_count(spark, type_count_writer(spark, source, output, f"{work}/checkpoints/counts",
+                                       per_row=True))
     return read_topic_table(spark, output).select(
         "key", F.col("value").cast("string").alias("value"))
 
@@ -347,9 +358,9 @@ def late_rows(spark: SparkSession, records: DataFrame, work: str,
     older, newer = split_at(records, "timestamp", newer_from)
     source = _topic(spark, work)
     mirror(newer, source, segment="newer")
-    run_available(_counts(spark, source, work))
+    run_count(spark, _counts(spark, source, work))
     mirror(older, source, segment="older")
-    run_available(_counts(spark, source, work))
+    run_count(spark, _counts(spark, source, work))
     newest = parse_events(newer).agg(F.unix_micros(F.max("dateTime"))).first()[0]
     late = parse_events(older).where(F.lit(False))
     if newest is not None:

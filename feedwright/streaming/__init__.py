@@ -1,6 +1,13 @@
 """Streaming sinks, runners and replays of recorded feeds."""
 
-from feedwright.streaming.runner import await_all, batch_sizes, run_available, use_rocksdb_state
+from feedwright.streaming.runner import (
+    await_all,
+    batch_sizes,
+    run_available,
+    start,
+    state_partitions,
+    use_rocksdb_state,
+)
 from feedwright.streaming.sinks import (
     to_batches,
     to_console,
@@ -15,6 +22,8 @@ __all__ = [
     "await_all",
     "batch_sizes",
     "run_available",
+    "start",
+    "state_partitions",
     "to_batches",
     "to_console",
     "to_folder",

@@ -2,19 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def run_available(writer: DataStreamWriter) -> StreamingQuery:
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Queries started inside keep their state in ``partitions`` partitions.
+
+    A stateful query takes its partition count from the session when it first
+    starts and keeps it in its checkpoint for good.  State sized by groups
+    (one row per event type) needs few partitions however much data flows
+    through; the session's count, sized for batch shuffles, would make every
+    micro-batch run that many state tasks.  The session setting is restored
+    as soon as the queries have started.
+    """
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def start(writer: DataStreamWriter, spark: SparkSession | None = None,
+          partitions: int | None = None, available_now: bool = False) -> StreamingQuery:
+    """Start a query, with ``partitions`` state partitions when given."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    if partitions is None:
+        return writer.start()
+    if spark is None:
+        raise ValueError("state partitions need the session")
+    with state_partitions(spark, partitions):
+        return writer.start()
+
+
+def run_available(writer: DataStreamWriter, spark: SparkSession | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
     """Start a query that reads all data available now, then stops.
 
     Offsets and state are committed to the checkpoint as usual, so the next
     run on the same checkpoint continues where this one ended.  A failure of
     the query raises here.
     """
-    query = writer.trigger(availableNow=True).start()
+    query = start(writer, spark, partitions, available_now=True)
     query.awaitTermination()
     return query
 
