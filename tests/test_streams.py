@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,42 @@ def test_monthly_snapshots(spark, work):
     got = sorted((r.batch_id, r.Type, r.total)
                  for r in spark.read.parquet(f"{work}/snapshots").collect())
     assert got == [(0, "Smoke", 2), (1, "Smoke", 4), (2, "Smoke", 4), (2, "Temperature", 1)]
+
+
+def test_rocksdb_state_resumes(spark, work):
+    from feedwright.streaming import use_rocksdb_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    use_rocksdb_state(spark)
+    try:
+        times = [day(0), day(0, 1), day(2), day(2, 1), day(3)]
+        out = ss.count_with_restart(spark, records(spark, SAMPLE, times), work, day(1))
+    finally:
+        spark.conf.set(key, before)
+    assert totals(out) == {"Smoke": 4, "Temperature": 1}
+
+
+def test_recorded_topic_in_place(spark, work):
+    from feedwright.sources import read_topic, recorded_topic
+    from feedwright.streaming import to_folder
+
+    recs = records(spark, SAMPLE)
+    recs.coalesce(1).write.parquet(f"{work}/as_dir.parquet")
+    single = [p for p in os.listdir(f"{work}/as_dir.parquet") if p.endswith(".parquet")]
+    topic_dir = recorded_topic(spark, f"{work}/as_dir.parquet", "t")
+    topic_file = recorded_topic(spark, f"{work}/as_dir.parquet/{single[0]}", "t")
+    assert topic_dir.pattern is None and topic_file.pattern == single[0]
+    for i, topic in enumerate((topic_dir, topic_file)):
+        run_available(to_folder(read_topic(spark, topic), f"{work}/out{i}", f"{work}/ck{i}"))
+        assert spark.read.parquet(f"{work}/out{i}").exceptAll(recs).count() == 0
+        assert spark.read.parquet(f"{work}/out{i}").count() == len(SAMPLE)
+
+
+def test_console_sink_runs(spark, work):
+    from feedwright.sources import read_topic
+    from feedwright.streaming import to_console
+
+    source = mirror_recording(spark, records(spark, SAMPLE), f"{work}/topics/in")
+    query = run_available(to_console(read_topic(spark, source), f"{work}/ck", rows=2))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(SAMPLE)
