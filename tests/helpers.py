@@ -1,6 +1,8 @@
 """Small record and line tables built by the tests."""
 
+import calendar
 import datetime as dt
+import re
 
 from feedwright.schemas import LINES, RECORD
 
@@ -31,6 +33,32 @@ def records(spark, values, times=None, topic="sensors.raw", keys=None):
 
 def lines(spark, files):
     """A lines table from {file_name: [line, ...]}, all arriving at BASE."""
-    rows = [(name, BASE, n, text) for name, body in files.items()
-            for n, text in enumerate(body, start=1)]
+    rows = [(name, BASE, n, line) for name, body in files.items()
+            for n, line in enumerate(body, start=1)]
     return spark.createDataFrame(rows, LINES)
+
+
+# Plain-Python statement of the lenient parse, for comparisons.
+TIME = re.compile(r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?", re.ASCII)
+
+
+def text(raw):
+    return None if raw is None else bytes(raw).decode("utf-8", "replace")
+
+
+def event_micros(field):
+    if field is None or not TIME.fullmatch(field):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(field.replace("T", " "))
+    except ValueError:
+        return None
+    return calendar.timegm(t.timetuple()) * 1_000_000 + t.microsecond
+
+
+def parse(raw):
+    line = text(raw)
+    if line is None:
+        return (None, None, None, None)
+    f = line.split(",") + [None] * 4
+    return (f[0], event_micros(f[1]), f[2], f[3])

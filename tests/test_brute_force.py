@@ -1,38 +1,11 @@
 """Jobs compared row by row with plain-Python versions on the sf0.01 recordings."""
 
-import calendar
 import collections
-import datetime as dt
-import re
 
 from pyspark.sql import functions as F
 
 from feedwright.plans import sensor, topics
-
-TIME = re.compile(r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?", re.ASCII)
-
-
-def text(raw):
-    return None if raw is None else bytes(raw).decode("utf-8", "replace")
-
-
-def event_micros(field):
-    if field is None or not TIME.fullmatch(field):
-        return None
-    try:
-        t = dt.datetime.fromisoformat(field.replace("T", " "))
-    except ValueError:
-        return None
-    return calendar.timegm(t.timetuple()) * 1_000_000 + t.microsecond
-
-
-def parse(raw):
-    line = text(raw)
-    if line is None:
-        return (None, None, None, None)
-    f = line.split(",") + [None] * 4
-    return (f[0], event_micros(f[1]), f[2], f[3])
-
+from helpers import parse, text
 
 def test_parse_matches_plain_python(spark, sf001):
     records = spark.read.parquet(f"{sf001}/sensor_records.parquet").select(
