@@ -90,15 +90,19 @@ def land_lines(
     file_col: str = "file_name",
     order_col: str = "line_no",
     line_col: str = "line",
+    buckets: int = 32,
 ) -> str:
     """Write a lines table into ``folder`` as text files, one per file name.
 
     Each file holds its lines in ``order_col`` order, one per line.  All lines
     of a file go to one task (files are bounded: one source, one period) and
-    are sorted there; many tasks write files side by side.  The files are
-    written to a hidden folder first and then moved into ``folder`` with one
-    rename, so a stream watching ``folder`` sees all of them or none.  Existing
-    files are kept.  Returns the sub-folder that received the files.
+    are sorted there; many tasks write files side by side.  Files are spread
+    over ``buckets`` sub-folders by a hash of their name, so no folder holds
+    many sub-folders and a stream lists the landing folder in the driver
+    instead of starting a listing job every trigger.  The files are written
+    to a hidden folder first and then moved into ``folder`` with one rename,
+    so a stream watching ``folder`` sees all of them or none.  Existing files
+    are kept.  Returns the sub-folder that received the files.
     """
     spark = lines.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -106,11 +110,14 @@ def land_lines(
     tag = uuid.uuid4().hex[:12]
     incoming, landed = f"{folder}/_incoming-{tag}", f"{folder}/landed-{tag}"
     (
-        lines.select(file_col, order_col, line_col)
+        lines.select(
+            F.pmod(F.xxhash64(file_col), F.lit(int(buckets))).alias("bucket"),
+            file_col, order_col, line_col,
+        )
         .repartition(tasks, file_col)
-        .sortWithinPartitions(file_col, order_col)
-        .select(file_col, line_col)
-        .write.partitionBy(file_col)
+        .sortWithinPartitions("bucket", file_col, order_col)
+        .select("bucket", file_col, line_col)
+        .write.partitionBy("bucket", file_col)
         .text(incoming)
     )
     move_folder(spark, incoming, landed)

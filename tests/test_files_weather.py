@@ -131,3 +131,16 @@ def test_training_frame_has_no_nulls(spark):
     nulls = data.where(F.col("TmaxF").isNull()).count()
     assert nulls > 0
     assert filled.where(F.col("TmaxF") == mean_tmax).count() >= nulls
+
+
+def test_landed_files_keep_line_order(spark, work):
+    body = [f"line {i:04d}" for i in range(500)]
+    files = {f"feeds/gw{g}/2026010{g}.log": body for g in range(5)}
+    folder = land_lines(lines(spark, files), f"{work}/landing")
+    import glob
+
+    written = glob.glob(f"{folder.replace('file:', '')}/*/*/*.txt")
+    assert len(written) == 5
+    for path in written:
+        with open(path, encoding="utf-8") as f:
+            assert f.read().splitlines() == body
