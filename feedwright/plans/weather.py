@@ -218,14 +218,22 @@ def weather_model_export(spark: SparkSession, folder: str,
     )
 
 
+def stream_scoring(spark: SparkSession, folder: str, model_path: str, work: str) -> DataFrame:
+    """Score the weather files with the model saved at ``model_path`` as they land.
+
+    The model is loaded once; files land in two waves with a stop between, and
+    the stream's checkpoint keeps files from being scored twice.
+    """
+    model = PipelineModel.load(model_path)
+    for _ in land_weather(spark, folder, work, waves=2):
+        rows = read_csv_stream(spark, f"{work}/landing")
+        run_available(to_folder(score(model, rows), f"{work}/scored",
+                                f"{work}/checkpoints/scored"))
+    return spark.read.parquet(f"{work}/scored")
+
+
 def weather_stream_scoring(spark: SparkSession, folder: str,
                            budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """Score CSV files with the saved leader as they land, across a restart."""
     work, _, _, result = _searched(spark, folder, "weather_stream_scoring", budget_s)
-    model = PipelineModel.load(save_leader(result, work))
-    stream_work = f"{work}/stream"
-    for _ in land_weather(spark, folder, stream_work, waves=2):
-        rows = read_csv_stream(spark, f"{stream_work}/landing")
-        run_available(to_folder(score(model, rows), f"{stream_work}/scored",
-                                f"{stream_work}/checkpoints/scored"))
-    return spark.read.parquet(f"{stream_work}/scored")
+    return stream_scoring(spark, folder, save_leader(result, work), f"{work}/stream")

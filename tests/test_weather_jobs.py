@@ -65,3 +65,25 @@ def test_search_reports(spark, sf001):
     summary = weather.weather_leader_summary(spark, sf001).collect()
     assert len({r.model_id for r in summary}) == 1
     assert summary[0].model_id.startswith(summary[0].kind + "_")
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001, tmp_path):
+    from collections import Counter
+
+    from pyspark.ml import PipelineModel
+
+    from feedwright.operators.features import FEATURES, LABEL
+    from feedwright.operators.models import Candidate, search
+
+    work = str(tmp_path)
+    rows = weather.weather_rows(spark, sf001, f"{work}/batch")
+    result = search(weather.training_rows(rows), FEATURES, LABEL,
+                    (Candidate("linear", {"regParam": 0.01}),), folds=2)
+    path = weather.save_leader(result, work)
+    streamed = weather.stream_scoring(spark, sf001, path, f"{work}/stream")
+    batch = weather.score(PipelineModel.load(path), rows)
+
+    def key(r):
+        return (*[r[c] for c in TEXT], round(r.prediction, 9))
+
+    assert Counter(map(key, streamed.collect())) == Counter(map(key, batch.collect()))
