@@ -314,7 +314,7 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     events = parse_events(read_topic(spark, source)).select(*EVENT_COLUMNS)
     shown = to_console(events, f"{work}/checkpoints/console")
     kept = to_folder(events, f"{work}/echo", f"{work}/checkpoints/echo")
-    await_all([w.trigger(availableNow=True).start() for w in (shown, kept)])
+    await_all([start(w, available_now=True) for w in (shown, kept)])
     return spark.read.parquet(f"{work}/echo")
 
 

@@ -22,7 +22,7 @@ from feedwright.plans.common import table
 from feedwright.schemas import WEATHER_COLUMNS
 from feedwright.session import scratch_path
 from feedwright.sources import land_lines, read_csv_stream, read_csv_table
-from feedwright.streaming import await_all, run_available, to_folder
+from feedwright.streaming import await_all, run_available, start, to_folder
 from feedwright.streaming.replay import midpoint, split_at
 
 SEARCH_BUDGET_S = 5.0
@@ -75,12 +75,11 @@ def weather_stream_split(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "weather_stream_split")
     for _ in land_weather(spark, folder, work, waves=2):
         rows = with_side(read_csv_stream(spark, f"{work}/landing"))
-        sinks = [
-            to_folder(rows.where(F.col("side") == side).drop("side"), f"{work}/{side}",
-                      f"{work}/checkpoints/{side}").trigger(availableNow=True).start()
+        await_all([
+            start(to_folder(rows.where(F.col("side") == side).drop("side"), f"{work}/{side}",
+                            f"{work}/checkpoints/{side}"), available_now=True)
             for side in ("train", "holdout")
-        ]
-        await_all(sinks)
+        ])
     train = spark.read.parquet(f"{work}/train").withColumn("side", F.lit("train"))
     holdout = spark.read.parquet(f"{work}/holdout").withColumn("side", F.lit("holdout"))
     return train.unionByName(holdout)
