@@ -69,3 +69,19 @@ def hash_split(df: DataFrame, columns: Sequence[str] | None = None,
                names: Sequence[str] = ("train", "holdout")) -> DataFrame:
     """``df`` with a ``side`` column; by default every column feeds the hash."""
     return df.withColumn("side", hash_side(columns or df.columns, weights, seed, names))
+
+
+def random_sides(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 1,
+                 names: Sequence[str] = ("train", "holdout")) -> DataFrame:
+    """``df`` with a ``side`` column from Spark's ``randomSplit`` (batch frames only).
+
+    Sides depend on the partitioning and row order of ``df``, so a rerun
+    after a repartition can move rows; prefer :func:`hash_split`, which also
+    works on streams.
+    """
+    parts = df.randomSplit(list(weights), seed)
+    out = None
+    for part, name in zip(parts, names):
+        labelled = part.withColumn("side", F.lit(name))
+        out = labelled if out is None else out.unionByName(labelled)
+    return out

@@ -144,3 +144,13 @@ def test_landed_files_keep_line_order(spark, work):
     for path in written:
         with open(path, encoding="utf-8") as f:
             assert f.read().splitlines() == body
+
+
+def test_random_sides_cover_the_rows(spark):
+    from feedwright.operators.features import random_sides
+
+    df = spark.range(5000)
+    sides = random_sides(df)
+    assert sides.count() == 5000 and sides.select("id").distinct().count() == 5000
+    share = sides.where(F.col("side") == "train").count() / 5000
+    assert 0.75 < share < 0.85
