@@ -339,3 +339,9 @@ SELECT value FROM ({TYPE_COUNT_MESSAGES_SQL})
 PUBLISHED_COUNTS_SQL = f"""
 SELECT CAST(NULL AS BLOB) AS key, value FROM ({TYPE_COUNT_MESSAGES_SQL})
 """
+
+MISROUTED_COUNTS_SQL = """
+SELECT "Type", total, coalesce("Type", 'null') || ':' || CAST(total AS VARCHAR) AS value
+FROM (SELECT string_split(decode(value, 'replace'), ',')[3] AS "Type", count(*) AS total
+      FROM keyed_records GROUP BY 1)
+"""
