@@ -33,7 +33,7 @@ from feedwright.operators import (
     with_message,
 )
 from feedwright.plans.common import table
-from feedwright.sources import Topic, create_topic, mirror, read_topic
+from feedwright.sources import Topic, create_topic, mirror, read_back, read_topic
 from feedwright.streaming import (
     TopicRowWriter,
     run_available,
@@ -49,6 +49,8 @@ DELAY = "10 minutes"
 # The running count keeps one state row per Type, and only partial counts
 # reach its shuffle, so a few state partitions serve any data volume.
 COUNT_STATE_PARTITIONS = 8
+# A kept snapshot row: the count table of one micro-batch.
+SNAPSHOT = "Type string, total bigint, value string, batch_id int"
 
 
 def sensor_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +185,7 @@ def start_count(spark: SparkSession, writer: DataStreamWriter,
 
 def last_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
     """The count table of the latest micro-batch kept under ``snapshots``."""
-    snaps = spark.read.parquet(snapshots)
+    snaps = read_back(spark, snapshots, SNAPSHOT)
     last = snaps.agg(F.max("batch_id").alias("batch_id"))
     return snaps.join(F.broadcast(last), "batch_id").drop("batch_id")
 

@@ -24,6 +24,7 @@ from feedwright.plans.common import recorded, table
 from feedwright.plans.sensor import (
     COUNT_TOPIC,
     SENSOR_TOPIC,
+    SNAPSHOT,
     count_sink,
     event_type_counts,
     last_snapshot,
@@ -33,13 +34,14 @@ from feedwright.plans.sensor import (
     start_count,
     type_count_writer,
 )
-from feedwright.schemas import SENSOR_EVENT
+from feedwright.schemas import RECORD, SENSOR_EVENT
 from feedwright.session import scratch_path
 from feedwright.sources import (
     Topic,
     create_topic,
     mirror,
     move_folder,
+    read_back,
     read_topic,
     read_topic_table,
 )
@@ -203,7 +205,7 @@ def count_and_echo(spark: SparkSession, records: DataFrame, work: str) -> DataFr
         await_all([start_count(spark, counts, available_now=True),
                    start(echo, available_now=True)])
     totals = last_snapshot(spark, f"{work}/snapshots").select("Type", "total")
-    echoed = count_by(spark.read.parquet(f"{work}/echo"), ["Type"], name="echoed")
+    echoed = count_by(read_back(spark, f"{work}/echo", SENSOR_EVENT), ["Type"], name="echoed")
     return (
         totals.join(echoed, totals["Type"].eqNullSafe(echoed["Type"]), "full")
         .select(F.coalesce(totals["Type"], echoed["Type"]).alias("Type"),
@@ -233,7 +235,7 @@ def sensor_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Complete count table after each daily micro-batch: batch_id, Type, total."""
     work = daily_count_replay(spark, _records(spark, folder),
                               scratch_path(spark, "sensor_count_snapshots"), publish=False)
-    return spark.read.parquet(f"{work}/snapshots").select(
+    return read_back(spark, f"{work}/snapshots", SNAPSHOT).select(
         F.col("batch_id").cast("bigint"), "Type", "total")
 
 
@@ -278,7 +280,7 @@ def sensor_event_echo(spark: SparkSession, folder: str) -> DataFrame:
     """Every parsed event emitted once as it arrives, across a stop and restart."""
     out = echo_with_restart(spark, _records(spark, folder),
                             scratch_path(spark, "sensor_event_echo"))
-    return spark.read.parquet(out)
+    return read_back(spark, out, SENSOR_EVENT)
 
 
 def sensor_event_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +306,7 @@ def topic_stream_read(spark: SparkSession, folder: str) -> DataFrame:
     source = recorded(spark, folder, "sensor_records", SENSOR_TOPIC)
     run_available(to_folder(read_topic(spark, source), f"{work}/records",
                             f"{work}/checkpoints/records"))
-    return spark.read.parquet(f"{work}/records")
+    return read_back(spark, f"{work}/records", RECORD)
 
 
 def console_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +317,7 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     shown = to_console(events, f"{work}/checkpoints/console")
     kept = to_folder(events, f"{work}/echo", f"{work}/checkpoints/echo")
     await_all([start(w, available_now=True) for w in (shown, kept)])
-    return spark.read.parquet(f"{work}/echo")
+    return read_back(spark, f"{work}/echo", SENSOR_EVENT)
 
 
 def topic_stream_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +344,7 @@ def complete_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The complete count table after each monthly micro-batch: batch_id, Type, total."""
     work = daily_count_replay(spark, _records(spark, folder),
                               scratch_path(spark, "complete_snapshots"), period="month")
-    return spark.read.parquet(f"{work}/snapshots").select(
+    return read_back(spark, f"{work}/snapshots", SNAPSHOT).select(
         F.col("batch_id").cast("bigint"), "Type", "total")
 
 

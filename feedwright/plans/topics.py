@@ -10,7 +10,14 @@ from feedwright.operators import count_by, decode_key_value, parse_events
 from feedwright.plans.common import recorded, table
 from feedwright.schemas import COUNT, RECORD, SENSOR_EVENT, WEATHER, describe_schema
 from feedwright.session import scratch_path
-from feedwright.sources import Topic, publish, read_csv_stream, read_topic, read_topic_table
+from feedwright.sources import (
+    Topic,
+    publish,
+    read_back,
+    read_csv_stream,
+    read_topic,
+    read_topic_table,
+)
 from feedwright.streaming import run_available, to_folder
 
 ASSET_TOPIC = "assets.notes"
@@ -37,7 +44,7 @@ def inspect_topic(spark: SparkSession, source: Topic, work: str,
         records.printSchema()
     run_available(to_folder(decode_key_value(records), f"{work}/inspected",
                             f"{work}/checkpoints/inspect"))
-    return spark.read.parquet(f"{work}/inspected")
+    return read_back(spark, f"{work}/inspected", "key string, value string")
 
 
 def topic_inspection(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from feedwright.operators.features import FEATURES, LABEL, hash_side, to_number, weather_features
 from feedwright.operators.models import DEFAULT_CANDIDATES, PREDICTION, SearchResult, search
 from feedwright.plans.common import table
-from feedwright.schemas import WEATHER_COLUMNS
+from feedwright.schemas import WEATHER, WEATHER_COLUMNS
 from feedwright.session import scratch_path
-from feedwright.sources import land_lines, read_csv_stream, read_csv_table
+from feedwright.sources import land_lines, read_back, read_csv_stream, read_csv_table
 from feedwright.streaming import await_all, run_available, start, to_folder
 from feedwright.streaming.replay import midpoint, split_at
 
@@ -29,6 +29,7 @@ SEARCH_BUDGET_S = 5.0
 SEED = 1
 WEIGHTS = (0.8, 0.2)
 TEXT = list(WEATHER_COLUMNS)
+SCORED = ", ".join(f"{c} string" for c in TEXT) + ", prediction double"
 
 
 def land_weather(spark: SparkSession, folder: str, work: str, waves: int = 1):
@@ -67,7 +68,7 @@ def weather_stream_echo(spark: SparkSession, folder: str) -> DataFrame:
     for _ in land_weather(spark, folder, work, waves=2):
         run_available(to_folder(read_csv_stream(spark, f"{work}/landing"), f"{work}/echo",
                                 f"{work}/checkpoints/echo"))
-    return spark.read.parquet(f"{work}/echo")
+    return read_back(spark, f"{work}/echo", WEATHER)
 
 
 def weather_stream_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +81,8 @@ def weather_stream_split(spark: SparkSession, folder: str) -> DataFrame:
                             f"{work}/checkpoints/{side}"), available_now=True)
             for side in ("train", "holdout")
         ])
-    train = spark.read.parquet(f"{work}/train").withColumn("side", F.lit("train"))
-    holdout = spark.read.parquet(f"{work}/holdout").withColumn("side", F.lit("holdout"))
+    train = read_back(spark, f"{work}/train", WEATHER).withColumn("side", F.lit("train"))
+    holdout = read_back(spark, f"{work}/holdout", WEATHER).withColumn("side", F.lit("holdout"))
     return train.unionByName(holdout)
 
 
@@ -228,7 +229,7 @@ def stream_scoring(spark: SparkSession, folder: str, model_path: str, work: str)
         rows = read_csv_stream(spark, f"{work}/landing")
         run_available(to_folder(score(model, rows), f"{work}/scored",
                                 f"{work}/checkpoints/scored"))
-    return spark.read.parquet(f"{work}/scored")
+    return read_back(spark, f"{work}/scored", SCORED)
 
 
 def weather_stream_scoring(spark: SparkSession, folder: str,

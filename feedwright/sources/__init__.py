@@ -3,6 +3,8 @@
 from feedwright.sources.files import (
     land_lines,
     move_folder,
+    path_exists,
+    read_back,
     read_csv_stream,
     read_csv_table,
     read_lines_stream,
@@ -23,6 +25,8 @@ __all__ = [
     "land_lines",
     "mirror",
     "move_folder",
+    "path_exists",
+    "read_back",
     "publish",
     "read_csv_stream",
     "read_csv_table",

@@ -138,3 +138,20 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def read_back(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet rows a job wrote to ``folder``, under a declared schema.
+
+    A folder a stream never wrote to (no data arrived) reads as no rows.
+    """
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)

@@ -42,10 +42,10 @@ def stage_by_day(records: DataFrame, folder: str, time_col: str = "timestamp",
     Returns the periods that hold records, oldest first: one value per
     calendar period, so the list stays small however many records it holds.
     """
-    staged = records.withColumn("_day", utc_period(time_col, period))
-    staged.write.mode("overwrite").partitionBy("_day").parquet(folder)
-    days = records.sparkSession.read.parquet(folder).select("_day").distinct().collect()
-    return sorted(r[0] for r in days)
+    period_col = utc_period(time_col, period)
+    records.withColumn("_day", period_col).write.mode("overwrite").partitionBy("_day").parquet(folder)
+    days = records.select(period_col.alias("_day")).distinct().collect()
+    return sorted(r[0] for r in days if r[0] is not None)
 
 
 def staged_day_folder(folder: str, day: dt.date) -> str:
