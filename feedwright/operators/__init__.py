@@ -1,6 +1,17 @@
-"""DataFrame-to-DataFrame operators; each works on batch and streaming input."""
+"""DataFrame-to-DataFrame operators; each works on batch and streaming input
+(the model search, which fits models, takes bounded frames)."""
 
 from feedwright.operators.counts import count_by, count_with_nulls, with_message
+from feedwright.operators.features import (
+    FEATURES,
+    LABEL,
+    hash_side,
+    hash_split,
+    random_sides,
+    to_number,
+    weather_features,
+)
+from feedwright.operators.models import DEFAULT_CANDIDATES, Candidate, SearchResult, search
 from feedwright.operators.parse import (
     EVENT_COLUMNS,
     decode_key_value,
@@ -9,11 +20,22 @@ from feedwright.operators.parse import (
 )
 
 __all__ = [
+    "DEFAULT_CANDIDATES",
     "EVENT_COLUMNS",
+    "FEATURES",
+    "LABEL",
+    "Candidate",
+    "SearchResult",
     "count_by",
     "count_with_nulls",
     "decode_key_value",
     "decode_value",
+    "hash_side",
+    "hash_split",
     "parse_events",
+    "random_sides",
+    "search",
+    "to_number",
+    "weather_features",
     "with_message",
 ]
