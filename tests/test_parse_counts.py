@@ -93,3 +93,14 @@ def test_tokens_by_position(spark, tmp_path):
     assert fields[0] == ("a", "b", "c", None) and fields[2] == (None, None, None, None)
     times = {r.offset: r.text for r in sensor.event_times(spark, folder).collect()}
     assert times == {0: "b", 1: None, 2: None, 3: None}
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from feedwright.__main__ import main
+
+    folder = str(tmp_path / "rec")
+    records(spark, SAMPLE).write.parquet(f"{folder}/sensor_records.parquet")
+    out = str(tmp_path / "out")
+    main(["sensor.sensor_type_counts_batch", folder, "--show", "0", "--out", out])
+    got = {r.Type: r.total for r in spark.read.parquet(out).collect()}
+    assert got == {"Smoke": 4, "Temperature": 1}
