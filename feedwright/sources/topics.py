@@ -149,7 +149,7 @@ def _as_binary(c: Column | str | None) -> Column:
 
 def create_topic(spark: SparkSession, topic: Topic) -> Topic:
     """Make sure a folder topic exists, so a stream can start on it while empty."""
-    if not topic.on_kafka:
+    if not topic.on_kafka and not topic.pattern:
         spark.createDataFrame([], RECORD).write.mode("overwrite").parquet(
             f"{topic.folder}/seg-empty"
         )
@@ -204,6 +204,8 @@ def mirror(records: DataFrame, topic: Topic, segment: str | None = None) -> None
 
 
 def _write_segment(records: DataFrame, topic: Topic, segment: str | None) -> None:
+    if topic.pattern:
+        raise ValueError(f"topic {topic.name} is a recording read in place; it takes no writes")
     writer = records.write.mode("overwrite")
     if topic.records_per_file:
         writer = writer.option("maxRecordsPerFile", topic.records_per_file)

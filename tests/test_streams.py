@@ -176,3 +176,13 @@ def test_console_sink_runs(spark, work):
     source = mirror_recording(spark, records(spark, SAMPLE), f"{work}/topics/in")
     query = run_available(to_console(read_topic(spark, source), f"{work}/ck", rows=2))
     assert sum(p["numInputRows"] for p in query.recentProgress) == len(SAMPLE)
+
+
+def test_recorded_topic_takes_no_writes(spark, work):
+    from feedwright.sources import publish, recorded_topic
+
+    records(spark, SAMPLE).coalesce(1).write.parquet(f"{work}/rec.parquet")
+    name = [p for p in os.listdir(f"{work}/rec.parquet") if p.endswith(".parquet")][0]
+    topic = recorded_topic(spark, f"{work}/rec.parquet/{name}", "t")
+    with pytest.raises(ValueError):
+        publish(records(spark, SAMPLE), topic)
