@@ -77,13 +77,14 @@ def numbered_record_publish(spark: SparkSession, folder: str, prefix: str = "tit
 def describe_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Column names and types of the record, event, count and weather streams.
 
-    The schemas come from the streaming plans themselves, defined over the
-    recorded tables' locations, so nothing is read.
+    The schemas come from the streaming plans themselves (the topic stream
+    over the recorded records, its parse and count, and a weather CSV stream
+    over the folder), which are defined but never started, so nothing is read.
     """
-    records = spark.readStream.schema(RECORD).parquet(f"{folder.rstrip('/')}/sensor_records.parquet")
+    records = read_topic(spark, recorded(spark, folder, "sensor_records", "sensors.raw"))
     events = parse_events(records)
     counts = count_by(events, ["Type"], event_time="dateTime", delay="10 minutes")
-    weather = read_csv_stream(spark, f"{folder.rstrip('/')}/weather_lines.parquet")
+    weather = read_csv_stream(spark, folder)
     schemas = {
         "record": records.schema,
         "sensor_event": events.schema,
