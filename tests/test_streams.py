@@ -186,3 +186,19 @@ def test_recorded_topic_takes_no_writes(spark, work):
     topic = recorded_topic(spark, f"{work}/rec.parquet/{name}", "t")
     with pytest.raises(ValueError):
         publish(records(spark, SAMPLE), topic)
+
+
+def test_kafka_count_writer_is_built_without_a_broker(spark, work):
+    # The connector is only needed once a query starts; building the plan
+    # checks that the count and its Kafka sink fit together.
+    from feedwright.plans.sensor import count_sink, event_type_counts
+    from feedwright.operators import parse_events
+    from feedwright.sources import read_topic
+
+    kafka = Topic("sensors.counts", servers="localhost:9092")
+    folder_source = mirror_recording(spark, records(spark, SAMPLE), f"{work}/topics/in")
+    counts = event_type_counts(parse_events(read_topic(spark, folder_source)))
+    writer = count_sink(counts, kafka, f"{work}/ck")
+    assert writer is not None
+    with pytest.raises(ValueError):
+        Topic("both", servers="x:1", folder="/tmp/x")
