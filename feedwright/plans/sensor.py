@@ -33,7 +33,7 @@ from feedwright.operators import (
     with_message,
 )
 from feedwright.plans.common import table
-from feedwright.sources import Topic, create_topic, mirror, read_back, read_topic
+from feedwright.sources import Topic, create_topic, folder_names, mirror, read_back, read_topic
 from feedwright.streaming import (
     TopicRowWriter,
     run_available,
@@ -184,10 +184,17 @@ def start_count(spark: SparkSession, writer: DataStreamWriter,
 
 
 def last_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
-    """The count table of the latest micro-batch kept under ``snapshots``."""
-    snaps = read_back(spark, snapshots, SNAPSHOT)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(F.broadcast(last), "batch_id").drop("batch_id")
+    """The count table of the latest micro-batch kept under ``snapshots``.
+
+    The latest batch is found from the folder names, so only its own snapshot
+    is read, however many batches came before.
+    """
+    labels = [int(n.split("=", 1)[1]) for n in folder_names(spark, snapshots)
+              if n.startswith("batch_id=")]
+    table_schema = SNAPSHOT.rsplit(",", 1)[0]
+    if not labels:
+        return spark.createDataFrame([], table_schema)
+    return read_back(spark, f"{snapshots}/batch_id={max(labels)}", table_schema)
 
 
 def mirror_recording(spark: SparkSession, records: DataFrame, folder: str,

@@ -1,6 +1,7 @@
 """Readers of topics, CSV folders and text-file folders."""
 
 from feedwright.sources.files import (
+    folder_names,
     land_lines,
     move_folder,
     path_exists,
@@ -22,6 +23,7 @@ from feedwright.sources.topics import (
 __all__ = [
     "Topic",
     "create_topic",
+    "folder_names",
     "land_lines",
     "mirror",
     "move_folder",

@@ -155,3 +155,13 @@ def read_back(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders directly under ``path`` (none if it does not exist)."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
