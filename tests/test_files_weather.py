@@ -154,3 +154,15 @@ def test_random_sides_cover_the_rows(spark):
     assert sides.count() == 5000 and sides.select("id").distinct().count() == 5000
     share = sides.where(F.col("side") == "train").count() / 5000
     assert 0.75 < share < 0.85
+
+
+def test_folder_helpers(spark, work):
+    from feedwright.sources import folder_names, path_exists, read_back
+
+    assert not path_exists(spark, f"{work}/nothing")
+    assert folder_names(spark, f"{work}/nothing") == []
+    assert read_back(spark, f"{work}/nothing", "a int").count() == 0
+    spark.range(3).selectExpr("CAST(id AS INT) AS a").write.parquet(f"{work}/t/batch_id=1")
+    spark.range(2).selectExpr("CAST(id AS INT) AS a").write.parquet(f"{work}/t/batch_id=2")
+    assert sorted(folder_names(spark, f"{work}/t")) == ["batch_id=1", "batch_id=2"]
+    assert read_back(spark, f"{work}/t", "a int, batch_id int").count() == 5
