@@ -48,3 +48,16 @@ def test_split_ignores_partitioning(spark, rows):
     sides = {}
     for a, b, side in one:
         assert sides.setdefault((a, b), side) == side
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.text(alphabet="ab ,#﻿\t", max_size=8), max_size=6),
+                min_size=1, max_size=8))
+def test_split_lines_agrees_with_python(spark, files):
+    from feedwright.sources.files import split_lines
+
+    # Made-up file bodies, each line followed by a line feed as a writer leaves it.
+    texts = ["".join(line + "\n" for line in body) for body in files]
+    got = sorted(r.value for r in split_lines(
+        spark.createDataFrame([(t,) for t in texts], "value string")).collect())
+    assert got == sorted(line for body in files for line in body)
