@@ -86,7 +86,7 @@ def _places(docs: DataFrame, window: int) -> DataFrame:
                  pa.array(first - offsets[text]), pa.array(count.astype(np.int32)), pa.array(echoed)],
                 ["anchor", "stretch", "k1", "k2", "at", "windows", "echoed"])
 
-    return docs.mapInArrow(find, "anchor bigint, stretch bigint, k1 bigint, k2 bigint, at bigint, windows int, echoed boolean")
+    return docs.select("k1", "k2", "text").mapInArrow(find, "anchor bigint, stretch bigint, k1 bigint, k2 bigint, at bigint, windows int, echoed boolean")
 
 
 _KIND = ("anchor", "stretch", "members", "copies")
@@ -108,7 +108,8 @@ def _cut_out(wanted: DataFrame, docs: DataFrame, window: int) -> DataFrame:
             found = pa.array(map(raw.__getitem__, map(slice, at.tolist(), end.tolist())), pa.binary())
             yield pa.RecordBatch.from_arrays([*(flat.field(c) for c in _KIND), found], [*_KIND, "bytes"])
 
-    return docs.join(lists, ["k1", "k2"]).select("text", "cuts").mapInArrow(
+    # With all columns, this shuffle of the texts is the same as that of the final join, and runs once.
+    return docs.join(lists, ["k1", "k2"]).mapInArrow(
         cut, "anchor bigint, stretch bigint, members bigint, copies bigint, bytes binary")
 
 
@@ -140,7 +141,7 @@ def _repeats(found: pa.Table, window: int) -> pa.RecordBatch:
 
 
 def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
-    """Byte spans of ``docs`` (``k1``, ``k2``, ``text``) covered by repeated windows.
+    """Byte spans of ``docs`` (``k1``, ``k2``, ``text`` and others) covered by repeated windows.
 
     Returns ``k1``, ``k2`` and ``spans``, an array of (lo, hi) in order without
     overlap, for each key with any.  All windows that are equal share the smallest
@@ -172,11 +173,11 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
 
 
 def _marked(docs: DataFrame, id_column: str, text: str, window: int) -> DataFrame:
-    """Every document as ``row``, its ``text`` (null: empty) and its repeated ``spans`` or null."""
+    """Every document's ``text`` (null: empty), its repeated ``spans`` or null, and its other columns as ``row``."""
     work_root(docs.sparkSession)
-    keyed = docs.select(*row_key(id_column, text), F.coalesce(text, F.lit("")).alias("text"), F.struct("*").alias("row"))
-    spans = repeated_spans(keyed.select("k1", "k2", "text"), window)
-    return keyed.join(spans, ["k1", "k2"], "left").select("row", "text", "spans")
+    rest = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c != text))
+    keyed = docs.select(*row_key(id_column, text), F.coalesce(text, F.lit("")).alias("text"), rest.alias("row"))
+    return keyed.join(repeated_spans(keyed, window), ["k1", "k2"], "left").select("row", "text", "spans")
 
 
 def _kept(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -211,8 +212,7 @@ def drop_repeated_text(docs: DataFrame, id_column: str = "doc_id", text: str = "
             texts = [raw[a:b].decode("utf-8", "ignore") for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    rest = [f"`{c}`" for c in docs.columns if c != text]
-    marked = _marked(docs, id_column, text, window).withColumn("row", F.struct(*(F.col(f"row.{c}") for c in rest)))
+    marked = _marked(docs, id_column, text, window)
     kind = marked.schema["row"].dataType.simpleString()
     return marked.mapInArrow(cut, f"row {kind}, text string").select(
         *(F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
@@ -228,8 +228,8 @@ def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
             raw = kept.tobytes()
             digests = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(size), pa.array(size - np.diff(at)), pa.array(runs), pa.array(digests)],
+                [part.column("row").field("doc_id"), pa.array(size), pa.array(size - np.diff(at)), pa.array(runs), pa.array(digests)],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _marked(docs, "doc_id", "text", 400).select("row.doc_id", "text", "spans").mapInArrow(
+    return _marked(docs, "doc_id", "text", 400).mapInArrow(
         measure, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
