@@ -28,18 +28,26 @@ def _words(text: np.ndarray) -> np.ndarray:
     return np.ndarray((len(text) - 7,), ">u8", text, 0, (1,))
 
 
-def _ranked(keys: list[np.ndarray]) -> np.ndarray:
-    """Dense ranks of rows by ``keys``, the most important first; equal rows share one."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), np.int32)
-    for k in keys:
-        k = k[order]
-        new[1:] |= k[1:] != k[:-1]
-    ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.cumsum(new, dtype=np.int32)
+def _dense(values: np.ndarray) -> np.ndarray:
+    """Ranks of numbers from 0 on; equal ones share one."""
+    order = np.argsort(values)
+    values = values[order]
+    ranks = np.zeros(len(order), np.uint64)
+    ranks[order[1:]] = np.cumsum(values[1:] != values[:-1])
     return ranks
 
 
+def _ranked(keys: list[np.ndarray]) -> np.ndarray:
+    """Dense ranks of rows by ``keys``, the most important first; equal rows share one.
+
+    Neighbouring keys are joined two by two, as numbers sort faster than rows.
+    """
+    ranks = [_dense(k) for k in keys]
+    while len(ranks) > 1:
+        ranks = [_dense(a << np.uint64(32) | b) for a, b in zip(ranks[::2], ranks[1::2])] + ranks[len(ranks) & ~1:]
+    return ranks[0].astype(np.int32)
+
+
 def _sample_ranks(text: np.ndarray, size: int, depth: int) -> np.ndarray:
     """Ranks of the cover's positions by the ``depth`` bytes or more that follow them; -1 elsewhere."""
     at = np.flatnonzero(np.tile(_ON, size // PERIOD + 1)[:size])
@@ -49,7 +57,8 @@ def _sample_ranks(text: np.ndarray, size: int, depth: int) -> np.ndarray:
     step, known = PERIOD, HEAD
     while known < depth:
         after = np.minimum(at + step, size - 1)
-        ranks[at] = _ranked([ranks[at], np.where(at + step < size, ranks[after], -1)])
+        second = np.where(at + step < size, ranks[after] + 1, 0)
+        ranks[at] = _dense(ranks[at].astype(np.uint64) << np.uint64(32) | second.astype(np.uint64))
         known, step = known + step, 2 * step
     return ranks
 
@@ -80,16 +89,13 @@ def equal_windows(text: bytes, starts: np.ndarray, window: int, bucket: int = 1
 
 def _sorted_bucket(text: np.ndarray, ranks: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     words = _words(text)
-    keys = [words[at + 8 * i].astype(np.uint64) for i in range(HEAD // 8)]
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(at), bool)
-    for k in keys:
-        k = k[order]
-        new[1:] |= k[1:] != k[:-1]
-    at = at[order]
+    heads = _ranked([words[at + 8 * i].astype(np.uint64) for i in range(HEAD // 8)])
+    order = np.argsort(heads)
+    at, group = at[order], heads[order]
 
     # Long ties: each group of suffixes with equal heads is split around a pivot by sample ranks.
-    group = np.cumsum(new)
+    new = np.ones(len(at), bool)
+    new[1:] = group[1:] != group[:-1]
     tied = np.flatnonzero(np.bincount(group)[group] > 1)
     same = np.zeros(len(at), bool)  # equal to the one before in order, as far as ranks reach
     part = group[tied]
@@ -101,7 +107,7 @@ def _sorted_bucket(text: np.ndarray, ranks: np.ndarray, at: np.ndarray, window:
         step = _STEP[own % PERIOD, pivot % PERIOD]
         side = np.sign(ranks[own + step] - ranks[pivot + step])
         key = 3 * np.repeat(np.arange(len(first)), count) + side + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         at[tied] = own[order]
         part = key[order]
         start = np.concatenate([[True], part[1:] != part[:-1]])
