@@ -11,6 +11,7 @@ are still counted; the state holds one row per Type.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +154,10 @@ def count_sink(
     executors instead, and no snapshots are kept.
     """
     if per_row:
-        writer = TopicRowWriter(output.folder, output.name, value="value")
+        if output is None or output.on_kafka:
+            raise ValueError("the row writer publishes to folder topics only")
+        tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+        writer = TopicRowWriter(output.folder, output.name, value="value", tag=tag)
         return to_writer(counts, writer, checkpoint, mode="complete")
 
     keep = None

@@ -360,9 +360,9 @@ def late_rows(spark: SparkSession, records: DataFrame, work: str,
     older, newer = split_at(records, "timestamp", newer_from)
     source = _topic(spark, work)
     mirror(newer, source, segment="newer")
-    run_count(spark, _counts(spark, source, work))
+    run_count(spark, _counts(spark, source, work, delay=f"{int(delay_minutes)} minutes"))
     mirror(older, source, segment="older")
-    run_count(spark, _counts(spark, source, work))
+    run_count(spark, _counts(spark, source, work, delay=f"{int(delay_minutes)} minutes"))
     newest = parse_events(newer).agg(F.unix_micros(F.max("dateTime"))).first()[0]
     late = parse_events(older).where(F.lit(False))
     if newest is not None:

@@ -14,6 +14,14 @@ from pyspark.sql.types import StructType
 
 from feedwright.schemas import WEATHER
 
+#: Streams read every new file, however far its date lies behind the newest one's.
+#: Moved and copied files keep their dates, and Spark's own limit is 7 days.
+ANY_AGE = "36500d"
+
+#: Quotes inside a quoted field are doubled, a backslash is a character like any
+#: other, and only an empty field without quotes is null.
+CSV_FIELDS = {"escape": '"', "nullValue": "\u0000"}
+
 
 def read_csv_stream(
     spark: SparkSession,
@@ -21,6 +29,7 @@ def read_csv_stream(
     schema: StructType = WEATHER,
     header: bool = True,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """New CSV files in ``folder`` as a stream, under a declared schema.
 
@@ -32,6 +41,8 @@ def read_csv_stream(
     """
     reader = (
         spark.readStream.schema(schema)
+        .options(**CSV_FIELDS)
+        .option("maxFileAge", max_file_age)
         .option("header", str(bool(header)).lower())
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
@@ -46,6 +57,7 @@ def read_csv_table(spark: SparkSession, folder: str, schema: StructType = WEATHE
     """The CSV files in ``folder`` now, read as :func:`read_csv_stream` reads them."""
     return (
         spark.read.schema(schema)
+        .options(**CSV_FIELDS)
         .option("header", str(bool(header)).lower())
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
@@ -54,7 +66,8 @@ def read_csv_table(spark: SparkSession, folder: str, schema: StructType = WEATHE
 
 
 def read_lines_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """New text files in ``folder`` as a stream of lines (column ``value``).
 
@@ -67,6 +80,7 @@ def read_lines_stream(
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:
@@ -125,11 +139,12 @@ def land_lines(
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Atomically move a finished folder into a watched folder (the landing rename).
+    """Move a finished folder into a watched folder with one rename.
 
     Writers put a complete set of files elsewhere first; one rename then makes
-    them all visible at once, so a running stream never sees half of them.
-    Works on any Hadoop-compatible file system.
+    them all visible at once where the file system renames folders in one step,
+    as HDFS and local disks do.  An object store copies file by file, so a stream
+    that runs meanwhile may take them in several batches.
     """
     sc = spark.sparkContext
     path = sc._jvm.org.apache.hadoop.fs.Path

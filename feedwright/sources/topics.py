@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.schemas import RECORD
+from feedwright.sources.files import ANY_AGE
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,8 @@ def read_topic(
     ``start_time``, the moment the query first started, which the caller keeps
     with the query's checkpoint.  ``max_records_per_batch`` bounds each
     micro-batch (Kafka's ``maxOffsetsPerTrigger``; for a folder, whole files of
-    ``records_per_file`` records).
+    ``records_per_file`` records).  Without ``fail_on_data_loss``, offsets or
+    files that are gone are passed over.
     """
     if starting_offsets not in ("earliest", "latest"):
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
@@ -110,7 +112,11 @@ def read_topic(
             reader = reader.option("maxOffsetsPerTrigger", int(max_records_per_batch))
         return reader.load()
 
-    reader = _folder_reader(reader, topic)
+    reader = (
+        _folder_reader(reader, topic)
+        .option("maxFileAge", ANY_AGE)
+        .option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
+    )
     if max_records_per_batch:
         if not topic.records_per_file or topic.records_per_file > max_records_per_batch:
             raise ValueError(

@@ -3,8 +3,9 @@
 It is the ``ForeachWriter`` path: Spark calls ``open`` once per partition and
 epoch, ``process`` for every row and ``close`` at the end, on the executors.
 Rows are buffered in Arrow batches and written as one Parquet file per
-partition and epoch, named after both, so a retried epoch replaces its own
-file.  Prefer :func:`feedwright.streaming.to_topic` for bulk output; this writer
+query, partition and epoch, named after all three, so a retried epoch replaces
+its own file and no other query's.  A file has a hidden name until it is
+complete.  Prefer :func:`feedwright.streaming.to_topic` for bulk output; this writer
 suits small outputs and custom per-row delivery.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import uuid
 
 from pyspark import cloudpickle
 
@@ -27,9 +29,14 @@ def _local(path: str) -> str:
 
 
 class TopicRowWriter:
-    """Publish each row's ``value`` (and ``key``) to the folder topic ``folder``."""
+    """Publish each row's ``value`` (and ``key``) to the folder topic ``folder``.
 
-    def __init__(self, folder: str, topic: str, value: str = "value", key: str | None = None):
+    ``tag`` names the query; queries that write to one topic need different tags.
+    """
+
+    def __init__(self, folder: str, topic: str, value: str = "value", key: str | None = None,
+                 tag: str = "rows"):
+        self.tag = tag
         self.folder = folder
         self.topic = topic
         self.value = value
@@ -41,7 +48,7 @@ class TopicRowWriter:
         import pyarrow.parquet as pq
 
         self._keys, self._values = [], []
-        target = f"{_local(self.folder)}/seg-rows-{epoch_id:012d}/part-{partition_id:05d}.parquet"
+        target = f"{_local(self.folder)}/seg-{self.tag}-{epoch_id:012d}/part-{partition_id:05d}.parquet"
         fs, path = pafs.FileSystem.from_uri(target) if "://" in target else (
             pafs.LocalFileSystem(), target)
         fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
@@ -50,7 +57,9 @@ class TopicRowWriter:
             ("partition", pa.int32()), ("offset", pa.int64()),
             ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
         ])
-        self._out = pq.ParquetWriter(path, self._schema, filesystem=fs)
+        parent, _, name = path.rpartition("/")
+        self._fs, self._path, self._hidden = fs, path, f"{parent}/_{uuid.uuid4().hex}-{name}"
+        self._out = pq.ParquetWriter(self._hidden, self._schema, filesystem=fs)
         return True
 
     @staticmethod
@@ -88,4 +97,6 @@ class TopicRowWriter:
         finally:
             self._out.close()
         if error is not None:
+            self._fs.delete_file(self._hidden)
             raise error
+        self._fs.move(self._hidden, self._path)

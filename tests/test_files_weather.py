@@ -166,3 +166,16 @@ def test_folder_helpers(spark, work):
     spark.range(2).selectExpr("CAST(id AS INT) AS a").write.parquet(f"{work}/t/batch_id=2")
     assert sorted(folder_names(spark, f"{work}/t")) == ["batch_id=1", "batch_id=2"]
     assert read_back(spark, f"{work}/t", "a int, batch_id int").count() == 5
+
+
+def test_quoted_fields_keep_their_text(spark, work):
+    from pyspark.sql.types import StringType, StructType
+
+    from feedwright.sources.files import read_csv_table
+
+    # Made-up fields: a backslash before a closing quote, a doubled quote, quoted and unquoted nothing.
+    with open(f"{work}/a.csv", "w") as f:
+        f.write('h,h,h\n"a\\",5,6\n"x""y","",\n')
+    schema = StructType().add("a", StringType()).add("b", StringType()).add("c", StringType())
+    rows = {tuple(r) for r in read_csv_table(spark, f"{work}/a.csv", schema).collect()}
+    assert rows == {("a\\", "5", "6"), ('x"y', "", None)}

@@ -22,9 +22,9 @@ def totals(df):
 def test_single_batch(spark, work):
     source = mirror_recording(spark, records(spark, SAMPLE), f"{work}/topics/in")
     out = run_type_counts(spark, source, work)
-    assert sorted(r.value for r in out.collect()) == ["Smoke:4", "Temperature:1"]
+    assert sorted(r.value for r in out.collect()) == ["Humidity:4", "Vibration:1"]
     published = read_topic_table(spark, Topic("sensors.counts", folder=f"{work}/topics/sensors.counts"))
-    assert sorted(r.value.decode() for r in published.collect()) == ["Smoke:4", "Temperature:1"]
+    assert sorted(r.value.decode() for r in published.collect()) == ["Humidity:4", "Vibration:1"]
     assert published.where(F.col("key").isNotNull()).count() == 0
 
 
@@ -33,7 +33,7 @@ def test_daily_snapshots_reemit_unchanged_groups(spark, work):
     ss.daily_count_replay(spark, records(spark, SAMPLE, times), work)
     snaps = spark.read.parquet(f"{work}/snapshots").collect()
     got = sorted((r.batch_id, r.Type, r.total) for r in snaps)
-    assert got == [(0, "Smoke", 2), (1, "Smoke", 4), (2, "Smoke", 4), (2, "Temperature", 1)]
+    assert got == [(0, "Humidity", 2), (1, "Humidity", 4), (2, "Humidity", 4), (2, "Vibration", 1)]
     published = read_topic_table(spark, Topic("c", folder=f"{work}/topics/sensors.counts"))
     assert published.count() == len(got)
 
@@ -44,22 +44,22 @@ def test_late_rows_still_count(spark, work):
     ss.daily_count_replay(spark, records(spark, SAMPLE, times), work, newest_first=True)
     snaps = spark.read.parquet(f"{work}/snapshots").collect()
     got = sorted((r.batch_id, r.Type, r.total) for r in snaps)
-    assert got == [(0, "Temperature", 1), (1, "Smoke", 2), (1, "Temperature", 1),
-                   (2, "Smoke", 4), (2, "Temperature", 1)]
+    assert got == [(0, "Vibration", 1), (1, "Humidity", 2), (1, "Vibration", 1),
+                   (2, "Humidity", 4), (2, "Vibration", 1)]
 
 
 def test_restart_neither_loses_nor_doubles(spark, work):
     times = [day(0), day(0, 1), day(2), day(2, 1), day(3)]
     out = ss.count_with_restart(spark, records(spark, SAMPLE, times), work, day(1))
-    assert totals(out) == {"Smoke": 4, "Temperature": 1}
+    assert totals(out) == {"Humidity": 4, "Vibration": 1}
     snaps = spark.read.parquet(f"{work}/snapshots").collect()
-    assert sorted((r.batch_id, r.Type, r.total) for r in snaps)[0] == (0, "Smoke", 2)
+    assert sorted((r.batch_id, r.Type, r.total) for r in snaps)[0] == (0, "Humidity", 2)
 
 
 def test_from_latest_counts_only_later_records(spark, work):
     times = [day(0), day(0, 1), day(2), day(2, 1), day(3)]
     out = ss.count_from(spark, records(spark, SAMPLE, times), work, day(1))
-    assert totals(out) == {"Smoke": 2, "Temperature": 1}
+    assert totals(out) == {"Humidity": 2, "Vibration": 1}
 
 
 def test_capped_batches(spark, work):
@@ -91,7 +91,7 @@ def test_count_and_echo_agree(spark, work):
     times = [day(0), day(0, 1), day(2), day(2, 1), day(3)]
     out = ss.count_and_echo(spark, records(spark, SAMPLE + [None], times + [day(3)]), work)
     rows = {r.Type: (r.total, r.echoed) for r in out.collect()}
-    assert rows == {"Smoke": (4, 4), "Temperature": (1, 1), None: (1, 1)}
+    assert rows == {"Humidity": (4, 4), "Vibration": (1, 1), None: (1, 1)}
 
 
 def test_failure_of_one_query_surfaces(spark, work):
@@ -121,14 +121,14 @@ def test_row_writer_publishes_each_snapshot(spark, work):
     mirror(records(spark, SAMPLE[2:]), source, segment="more")
     run_available(type_count_writer(spark, source, output, ck, per_row=True))
     got = sorted(r.value.decode() for r in read_topic_table(spark, output).collect())
-    assert got == ["Smoke:2", "Smoke:4", "Temperature:1"]
+    assert got == ["Humidity:2", "Humidity:4", "Vibration:1"]
 
 
 def test_late_rows_are_counted_and_reported(spark, work):
     times = [day(0), day(0, 1), day(0, 2), day(0, 3), day(3)]
     out = ss.late_rows(spark, records(spark, SAMPLE, times), work)
     got = {r.Type: (r.total, r.late_rows) for r in out.collect()}
-    assert got == {"Smoke": (4, 4), "Temperature": (1, 0)}
+    assert got == {"Humidity": (4, 4), "Vibration": (1, 0)}
 
 
 def test_monthly_snapshots(spark, work):
@@ -136,7 +136,7 @@ def test_monthly_snapshots(spark, work):
     ss.daily_count_replay(spark, records(spark, SAMPLE, times), work, period="month")
     got = sorted((r.batch_id, r.Type, r.total)
                  for r in spark.read.parquet(f"{work}/snapshots").collect())
-    assert got == [(0, "Smoke", 2), (1, "Smoke", 4), (2, "Smoke", 4), (2, "Temperature", 1)]
+    assert got == [(0, "Humidity", 2), (1, "Humidity", 4), (2, "Humidity", 4), (2, "Vibration", 1)]
 
 
 def test_rocksdb_state_resumes(spark, work):
@@ -150,7 +150,7 @@ def test_rocksdb_state_resumes(spark, work):
         out = ss.count_with_restart(spark, records(spark, SAMPLE, times), work, day(1))
     finally:
         spark.conf.set(key, before)
-    assert totals(out) == {"Smoke": 4, "Temperature": 1}
+    assert totals(out) == {"Humidity": 4, "Vibration": 1}
 
 
 def test_recorded_topic_in_place(spark, work):
@@ -202,3 +202,80 @@ def test_kafka_count_writer_is_built_without_a_broker(spark, work):
     assert writer is not None
     with pytest.raises(ValueError):
         Topic("both", servers="x:1", folder="/tmp/x")
+
+
+def test_files_that_arrive_with_old_dates_are_read(spark, work):
+    # Moved and copied files keep their dates, which may lie weeks behind the newest file's.
+    import time
+
+    from feedwright.sources import read_csv_stream, read_lines_stream, read_topic
+    from feedwright.streaming import to_folder
+
+    def dated(path, days):
+        old = time.time() - days * 86_400
+        os.utime(path, (old, old))
+
+    def put(name, text, days):
+        os.makedirs(f"{work}/in", exist_ok=True)
+        with open(f"{work}/{name}", "w") as f:
+            f.write(text)
+        dated(f"{work}/{name}", days)
+        os.rename(f"{work}/{name}", f"{work}/in/{name}")
+
+    topic = Topic("t", folder=f"{work}/topic")
+
+    def segment(n, days):
+        records(spark, SAMPLE[:2]).coalesce(1).write.parquet(f"{work}/seg{n}")
+        name = [p for p in os.listdir(f"{work}/seg{n}") if p.endswith(".parquet")][0]
+        dated(f"{work}/seg{n}/{name}", days)
+        os.makedirs(f"{work}/topic", exist_ok=True)
+        os.rename(f"{work}/seg{n}/{name}", f"{work}/topic/{n}.parquet")
+
+    def run():
+        streams = {"csv": read_csv_stream(spark, f"{work}/in"), "lines": read_lines_stream(spark, f"{work}/in"),
+                   "topic": read_topic(spark, topic)}
+        for name, stream in streams.items():
+            run_available(to_folder(stream, f"{work}/out-{name}", f"{work}/ck-{name}"))
+        return {name: spark.read.parquet(f"{work}/out-{name}").count() for name in streams}
+
+    put("a.csv", "Date,T\n2026-01-01,1\n", 0)
+    segment(1, 0)
+    assert run() == {"csv": 1, "lines": 2, "topic": 2}
+    put("b.csv", "Date,T\n2026-01-02,2\n", 30)
+    segment(2, 30)
+    assert run() == {"csv": 2, "lines": 4, "topic": 4}
+
+
+def test_row_writers_of_two_queries_keep_both_outputs(spark, work):
+    from feedwright.plans.sensor import type_count_writer
+
+    output = Topic("sensors.counts", folder=f"{work}/topics/out")
+    for name, part in (("a", SAMPLE[:4]), ("b", SAMPLE[4:])):
+        source = mirror_recording(spark, records(spark, part), f"{work}/topics/{name}")
+        run_available(type_count_writer(spark, source, output, f"{work}/ck-{name}", per_row=True))
+    published = read_topic_table(spark, output).collect()
+    assert sorted(r.value.decode() for r in published) == ["Humidity:4", "Vibration:1"]
+    with pytest.raises(ValueError):
+        type_count_writer(spark, source, Topic("k", servers="localhost:9092"), f"{work}/ck", per_row=True)
+
+
+def test_row_writer_publishes_complete_files_only(spark, work):
+    from feedwright.streaming import TopicRowWriter
+
+    def write(values, error=None):
+        writer = TopicRowWriter(f"{work}/out", "t", tag="q")
+        writer.open(0, 7)
+        for value in values:
+            writer.process({"value": value})
+        if error:
+            with pytest.raises(OSError):
+                writer.close(error)
+        else:
+            writer.close(None)
+
+    topic = Topic("t", folder=f"{work}/out")
+    write(["lost"], OSError("made-up failure"))
+    assert read_topic_table(spark, topic).count() == 0
+    write(["a", "b"])
+    write(["a", "b"])  # the same epoch again
+    assert sorted(r.value for r in read_topic_table(spark, topic).collect()) == [b"a", b"b"]
