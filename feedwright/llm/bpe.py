@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from feedwright.plans.common import table
 WORD_END = "</w>"
 
 #: Words, and parts between spaces, whose tokens are remembered at once.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 #: Symbols that a long word is read by; more than the lookahead.
 BLOCK = 1 << 12
@@ -239,7 +240,9 @@ def decode_tokens(docs: DataFrame, path: str, tokens: str = "tokens", name: str
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(encoder(path), spaced)
         for part in batches:
-            texts = [decoder.feed(ids or [], last=True).removesuffix(" ") for ids in part.column("tokens").to_pylist()]
+            ids = part.column("tokens").flatten().to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(part.column("tokens")), 0).to_numpy()).tolist()
+            texts = [decoder.feed(ids[a:b].tolist(), last=True).removesuffix(" ") for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != name)).alias("row"), F.col(tokens).alias("tokens"))
