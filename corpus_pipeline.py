@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the token ids of their texts, and the text that these stand for."""
-    path = bpe.vocabulary()
-    return bpe.decode_tokens(bpe.encode_texts(docs, path), path)
+    return bpe.encode_texts(docs, bpe.vocabulary(), decoded="decoded")
 
 
 STAGES = [

@@ -215,24 +215,37 @@ def vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_texts(docs: DataFrame, path: str, text: str = "text", name: str = "tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, text: str = "text", name: str = "tokens", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole ``text`` as the integer array ``name``.
 
     ``path`` is a tokenizer file that every executor can open.  Null and empty
-    texts have no tokens.  A column ``name`` that exists is replaced.
+    texts have no tokens.  ``decoded`` names a column for the text that the ids
+    stand for, as :func:`decode_tokens` gives it, made in the same pass.  Columns
+    of these names that exist are replaced.
     """
+    added = [name, decoded] if decoded else [name]
+    others = [c for c in docs.columns if c not in (text, *added)]
+
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        codec = encoder(path)
+        decoder = Decoder(codec) if decoded else None
         for part in chunks(batches, "text"):
-            ids = [encode(t or "") for t in part.column("text").to_pylist()]
+            ids = [codec.encode(t or "") for t in part.column("text").to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)], ["row", "tokens"])
-
-    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != name)).alias("row"), F.col(text).alias("text"))
+            made = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)]
+            if decoder:
+                texts = (decoder.feed(np.frombuffer(i, "<u4").tolist(), last=True).removesuffix(" ") for i in ids)
+                made.append(pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays([*part.columns, *made], ["row", "text", "tokens", "decoded"][:2 + len(made)])
+
+    rest = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others))
+    rows = docs.select(rest.alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(add, f"row {kind}, tokens array<int>").select("row.*", F.col("tokens").alias(name))
+    made = rows.mapInArrow(add, f"row {kind}, text string, tokens array<int>" + ", decoded string" * bool(decoded))
+    return made.select(
+        *(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c not in added),
+        F.col("tokens").alias(name), *([F.col("decoded").alias(decoded)] if decoded else []))
 
 
 def decode_tokens(docs: DataFrame, path: str, tokens: str = "tokens", name: str = "decoded", spaced: bool = False) -> DataFrame:

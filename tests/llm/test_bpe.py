@@ -56,6 +56,9 @@ def test_round_trip_of_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
     back = bpe.decode_tokens(bpe.encode_texts(docs, bpe.vocabulary()), bpe.vocabulary())
     assert {r.doc_id: r.decoded for r in back.collect()} == {1: "some words , here !", 2: "", 3: ""}
+    at_once = bpe.encode_texts(docs.withColumn("decoded", docs.doc_id), bpe.vocabulary(), decoded="decoded")
+    assert at_once.columns == back.columns == ["doc_id", "text", "tokens", "decoded"]
+    assert sorted(at_once.collect()) == sorted(back.collect())
     assert bpe.encode_texts(docs.limit(0), bpe.vocabulary()).collect() == []
 
 
