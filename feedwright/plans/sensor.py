@@ -47,8 +47,9 @@ from feedwright.streaming import (
 SENSOR_TOPIC = "sensors.raw"
 COUNT_TOPIC = "sensors.counts"
 DELAY = "10 minutes"
-# The running count keeps one state row per Type, and only partial counts
-# reach its shuffle, so a few state partitions serve any data volume.
+# The running count keeps one state row per Type, and only partial counts reach
+# its shuffle, so a few state partitions do for thousands of Types.  For far
+# more, give a larger number on the first run: a checkpoint keeps its number.
 COUNT_STATE_PARTITIONS = 8
 # A kept snapshot row: the count table of one micro-batch.
 SNAPSHOT = "Type string, total bigint, value string, batch_id int"
@@ -176,15 +177,17 @@ def count_sink(
                     name=None, on_batch=keep)
 
 
-def run_count(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def run_count(spark: SparkSession, writer: DataStreamWriter,
+              state_partitions: int = COUNT_STATE_PARTITIONS) -> StreamingQuery:
     """Run a count query over everything available now, with its state partitions."""
-    return run_available(writer, spark, COUNT_STATE_PARTITIONS)
+    return run_available(writer, spark, state_partitions)
 
 
 def start_count(spark: SparkSession, writer: DataStreamWriter,
-                available_now: bool = False) -> StreamingQuery:
+                available_now: bool = False,
+                state_partitions: int = COUNT_STATE_PARTITIONS) -> StreamingQuery:
     """Start a count query with its state partitions."""
-    return start(writer, spark, COUNT_STATE_PARTITIONS, available_now=available_now)
+    return start(writer, spark, state_partitions, available_now=available_now)
 
 
 def last_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:

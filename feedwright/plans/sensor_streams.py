@@ -59,8 +59,12 @@ UTC = dt.timezone.utc
 EVENT_COLUMNS = ["id", "dateTime", "Type", "Message"]
 RESTART_AT = dt.datetime(2026, 4, 1, tzinfo=UTC)
 MAX_RECORDS_PER_BATCH = 10_000
+# Quotes are doubled, and only a line feed outside quotes ends a row, so values
+# keep their own line breaks, quotes and backslashes.
 CSV_OPTIONS = {
     "header": "false",
+    "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -182,9 +186,13 @@ def echo_with_restart(spark: SparkSession, records: DataFrame, work: str,
 
 
 def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Events archived as headerless CSV, read back under the event schema."""
-    return (spark.read.schema(SENSOR_EVENT).option("header", "false")
-            .option("mode", "PERMISSIVE").csv(folder))
+    """Events archived as headerless CSV, read back under the event schema.
+
+    A value may hold line breaks, so each file is read by one task; the archive
+    has a file for each task and micro-batch.
+    """
+    return (spark.read.schema(SENSOR_EVENT).options(**CSV_OPTIONS)
+            .option("multiLine", "true").csv(folder))
 
 
 def count_and_echo(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:

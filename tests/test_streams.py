@@ -4,9 +4,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright.operators import parse_events
 from feedwright.plans import sensor_streams as ss
-from feedwright.plans.sensor import last_snapshot, mirror_recording, run_type_counts
-from feedwright.sources import Topic, read_topic_table
+from feedwright.plans.sensor import last_snapshot, mirror_recording, run_count, run_type_counts, type_count_writer
+from feedwright.sources import Topic, mirror, read_topic_table
 from feedwright.streaming import await_all, run_available, to_batches
 from helpers import BASE, SAMPLE, UTC, records
 
@@ -87,6 +88,28 @@ def test_echo_and_csv_round_trip(spark, work):
     assert ts.replace(tzinfo=None) == dt.datetime(2016, 2, 7, 10, 50, 2, 123000)
 
 
+def test_csv_archive_keeps_line_breaks(spark, work):
+    # Made-up values with every character that CSV treats in its own way.
+    odd = ["a\nb", "a\rb", "a\r\nb", "\r", 'say "hi"', '"', "c:\\", '\\"', "# x", " x "]
+    recs = records(spark, [f"{i},2026-01-01,T{v},{v}" for i, v in enumerate(odd)])
+    folder = ss.echo_with_restart(spark, recs, work, fmt="csv", **ss.CSV_OPTIONS)
+    rows = sorted((int(r.id), r.Type, r.Message) for r in ss.read_csv_archive(spark, folder).collect())
+    want = sorted((int(r.id), r.Type, r.Message) for r in parse_events(recs).collect())
+    assert rows == want and [m for *_, m in rows] == odd
+
+
+def test_count_of_many_types_over_a_restart(spark, work):
+    source = Topic("sensors.raw", folder=f"{work}/topics")
+    for run in range(2):
+        values = [f"{i},2026-01-01,T{i},m" for i in range(run * 5000, run * 5000 + 10_000)]
+        mirror(records(spark, values), source, segment=f"run{run}")
+        writer = type_count_writer(spark, source, None, f"{work}/checkpoint", snapshots=f"{work}/snapshots")
+        run_count(spark, writer, state_partitions=3)
+    found = {r.Type: r.total for r in last_snapshot(spark, f"{work}/snapshots").collect()}
+    assert found == {f"T{i}": 2 if 5000 <= i < 10_000 else 1 for i in range(15_000)}
+    assert {n for n in os.listdir(f"{work}/checkpoint/state/0") if n.isdigit()} == {"0", "1", "2"}
+
+
 def test_count_and_echo_agree(spark, work):
     times = [day(0), day(0, 1), day(2), day(2, 1), day(3)]
     out = ss.count_and_echo(spark, records(spark, SAMPLE + [None], times + [day(3)]), work)
