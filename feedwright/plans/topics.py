@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import decode_text, format_key
 from feedwright.operators import count_by, decode_key_value, parse_events
 from feedwright.plans.common import recorded, table
+from feedwright.plans.events import keep_table, newest_table
 from feedwright.schemas import COUNT, RECORD, SENSOR_EVENT, WEATHER, describe_schema
 from feedwright.session import scratch_path
 from feedwright.sources import (
     Topic,
+    create_topic,
+    mirror,
     publish,
     read_back,
     read_csv_stream,
@@ -19,6 +22,7 @@ from feedwright.sources import (
     read_topic_table,
 )
 from feedwright.streaming import run_available, to_folder
+from feedwright.streaming.replay import midpoint, split_at
 
 ASSET_TOPIC = "assets.notes"
 
@@ -74,6 +78,66 @@ def numbered_record_publish(spark: SparkSession, folder: str, prefix: str = "tit
         decode_text("key").alias("key"), decode_text("value").alias("value"))
 
 
+def latest_notes(records: DataFrame) -> DataFrame:
+    """The latest record of every key (null keys left out): key, value, updated.
+
+    A null value stands for a deleted key; it is kept, so that an older record that
+    comes late doesn't bring the key back.
+    """
+    latest = F.max_by(F.struct("value", "timestamp"),
+                      F.struct("timestamp", "topic", "partition", "offset"))
+    return (records.where(F.col("key").isNotNull()).groupBy("key").agg(latest.alias("latest"))
+            .select("key", "latest.value", F.col("latest.timestamp").alias("updated")))
+
+
+def follow_notes(spark: SparkSession, source: Topic, work: str) -> DataFrame:
+    """The notes that hold after the records that came into ``source`` since the last run."""
+    keep_table(spark, latest_notes(read_topic(spark, source)), work)
+    notes = newest_table(spark, f"{work}/table", "key binary, value binary, updated timestamp")
+    return notes.where(F.col("value").isNotNull())
+
+
+def asset_latest_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asset's latest note, kept up to date from the keyed topic across a stop."""
+    work = scratch_path(spark, "asset_latest_notes")
+    records = table(spark, folder, "keyed_records")
+    source = create_topic(spark, Topic(ASSET_TOPIC, folder=f"{work}/topics/{ASSET_TOPIC}"))
+    for part in split_at(records, "timestamp", midpoint(records, "timestamp")):
+        mirror(part, source)
+        notes = follow_notes(spark, source, work)
+    return notes
+
+
+def offset_gaps(records: DataFrame, stretch: int = 1_000_000) -> DataFrame:
+    """Runs of offsets that a topic partition lacks between its lowest and highest.
+
+    Offsets are compared within stretches of ``stretch`` offsets, and the ends of
+    neighbouring stretches with each other, so one long partition makes many tasks.
+    """
+    place = ["topic", "partition"]
+    offsets = records.select(*place, F.floor(F.col("offset") / stretch).alias("stretch"), "offset")
+    within = offsets.select(
+        *place, "offset",
+        F.lag("offset").over(Window.partitionBy(*place, "stretch").orderBy("offset")).alias("last"))
+    ends = offsets.groupBy(*place, "stretch").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("highest"))
+    between = ends.select(
+        *place, "offset",
+        F.lag("highest").over(Window.partitionBy(*place).orderBy("stretch")).alias("last"))
+    return within.unionByName(between).where(F.col("offset") - F.col("last") > 1).select(
+        *place,
+        (F.col("last") + 1).alias("first_missing"),
+        (F.col("offset") - 1).alias("last_missing"),
+        (F.col("offset") - F.col("last") - 1).alias("missing"))
+
+
+def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing offsets of the sensor and asset topics, one row per gap."""
+    place = ["topic", "partition", "offset"]
+    return offset_gaps(table(spark, folder, "sensor_records").select(*place).unionByName(
+        table(spark, folder, "keyed_records").select(*place)))
+
+
 def describe_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Column names and types of the record, event, count and weather streams.
 
@@ -110,6 +174,24 @@ SELECT 'title ' || CAST("offset" AS VARCHAR) AS key, 'data from topic' AS value
 FROM keyed_records
 """
 
+LATEST_NOTES_SQL = """
+SELECT key, value, timestamp AS updated FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY key ORDER BY timestamp DESC, topic DESC, partition DESC, "offset" DESC) AS nth
+  FROM keyed_records WHERE key IS NOT NULL)
+WHERE nth = 1 AND value IS NOT NULL
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, partition, last + 1 AS first_missing, "offset" - 1 AS last_missing,
+  "offset" - last - 1 AS missing
+FROM (
+  SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS last
+  FROM (SELECT topic, partition, "offset" FROM sensor_records
+        UNION SELECT topic, partition, "offset" FROM keyed_records))
+WHERE "offset" - last > 1
+"""
+
 SCHEMA_REPORT_SQL = """
 SELECT * FROM (VALUES
   ('record', 1, 'key', 'binary'), ('record', 2, 'value', 'binary'),
