@@ -6,22 +6,36 @@ hash of each row, and used to search for a model of snowfall.  The leader is
 saved with its feature filling and applied to held-out rows or to new files
 as they land.
 
-The recorded ``weather_lines`` table is landed as files in a fresh work folder
-first, so every job reads real files the way a live folder would hold them.
+Streaming jobs land the recorded ``weather_lines`` table as files in a fresh work
+folder first, the way a live folder would get them; batch jobs parse its lines in
+place.  A search runs once for each input: its ranking and leader are saved, and all
+jobs over the same training rows use them.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.features import FEATURES, LABEL, hash_side, to_number, weather_features
-from feedwright.operators.models import DEFAULT_CANDIDATES, PREDICTION, SearchResult, search
+from feedwright.operators.models import (
+    CLASS_CANDIDATES,
+    DEFAULT_CANDIDATES,
+    PREDICTION,
+    Candidate,
+    SearchResult,
+    predict,
+    search,
+)
 from feedwright.plans.common import table
 from feedwright.schemas import WEATHER, WEATHER_COLUMNS
-from feedwright.session import scratch_path
-from feedwright.sources import land_lines, read_back, read_csv_stream, read_csv_table
+from feedwright.session import scratch_path, work_root
+from feedwright.sources import land_lines, path_exists, read_back, read_csv_stream
+from feedwright.sources.files import csv_rows
 from feedwright.streaming import await_all, run_available, start, to_folder
 from feedwright.streaming.replay import midpoint, split_at
 
@@ -32,26 +46,20 @@ TEXT = list(WEATHER_COLUMNS)
 SCORED = ", ".join(f"{c} string" for c in TEXT) + ", prediction double"
 
 
-def land_weather(spark: SparkSession, folder: str, work: str, waves: int = 1):
-    """Land the recorded weather files under ``<work>/landing``, in arrival order.
+def land_weather(spark: SparkSession, folder: str, work: str):
+    """Land the recorded weather files under ``<work>/landing``, those that arrived first first.
 
-    With two waves, the files that arrived first land first; the generator
-    yields after each wave so a stream can run in between.
+    Yields after each half, so a stream can run in between.
     """
     lines = table(spark, folder, "weather_lines")
-    parts = [lines]
-    if waves == 2:
-        parts = list(split_at(lines, "arrived", midpoint(lines, "arrived")))
-    for part in parts:
+    for part in split_at(lines, "arrived", midpoint(lines, "arrived")):
         land_lines(part, f"{work}/landing")
         yield
 
 
-def weather_rows(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """A bounded snapshot of the weather folder: every row of every landed file."""
-    for _ in land_weather(spark, folder, work):
-        pass
-    return read_csv_table(spark, f"{work}/landing")
+def weather_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the recorded weather files."""
+    return csv_rows(table(spark, folder, "weather_lines"))
 
 
 def with_side(rows: DataFrame) -> DataFrame:
@@ -65,7 +73,7 @@ def with_side(rows: DataFrame) -> DataFrame:
 def weather_stream_echo(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the CSV files as they land, emitted once across a restart."""
     work = scratch_path(spark, "weather_stream_echo")
-    for _ in land_weather(spark, folder, work, waves=2):
+    for _ in land_weather(spark, folder, work):
         run_available(to_folder(read_csv_stream(spark, f"{work}/landing"), f"{work}/echo",
                                 f"{work}/checkpoints/echo"))
     return read_back(spark, f"{work}/echo", WEATHER)
@@ -74,7 +82,7 @@ def weather_stream_echo(spark: SparkSession, folder: str) -> DataFrame:
 def weather_stream_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split the CSV stream as files land: training rows and hold-out rows to two sinks."""
     work = scratch_path(spark, "weather_stream_split")
-    for _ in land_weather(spark, folder, work, waves=2):
+    for _ in land_weather(spark, folder, work):
         rows = with_side(read_csv_stream(spark, f"{work}/landing"))
         await_all([
             start(to_folder(rows.where(F.col("side") == side).drop("side"), f"{work}/{side}",
@@ -91,14 +99,12 @@ def weather_stream_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """The weather rows with their measurements as doubles."""
-    work = scratch_path(spark, "weather_features")
-    return weather_features(weather_rows(spark, folder, work))
+    return weather_features(weather_rows(spark, folder))
 
 
 def weather_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather row with its side of the 80/20 split."""
-    work = scratch_path(spark, "weather_split")
-    return with_side(weather_rows(spark, folder, work))
+    return with_side(weather_rows(spark, folder))
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -121,25 +127,40 @@ def fill_means(train: DataFrame) -> DataFrame:
 
 
 def weather_training_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled training rows with null features filled by the training means."""
-    work = scratch_path(spark, "weather_training_frame")
-    return fill_means(training_rows(weather_rows(spark, folder, work)))
+    """Labelled training rows with null features filled by the training means.
+
+    The rows are parsed once and stay cached for the searches that use them.
+    """
+    return fill_means(training_rows(weather_rows(spark, folder)).persist())
+
 
+def saved_search(spark: SparkSession, train: DataFrame, candidates: Sequence[Candidate],
+                 budget_s: float | None) -> SearchResult:
+    """The search over these training rows: loaded if it has been run before, else run and saved.
+
+    It is found by the rows' contents, the candidates and the budget, so other rows or
+    parameters start a search of their own.
+    """
+    row = F.xxhash64(*train.columns, *[F.col(c).isNull() for c in train.columns])
+    contents = train.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(repr((tuple(contents), candidates, budget_s, SEED)).encode()).hexdigest()
+    path = f"{work_root(spark)}/feedwright/searches/{name[:24]}"
+    if not path_exists(spark, path):
+        search(train, FEATURES, LABEL, candidates, budget_s=budget_s, seed=SEED).save(spark, path)
+    return SearchResult.load(spark, path)
 
-def _searched(spark: SparkSession, folder: str, label: str, budget_s: float | None):
-    """Land the files, cut lineage at the training rows, and run the search."""
-    work = scratch_path(spark, label)
-    rows = weather_rows(spark, folder, work)
-    training_rows(rows).write.parquet(f"{work}/training")
-    train = spark.read.parquet(f"{work}/training")
-    result = search(train, FEATURES, LABEL, DEFAULT_CANDIDATES, budget_s=budget_s, seed=SEED)
-    return work, rows, train, result
+
+def _searched(spark: SparkSession, folder: str, budget_s: float | None):
+    """The weather rows, the training rows among them, and the search over these."""
+    rows = weather_rows(spark, folder)
+    train = training_rows(rows)
+    return rows, train, saved_search(spark, train, DEFAULT_CANDIDATES, budget_s)
 
 
 def weather_model_search(spark: SparkSession, folder: str,
                          budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """Search for the best snowfall model within the budget; the models tried, best first."""
-    _, _, _, result = _searched(spark, folder, "weather_model_search", budget_s)
+    _, _, result = _searched(spark, folder, budget_s)
     return result.leaderboard(spark)
 
 
@@ -152,7 +173,7 @@ def weather_leaderboard(spark: SparkSession, folder: str,
 def weather_leader_summary(spark: SparkSession, folder: str,
                            budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """The leader's id, kind, parameters, and coefficients or feature importances."""
-    _, _, _, result = _searched(spark, folder, "weather_leader_summary", budget_s)
+    _, _, result = _searched(spark, folder, budget_s)
     return result.summary(spark)
 
 
@@ -164,7 +185,7 @@ def score(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> Data
     """
     numbers = rows.select(*[F.col(c).alias(f"_text_{c}") for c in TEXT],
                           *[to_number(c).alias(c) for c in FEATURES])
-    return model.transform(numbers).select(
+    return predict(model, numbers).select(
         *[F.col(f"_text_{c}").alias(c) for c in TEXT], F.col(PREDICTION).alias(name))
 
 
@@ -176,14 +197,14 @@ def holdout_rows(rows: DataFrame) -> DataFrame:
 def weather_holdout_scoring(spark: SparkSession, folder: str,
                             budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """The leader's snowfall prediction for every hold-out row."""
-    _, rows, _, result = _searched(spark, folder, "weather_holdout_scoring", budget_s)
+    rows, _, result = _searched(spark, folder, budget_s)
     return score(result.leader, holdout_rows(rows))
 
 
 def weather_holdout_metrics(spark: SparkSession, folder: str,
                             budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """Hold-out RMSE of the leader beside that of always predicting the training mean."""
-    _, rows, train, result = _searched(spark, folder, "weather_holdout_metrics", budget_s)
+    rows, train, result = _searched(spark, folder, budget_s)
     mean_label = train.agg(F.avg(LABEL)).first()[0]
     scored = score(result.leader, holdout_rows(rows)).select(
         to_number(LABEL).alias("_y"), PREDICTION).where(F.col("_y").isNotNull())
@@ -205,7 +226,8 @@ def save_leader(result: SearchResult, work: str) -> str:
 def weather_model_export(spark: SparkSession, folder: str,
                          budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """Save the leader, load it back, and score hold-out rows with both copies."""
-    work, rows, _, result = _searched(spark, folder, "weather_model_export", budget_s)
+    rows, _, result = _searched(spark, folder, budget_s)
+    work = scratch_path(spark, "weather_model_export")
     reloaded = PipelineModel.load(save_leader(result, work))
     numbers = holdout_rows(rows).select(*[F.col(c).alias(f"_text_{c}") for c in TEXT],
                                         *[to_number(c).alias(c) for c in FEATURES])
@@ -225,7 +247,7 @@ def stream_scoring(spark: SparkSession, folder: str, model_path: str, work: str)
     the stream's checkpoint keeps files from being scored twice.
     """
     model = PipelineModel.load(model_path)
-    for _ in land_weather(spark, folder, work, waves=2):
+    for _ in land_weather(spark, folder, work):
         rows = read_csv_stream(spark, f"{work}/landing")
         run_available(to_folder(score(model, rows), f"{work}/scored",
                                 f"{work}/checkpoints/scored"))
@@ -235,5 +257,85 @@ def stream_scoring(spark: SparkSession, folder: str, model_path: str, work: str)
 def weather_stream_scoring(spark: SparkSession, folder: str,
                            budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """Score CSV files with the saved leader as they land, across a restart."""
-    work, _, _, result = _searched(spark, folder, "weather_stream_scoring", budget_s)
+    _, _, result = _searched(spark, folder, budget_s)
+    work = scratch_path(spark, "weather_stream_scoring")
     return stream_scoring(spark, folder, save_leader(result, work), f"{work}/stream")
+
+
+# ------------------------------------------------------------ snow or no snow
+
+
+def weather_snow_day_prediction(spark: SparkSession, folder: str,
+                                budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
+    """The chance of snow for every hold-out row, by the best classifier of snow or none.
+
+    The classifiers are ranked by cross-validation on the training rows alone.
+    """
+    rows = weather_rows(spark, folder)
+    train = training_rows(rows).withColumn(LABEL, (F.col(LABEL) > 0).cast("double"))
+    leader = saved_search(spark, train, CLASS_CANDIDATES, budget_s).leader
+    snow = to_number(LABEL)
+    return score(leader, holdout_rows(rows), "chance").select(
+        *TEXT,
+        F.when(snow > 0, "snow").when(snow.isNotNull(), "none").alias("label"),
+        "chance",
+        F.when(F.col("chance") >= 0.5, "snow").otherwise("none").alias("prediction"),
+    )
+
+
+# ------------------------------------------------------------ station months
+
+
+def station_months(lines: DataFrame) -> DataFrame:
+    """Weather per station and month, each day once, beside the station's normal temperature.
+
+    The station is the second part of the file's path.  Of several rows for a day the
+    one that arrived last counts; rows without a real date are left out.
+    """
+    origin = ["file_name", "arrived", "line_no"]
+    parts = F.split("file_name", "/", -1)
+    date = F.regexp_replace("Date", r"\A\s+|\s+\z", "")
+    measures = ["TmeanF", "PrcpIn", "SnowIn", "HDD"]
+    days = (
+        csv_rows(lines, keep=origin)
+        .select(
+            F.when(F.size(parts) > 2, F.get(parts, F.lit(1))).alias("station"),
+            F.when(date.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), date.try_cast("date")).alias("day"),
+            F.struct(*[to_number(c).alias(c) for c in measures]).alias("row"),
+            F.struct("arrived", "file_name", "line_no").alias("origin"),
+        )
+        .where(F.col("day").isNotNull())
+        .groupBy("station", "day").agg(F.max_by("row", "origin").alias("row"))
+    )
+    months = days.groupBy("station", F.trunc("day", "MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("row.TmeanF").alias("tmean_f"),
+        F.sum("row.PrcpIn").alias("prcp_in"),
+        F.sum("row.SnowIn").alias("snow_in"),
+        F.sum("row.HDD").alias("hdd"),
+    )
+    same_month = Window.partitionBy("station", F.month("month"))
+    return months.withColumn("normal_f", F.avg("tmean_f").over(same_month))
+
+
+def weather_station_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather files summed up per station and month."""
+    return station_months(table(spark, folder, "weather_lines"))
+
+
+# A DuckDB statement of it, given the lines' rows and origins as ``rows``.
+STATION_MONTHS_SQL = r"""
+WITH days AS (
+  SELECT *, TRY_CAST(trim("Date") AS DATE) AS day,
+    CASE WHEN len(string_split(file_name, '/')) > 2 THEN string_split(file_name, '/')[2] END AS station
+  FROM rows WHERE regexp_full_match(trim("Date"), '\d{4}-\d{2}-\d{2}')
+), latest AS (
+  SELECT * FROM days WHERE day IS NOT NULL QUALIFY row_number() OVER
+    (PARTITION BY station, day ORDER BY arrived DESC, file_name DESC, line_no DESC) = 1
+), months AS (
+  SELECT station, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS days,
+    avg(TmeanF) AS tmean_f, sum(PrcpIn) AS prcp_in, sum(SnowIn) AS snow_in, sum(HDD) AS hdd
+  FROM latest GROUP BY ALL
+)
+SELECT *, avg(tmean_f) OVER (PARTITION BY station, month(month)) AS normal_f FROM months
+"""

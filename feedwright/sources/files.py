@@ -7,6 +7,7 @@ may be organised in any way; folder names are never read as columns.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def read_csv_table(spark: SparkSession, folder: str, schema: StructType = WEATHE
     )
 
 
+def csv_rows(lines: DataFrame, schema: StructType = WEATHER, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that the files of a lines table hold, read as :func:`read_csv_stream` reads files.
+
+    The lines are parsed where they are; line 1 of every file is skipped whatever it
+    holds.  ``keep`` names columns of ``lines`` put in front of the fields.
+    """
+    fields = F.from_csv("line", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema),
+                        CSV_FIELDS)
+    body = lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
+    return body.select(*keep, fields.alias("_fields")).select(*keep, "_fields.*")
+
+
 def read_lines_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
     max_file_age: str = ANY_AGE,

@@ -7,6 +7,7 @@ from feedwright.operators.models import Candidate, search
 from feedwright.plans import weather
 from feedwright.schemas import WEATHER_COLUMNS
 from feedwright.sources import land_lines, read_csv_stream, read_csv_table
+from feedwright.sources.files import csv_rows
 from feedwright.streaming import run_available, to_folder
 from helpers import lines
 
@@ -37,6 +38,17 @@ def test_csv_folder_reads_declared_schema(spark, work):
     assert {tuple(r) for r in spark.read.parquet(f"{work}/echo").collect()} == got
 
 
+def test_lines_parsed_in_place_read_like_files(spark, work):
+    # Made-up fields: a backslash before a closing quote, doubled quotes, quoted and unquoted nothing.
+    table = lines(spark, {"wx/A/2016.csv": WEATHER_FILE,
+                          "wx/B/2016.csv": ["h", '"a\\",5,6', '"x""y","",', "", "  ", " p , q"]})
+    land_lines(table, f"{work}/landing")
+    files = sorted(map(repr, read_csv_table(spark, f"{work}/landing").collect()))
+    assert sorted(map(repr, csv_rows(table).collect())) == files and len(files) == 8
+    # Line 1 is skipped even when it is blank.
+    assert [r.Date for r in csv_rows(lines(spark, {"f": ["", "a,b"]})).collect()] == ["a"]
+
+
 def test_lines_round_trip_keeps_every_byte(spark, work):
     from feedwright.sources import read_lines_stream
 

@@ -2,10 +2,15 @@
 
 import math
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from feedwright.operators.features import to_number
+from feedwright.operators.models import DEFAULT_CANDIDATES
 from feedwright.plans import weather
 from feedwright.schemas import WEATHER_COLUMNS
+from feedwright.sources.files import csv_rows
 
 TEXT = list(WEATHER_COLUMNS)
 
@@ -61,9 +66,11 @@ def test_search_reports(spark, sf001):
     board = weather.weather_leaderboard(spark, sf001).collect()
     assert board and board[0].rank == 1
     assert [r.cv_rmse for r in board] == sorted(r.cv_rmse for r in board)
-    # Each job runs its own time-boxed search, so the leaders may differ.
     summary = weather.weather_leader_summary(spark, sf001).collect()
-    assert len({r.model_id for r in summary}) == 1
+    assert {r.model_id for r in summary} == {board[0].model_id}
+    assert weather.weather_holdout_metrics(spark, sf001).first().model_id == board[0].model_id
+    # The ranking, times included, is that of the one search.
+    assert weather.weather_model_search(spark, sf001).collect() == board
     assert summary[0].model_id.startswith(summary[0].kind + "_")
 
 
@@ -76,7 +83,7 @@ def test_stream_scores_equal_batch_scores(spark, sf001, tmp_path):
     from feedwright.operators.models import Candidate, search
 
     work = str(tmp_path)
-    rows = weather.weather_rows(spark, sf001, f"{work}/batch")
+    rows = weather.weather_rows(spark, sf001)
     result = search(weather.training_rows(rows), FEATURES, LABEL,
                     (Candidate("linear", {"regParam": 0.01}),), folds=2)
     path = weather.save_leader(result, work)
@@ -87,3 +94,40 @@ def test_stream_scores_equal_batch_scores(spark, sf001, tmp_path):
         return (*[r[c] for c in TEXT], round(r.prediction, 9))
 
     assert Counter(map(key, streamed.collect())) == Counter(map(key, batch.collect()))
+
+
+def test_other_training_rows_start_another_search(spark, sf001):
+    train = weather.training_rows(weather.weather_rows(spark, sf001))
+    linear = DEFAULT_CANDIDATES[:1]
+    first = weather.saved_search(spark, train, linear, None)
+    assert weather.saved_search(spark, train, linear, None).board == first.board
+    assert weather.saved_search(spark, train.union(train.limit(1)), linear, None).board != first.board
+
+
+def test_snow_days_beat_the_share_of_snow(spark, sf001):
+    scored = weather.weather_snow_day_prediction(spark, sf001).cache()
+    rows = weather.weather_rows(spark, sf001)
+    assert scored.select(*TEXT).exceptAll(weather.holdout_rows(rows)).count() == 0
+    assert scored.count() == weather.holdout_rows(rows).count()
+    assert scored.where("chance IS NULL OR chance NOT BETWEEN 0 AND 1").count() == 0
+    share = weather.training_rows(rows).agg(F.avg((F.col("SnowIn") > 0).cast("int"))).first()[0]
+    snow = (F.col("label") == "snow").cast("int")
+    own, base = scored.where("label IS NOT NULL").agg(
+        F.avg((F.col("chance") - snow) ** 2), F.avg((share - snow) ** 2)).first()
+    assert own < base
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_months_match_sql(spark, data_root, folder, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/{folder}/weather_lines.parquet")
+    origin = ["file_name", "arrived", "line_no"]
+    csv_rows(lines, keep=origin).select(
+        *origin, "Date", *[to_number(c).alias(c) for c in TEXT[1:]]).write.parquet(f"{tmp_path}/rows")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW rows AS SELECT * FROM read_parquet('{tmp_path}/rows/*.parquet')")
+    want = {r[:2]: r[2:] for r in con.sql(weather.STATION_MONTHS_SQL).fetchall()}
+    once = weather.station_months(lines).collect()
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in once}
+    assert len(got) == len(once) and set(got) == set(want)
+    for key, values in got.items():
+        assert values == pytest.approx(want[key])
