@@ -48,6 +48,7 @@ from feedwright.sources import (
 from feedwright.streaming import (
     await_all,
     batch_sizes,
+    full_progress,
     run_available,
     start,
     to_console,
@@ -157,8 +158,9 @@ def count_capped(spark: SparkSession, records: DataFrame, work: str,
     """
     source = mirror_recording(spark, records, f"{work}/topics/{SENSOR_TOPIC}",
                               records_per_file=max(1, max_records // 4))
-    query = run_count(spark, _counts(spark, source, work, max_records_per_batch=max_records))
-    sizes = batch_sizes(query)
+    with full_progress(spark):
+        query = run_count(spark, _counts(spark, source, work, max_records_per_batch=max_records))
+        sizes = batch_sizes(query)
     if sizes and max(sizes) > max_records:
         raise RuntimeError(f"a micro-batch held {max(sizes)} records, over {max_records}")
     return last_snapshot(spark, f"{work}/snapshots"), sizes

@@ -3,6 +3,7 @@
 from feedwright.streaming.runner import (
     await_all,
     batch_sizes,
+    full_progress,
     run_available,
     start,
     state_partitions,
@@ -21,6 +22,7 @@ __all__ = [
     "TopicRowWriter",
     "await_all",
     "batch_sizes",
+    "full_progress",
     "run_available",
     "start",
     "state_partitions",

@@ -77,8 +77,20 @@ def await_all(queries: Iterable[StreamingQuery], poll_s: float = 0.2) -> None:
                 pending.remove(q)
 
 
+@contextmanager
+def full_progress(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside keep the progress report of every micro-batch, not of the last 100."""
+    name = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def batch_sizes(query: StreamingQuery) -> list[int]:
-    """Input rows of each micro-batch the query has run (from its progress log)."""
+    """Input rows of each micro-batch in the query's progress log; see :func:`full_progress`."""
     return [int(p["numInputRows"]) for p in query.recentProgress]
 
 

@@ -57,6 +57,7 @@ def event_micros(field):
 
 
 def parse(raw):
+    raw = raw.encode() if isinstance(raw, str) else raw
     line = text(raw)
     if line is None:
         return (None, None, None, None)

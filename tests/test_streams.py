@@ -302,3 +302,9 @@ def test_row_writer_publishes_complete_files_only(spark, work):
     write(["a", "b"])
     write(["a", "b"])  # the same epoch again
     assert sorted(r.value for r in read_topic_table(spark, topic).collect()) == [b"a", b"b"]
+
+
+def test_batch_sizes_cover_more_than_a_hundred_batches(spark, work):
+    out, sizes = ss.count_capped(spark, records(spark, ["1,2026-01-01,Smoke,x"] * 102), work,
+                                 max_records=1)
+    assert out.first().total == sum(sizes) == 102 and max(sizes) == 1
