@@ -27,6 +27,9 @@ FLOOR = 0.05
 MEDIAN = 4.351
 CUTOFF = 100.0
 
+#: Parts that the rows of a group are dealt into for joins.
+PARTS = 32
+
 MEASURES = ("word_length", "symbols", "capitals", "repeated_lines", "repeated_words")
 _WHITE = " \t\n\x0b\f\r"
 
@@ -75,6 +78,20 @@ def _measures() -> dict[str, Column]:
             "repeated_lines": _share("n_dup_lines", "n_lines", 5), "repeated_words": _share("n_repeat_words", "n_words", 20)}
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``__part``, which deals every group out evenly; ``rows`` are checkpointed, so it stays the same."""
+    return rows.withColumn("__part", F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int"))
+
+
+def _with_values(rows: DataFrame, values: DataFrame, key: str = "group") -> DataFrame:
+    """Dealt ``rows`` with the ``values`` of their ``key``, of which there is one row each.
+
+    Every part of a group gets a copy of its values, so a large group is joined by many tasks.
+    """
+    copies = values.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(copies, [key, "__part"])
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     """``rows`` with ``group``: language and source, or what small ones are put together in; null if that is small too."""
     keys = {"fine": F.to_json(F.struct("lang", "source")), "coarse": F.to_json(F.struct("lang"))}
@@ -86,7 +103,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
     cells = cells.withColumn("rest", F.sum(rest).over(Window.partitionBy(F.lit(0))))
     group = (F.when(F.col("n") >= GROUP_ROWS, F.col("fine")).when(F.col("by_lang") >= GROUP_ROWS, F.col("coarse"))
              .when(F.col("rest") >= GROUP_ROWS, F.lit("rest")))
-    return rows.join(cells.select("fine", group.alias("group")), "fine").drop("fine", "coarse")
+    return _with_values(_dealt(rows), cells.select("fine", group.alias("group")), "fine").drop("fine", "coarse", "__part")
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
@@ -122,7 +139,7 @@ def _with_core(rows: DataFrame) -> DataFrame:
     """
     near = F.round(F.log1p(F.least("distance", F.lit(1e9))), 3)
     limits = rows.groupBy("group").agg(F.percentile(near, F.lit(CORE)).alias("limit"))
-    return rows.join(limits, "group").where(near <= F.col("limit"))
+    return _with_values(rows, limits).where(near <= F.col("limit"))
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
@@ -133,15 +150,16 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
     anew, which never makes the determinant larger.  Distances are scaled to those
     of a normal distribution.
     """
+    rows = _dealt(rows)
     medians = rows.groupBy("group").agg(*(F.percentile(F.round(m, 3), F.lit(0.5)).alias(f"mid_{m}") for m in MEASURES))
     start = sum(((F.col(m) - F.col(f"mid_{m}")) ** 2 for m in MEASURES), F.lit(0.0))
-    measured = rows.join(medians, "group").withColumn("distance", start).select(*rows.columns, "distance")
+    measured = _with_values(rows, medians).withColumn("distance", start).select(*rows.columns, "distance")
     for _ in range(STEPS):
         estimates = _estimates(_with_core(measured)).checkpoint()
-        measured = rows.join(estimates, "group").withColumn("distance", _distance()).select(*rows.columns, "distance")
+        measured = _with_values(rows, estimates).withColumn("distance", _distance()).select(*rows.columns, "distance")
     near = F.round(F.log1p(F.least("distance", F.lit(1e9))), 3)
     scale = measured.groupBy("group").agg(F.greatest(F.lit(1.0), F.expm1(F.percentile(near, F.lit(0.5))) / MEDIAN).alias("scale"))
-    return measured.join(scale, "group").withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
+    return _with_values(measured, scale).withColumn("distance", F.col("distance") / F.col("scale")).drop("scale", "__part")
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
