@@ -11,6 +11,7 @@ from feedwright.session import work_root
 
 FEWEST_WORDS = 10
 MOST_REPEATED = 20  # per cent of the words
+MOST_REPEATED_LINES = 30  # per cent of the lines and five more, so that a few lines fail no short text
 
 #: Rows that a group needs for estimates of its own.
 GROUP_ROWS = 50
@@ -22,15 +23,16 @@ STEPS = 5
 #: Least standard deviation of a measure: differences below it say nothing.
 FLOOR = 0.05
 
-#: Median of the chi-squared distribution for five measures, and the squared distance
-#: from which a document is an outlier: ten standard deviations.
-MEDIAN = 4.351
-CUTOFF = 100.0
+#: Median of the chi-squared distribution for three measures, and its 99.99 % quantile:
+#: the squared distance from which a document is an outlier.
+MEDIAN = 2.366
+CUTOFF = 21.108
 
 #: Parts that the rows of a group are dealt into for joins.
 PARTS = 32
 
-MEASURES = ("word_length", "symbols", "capitals", "repeated_lines", "repeated_words")
+#: What outliers are told by.  Repetition has limits of its own: most texts have none, so any would stand out.
+MEASURES = ("word_length", "symbols", "capitals")
 _WHITE = " \t\n\x0b\f\r"
 
 
@@ -74,8 +76,7 @@ def _share(part: str, whole: str, extra: int) -> Column:
 
 def _measures() -> dict[str, Column]:
     return {"word_length": F.log((F.col("word_chars") + 20) / (F.col("n_words") + 4)),
-            "symbols": _share("n_symbols", "word_chars", 50), "capitals": _share("n_capitals", "word_chars", 50),
-            "repeated_lines": _share("n_dup_lines", "n_lines", 5), "repeated_words": _share("n_repeat_words", "n_words", 20)}
+            "symbols": _share("n_symbols", "word_chars", 50), "capitals": _share("n_capitals", "word_chars", 50)}
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
@@ -143,12 +144,13 @@ def _with_core(rows: DataFrame) -> DataFrame:
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
-    """``rows`` (``group`` and the measures) with ``distance`` from the bulk of their group.
+    """``rows`` (``group``, ``word_chars`` and the measures) with ``distance`` from the bulk of their group.
 
     Minimum covariance determinant: starting with the rows nearest to the median,
     each step estimates centre and covariance from the nearest half and measures
     anew, which never makes the determinant larger.  Distances are scaled to those
-    of a normal distribution.
+    of a normal distribution, and those of short texts lessened: a share of ``n``
+    characters varies by chance with a variance of 1 / 4n on the scale used here.
     """
     rows = _dealt(rows)
     medians = rows.groupBy("group").agg(*(F.percentile(F.round(m, 3), F.lit(0.5)).alias(f"mid_{m}") for m in MEASURES))
@@ -159,7 +161,8 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
         measured = _with_values(rows, estimates).withColumn("distance", _distance()).select(*rows.columns, "distance")
     near = F.round(F.log1p(F.least("distance", F.lit(1e9))), 3)
     scale = measured.groupBy("group").agg(F.greatest(F.lit(1.0), F.expm1(F.percentile(near, F.lit(0.5))) / MEDIAN).alias("scale"))
-    return _with_values(measured, scale).withColumn("distance", F.col("distance") / F.col("scale")).drop("scale", "__part")
+    by_chance = 1 + 1 / (4 * FLOOR ** 2 * F.greatest("word_chars", F.lit(1)))
+    return _with_values(measured, scale).withColumn("distance", F.col("distance") / F.col("scale") / by_chance).drop("scale", "__part")
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -167,10 +170,10 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
 
     Returns ``k1`` and ``k2`` (hashes of id and text), ``id``, the counts,
     ``base_failed`` (too few words, or too many of them repeated), ``distance``
-    and ``kept``.  A document is kept if it passes the base rules and is no
-    outlier among those of its language and source.  Languages and sources may be
-    null; where there are too few documents to compare with, ``distance`` is null
-    and the base rules decide.
+    and ``kept``.  A document is kept if it passes the base rules, doesn't repeat too
+    many of its lines and is no outlier among those of its language and source.
+    Languages and sources may be null; where there are too few documents to
+    compare with, ``distance`` is null and the other rules decide.
     """
     work_root(docs.sparkSession)
     named = docs.select(*row_key(id_column, text), F.col(id_column).alias("id"), F.col(text).alias("text"),
@@ -181,7 +184,8 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
     far = outlier_distances(rows.where("group is not null"))
     together = far.unionByName(rows.where("group is null"), allowMissingColumns=True)
     inlier = F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
-    return together.withColumn("kept", ~F.col("base_failed") & inlier).drop("group", *MEASURES)
+    varied = 100 * F.col("n_dup_lines") <= MOST_REPEATED_LINES * (F.col("n_lines") + 5)
+    return together.withColumn("kept", ~F.col("base_failed") & varied & inlier).drop("group", *MEASURES)
 
 
 def passing_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",

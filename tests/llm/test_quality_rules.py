@@ -44,6 +44,20 @@ def test_counts_and_outliers(spark):
     assert passing.count() == sum(r.kept for r in found)
 
 
+def test_symbols_between_words_and_repeated_lines(spark):
+    rng = random.Random(5)
+    lines = lambda n: [prose(rng, 12) for _ in range(n)]
+    clean = [prose(rng, 200) for _ in range(300)]
+    # Made-up junk: words with bars between them, and a short line after each other one.
+    barred = [" | ".join(w for w in prose(rng, 200).split() if len(w) > 4) for _ in range(20)]
+    menus = ["\n".join(f"{line}\nread more" for line in lines(30)) for _ in range(5)]
+    refrains = ["\n".join([*lines(5), "read more", "read more"]) for _ in range(5)]
+    texts = {"clean": clean, "barred": barred, "menu": menus, "refrain": refrains}
+    rows = [(i, t, "en", "s", kind, 0) for kind, of_kind in texts.items() for i, t in enumerate(of_kind)]
+    passing = rules.passing_documents(spark.createDataFrame(rows, SCHEMA))
+    assert Counter(r.n_words for r in passing.collect()) == {"clean": 300, "refrain": 5}
+
+
 def test_few_and_no_documents(spark):
     rows = [(1, "one two three four five six seven eight nine ten", "en", "s", "", 0), (2, "few", None, None, "", 0)]
     few = spark.createDataFrame(rows, SCHEMA)
