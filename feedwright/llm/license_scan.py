@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.texts import LOWER, chunks, mixed, packed, row_key
@@ -34,14 +37,30 @@ TEMPLATES = {
     "all-rights-reserved": "all rights reserved no part of this publication may be reproduced",
 }
 
-#: Words of a k-gram; no phrase or template is shorter.
+_CC = "this work is licensed under a creative commons attribution{} 4 0 international license"
+_CC_TERMS = {"sa": "sharealike", "nd": "noderivatives", "nc": "noncommercial", "nc-sa": "noncommercial sharealike",
+             "nc-nd": "noncommercial noderivatives"}
+
+#: More texts by which licenses are named: other spellings, and licenses that
+#: differ from one above by a word or two, so that each text gets the label that fits it best.
+NOTICES = {
+    TEMPLATES["gpl"].replace("gnu general", "gnu lesser general"): "lgpl",
+    TEMPLATES["gpl"].replace("gnu general", "gnu affero general"): "agpl",
+    **{_CC.format(" " + words): f"cc-by-{terms}" for terms, words in _CC_TERMS.items()},
+    **{_CC.format(" " + words.replace("noncommercial", "non commercial").replace("sharealike", "share alike")
+                  .replace("noderivatives", "no derivatives")): f"cc-by-{terms}" for terms, words in _CC_TERMS.items()},
+}
+
+#: Words of a k-gram; no phrase, template or notice is shorter.
 GRAM = 3
 
 #: Diagonals at most so far apart belong to one match: words were added or left out between them.
 DRIFT = 3
 
-#: Share of a template's words that a match has to cover.
+#: Share of a template's words that a match has to have in order, and that its k-grams have to cover
+#: before the words are compared.
 COVERAGE = 0.8
+VOTES = 0.5
 
 #: Bytes of words: ASCII letters and digits, and all of any other character.
 _WORD = np.ones(256, bool)
@@ -67,62 +86,108 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed((upto[ends] - upto[starts]) * back[starts]), np.searchsorted(starts, offsets)
 
 
-def _grams(texts: pa.Array) -> pa.LargeListArray:
-    """The hashes of each text's word k-grams, in order."""
-    words, first = _words(texts)
+def _grams(words: np.ndarray) -> np.ndarray:
+    """A hash of the k-gram that starts at each word."""
     grams = np.zeros(max(len(words) - GRAM + 1, 0), np.uint64)
     for k in range(GRAM):
-        grams = mixed(grams + words[k:len(words) - GRAM + 1 + k])
-    count = np.maximum(np.diff(first) - GRAM + 1, 0)
-    offsets = np.concatenate([[0], np.cumsum(count)])
-    at = np.arange(offsets[-1]) + np.repeat(first[:-1] - offsets[:-1], count)
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(grams[at].view(np.int64)))
+        grams = mixed(grams + words[k:len(grams) + k])
+    return grams
 
 
-def _positions(spark: SparkSession, phrases: dict[str, str], templates: dict[str, str]) -> DataFrame:
-    """A row for each k-gram of each phrase and template; as many as these have words."""
-    rows = []
-    for exact, texts in ((True, phrases.items()), (False, ((t, label) for label, t in templates.items()))):
-        for text, label in texts:
-            grams = _grams(pa.array([text]))[0].as_py()
-            rows += [(gram, text, label, exact, i, len(grams)) for i, gram in enumerate(grams)]
-    return spark.createDataFrame(rows, "gram long, template string, label string, exact boolean, position int, grams int")
+def _aligned(words: list[int], template: list[int]) -> tuple[int, int, int]:
+    """Most words of ``template`` that ``words`` have in the same order, and where the first and last of them are."""
+    best, most = [(0, 0)] * (len(template) + 1), (0, 0, 0)
+    for at, word in enumerate(words):
+        before = best[0]
+        for i, wanted in enumerate(template, 1):
+            here = max(best[i], best[i - 1])
+            if word == wanted:
+                here = max(here, (before[0] + 1, before[1] if before[0] else at))
+            before, best[i] = best[i], here
+        if best[-1][0] > most[0]:
+            most = (*best[-1], at)
+    return most
 
 
-def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """Places where ``docs`` (``k1``, ``k2``, ``text``) quote a phrase or a license template.
+def _quotes(words: np.ndarray, votes: dict[int, dict[int, set[int]]], patterns: list[tuple[str, bool, list[int]]]) -> Iterator[tuple]:
+    """Label, exactness, first word, number of words and coverage of each match in the ``words`` of one text.
+
+    ``votes`` has, by pattern and diagonal, the positions of the pattern's k-grams that were found.
+    """
+    quoted = []
+    for number, diagonals in votes.items():
+        label, exact, pattern = patterns[number]
+        if exact:
+            yield from ((label, True, at, len(pattern), 1.0) for at, found in diagonals.items() if len(found) == len(pattern) - GRAM + 1)
+            continue
+        order = sorted(diagonals)
+        ends = [i for i in range(1, len(order)) if order[i] - order[i - 1] > DRIFT]
+        for a, b in zip([0, *ends], [*ends, len(order)]):
+            covered = {position + k for d in order[a:b] for position in diagonals[d] for k in range(GRAM)}
+            if len(covered) >= VOTES * len(pattern):
+                start = max(order[a], 0)
+                same, first, last = _aligned(words[start:order[b - 1] + len(pattern)].tolist(), pattern)
+                if same >= COVERAGE * len(pattern):
+                    quoted.append((-same, -same / len(pattern), label, start + first, start + last))
+    taken = set()
+    for _, coverage, label, first, last in sorted(quoted):
+        span = range(first, last + 1)
+        if taken.isdisjoint(span):
+            taken.update(span)
+            yield label, False, first, len(span), -coverage
+
+
+def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+                    notices: dict[str, str] = NOTICES) -> DataFrame:
+    """Places where ``docs`` (``k1``, ``k2``, ``text``) quote a phrase, a license template or a notice.
 
     Returns ``k1``, ``k2``, ``label``, ``exact`` (a whole phrase), ``first_word``,
     ``words`` and ``coverage``, the share of the template's words that were found.
 
-    All word k-grams of the texts are joined to those of the templates.  Hits with
-    the same offset between text and template form a diagonal; diagonals next to
+    All word k-grams of the texts are looked up among those of the templates.  Hits
+    with the same offset between text and template form a diagonal; diagonals next to
     each other are merged, since words that were added or left out shift the rest.
-    A phrase has to be whole on one diagonal; a template needs ``COVERAGE``.
+    A phrase has to be whole on one diagonal.  Templates and notices are then compared
+    with the text word by word and need ``COVERAGE``; where several fit the same
+    words, the one with most words in common holds, or else the one with fewest missing.
     """
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    named = [(text, label, True) for text, label in phrases.items()]
+    named += [(text, label, False) for label, text in templates.items()] + [(text, label, False) for text, label in notices.items()]
+    patterns, places = [], defaultdict(list)
+    for number, (text, label, exact) in enumerate(named):
+        words = _words(pa.array([text]))[0]
+        patterns.append((label, exact, words.tolist()))
+        for position, gram in enumerate(_grams(words).tolist()):
+            places[gram].append((number, position))
+    known = np.array(sorted(places), np.uint64)
+
+    def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("k1"), part.column("k2"), _grams(part.column("text"))],
-                                             ["k1", "k2", "grams"])
-
-    grams = docs.select("k1", "k2", "text").mapInArrow(hashed, "k1 bigint, k2 bigint, grams array<bigint>").select(
-        "k1", "k2", F.posexplode("grams").alias("at", "gram"))
-    hits = grams.join(F.broadcast(_positions(docs.sparkSession, phrases, templates)), "gram")
-    one = ["k1", "k2", "label", "template", "exact", "grams"]
-    diagonals = hits.groupBy(*one, (F.col("at") - F.col("position")).alias("diagonal")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("position").alias("found"))
-    order = Window.partitionBy(*one).orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(order) > DRIFT)
-    spans = diagonals.withColumn("new", apart.cast("int")).withColumn("match", F.sum("new").over(order)).groupBy(*one, "match").agg(
-        F.min("first").alias("first_word"), F.max("last").alias("last"), F.flatten(F.collect_list("found")).alias("found"))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("found", lambda p: F.sequence(p, p + GRAM - 1)))))
-    return (spans.withColumn("coverage", covered / (F.col("grams") + GRAM - 1))
-            .where(F.when(F.col("exact"), F.size("found") == F.col("grams")).otherwise(F.col("coverage") >= COVERAGE))
-            .select("k1", "k2", "label", "exact", "first_word", (F.col("last") - F.col("first_word") + GRAM).alias("words"), "coverage"))
+            words, first = _words(part.column("text"))
+            grams = _grams(words)
+            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams) if len(known) else np.empty(0, int)
+            text = np.searchsorted(first, at, "right") - 1
+            whole = at + GRAM <= first[text + 1]
+            at, text = at[whole], text[whole]
+            rows = []
+            for row, hits in groupby(zip(text.tolist(), (at - first[text]).tolist(), grams[at].tolist()), itemgetter(0)):
+                votes = defaultdict(lambda: defaultdict(set))
+                for _, word, gram in hits:
+                    for number, position in places[gram]:
+                        votes[number][word - position].add(position)
+                rows += [(row, *quote) for quote in _quotes(words[first[row]:first[row + 1]], votes, patterns)]
+            if rows:
+                row, *values = zip(*rows)
+                keys = [part.column(c).take(pa.array(row)) for c in ("k1", "k2")]
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, values)],
+                                                 ["k1", "k2", "label", "exact", "first_word", "words", "coverage"])
+
+    kinds = "k1 bigint, k2 bigint, label string, exact boolean, first_word bigint, words bigint, coverage double"
+    return docs.select("k1", "k2", "text").mapInArrow(matched, kinds).distinct()
 
 
 def license_labels(docs: DataFrame, id_column: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
-                   templates: dict[str, str] = TEMPLATES) -> DataFrame:
+                   templates: dict[str, str] = TEMPLATES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """License labels of every document, from phrases and from quoted license texts.
 
     Returns ``id_column``, ``n_words``, the number of phrases (``n_base``) with the
@@ -144,7 +209,7 @@ def license_labels(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     rows = keyed.mapInArrow(counted, f"id {kind}, k1 bigint, k2 bigint, n_words bigint")
     base = lambda value: F.when(F.col("exact"), value)
     names = lambda values: F.array_join(F.array_sort(F.collect_set(values)), ",")
-    found = license_matches(keyed, phrases, templates).groupBy("k1", "k2").agg(
+    found = license_matches(keyed, phrases, templates, notices).groupBy("k1", "k2").agg(
         F.count(base(F.lit(1))).alias("n_base"), F.min(base(F.col("first_word"))).alias("first_word"),
         F.max(base(F.col("first_word"))).alias("last_word"), names(base(F.col("label"))).alias("base_labels"),
         names(F.col("label")).alias("labels"), F.max("coverage").alias("score"))

@@ -39,5 +39,18 @@ def test_edited_license_texts_are_found(spark):
     assert {r.doc_id: (r.labels, r.n_base) for r in found.collect()} == {0: ("bsd", 0), 1: ("", 0), 2: ("", 0), 3: ("mit", 0)}
 
 
+def labels(spark, texts):
+    found = license_scan.license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r.labels for r in sorted(found.collect())]
+
+
+def test_licenses_that_differ_by_a_word_are_told_apart(spark):
+    text = "Lead in. This work is licensed under a Creative Commons Attribution{} 4.0 International License. More."
+    texts = {text.format(""): "cc-by", text.format("-NonCommercial"): "cc-by-nc", text.format("-Non-Commercial"): "cc-by-nc",
+             text.format("-ShareAlike"): "cc-by-sa", text.format("") + text.format("-NonCommercial"): "cc-by,cc-by-nc",
+             TEMPLATES["gpl"].replace("gnu general", "gnu lesser general"): "lgpl"}
+    assert labels(spark, texts) == list(texts.values())
+
+
 def test_no_documents(spark):
     assert license_scan.license_labels(spark.createDataFrame([], SCHEMA)).collect() == []
