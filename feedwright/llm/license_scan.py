@@ -41,11 +41,22 @@ _CC = "this work is licensed under a creative commons attribution{} 4 0 internat
 _CC_TERMS = {"sa": "sharealike", "nd": "noderivatives", "nc": "noncommercial", "nc-sa": "noncommercial sharealike",
              "nc-nd": "noncommercial noderivatives"}
 
-#: More texts by which licenses are named: other spellings, and licenses that
+#: More texts by which licenses are named: short notices, other spellings, and licenses that
 #: differ from one above by a word or two, so that each text gets the label that fits it best.
 NOTICES = {
+    "under the gnu general public license": "gpl",
+    "under the gnu lesser general public license": "lgpl",
+    "under the gnu affero general public license": "agpl",
     TEMPLATES["gpl"].replace("gnu general", "gnu lesser general"): "lgpl",
     TEMPLATES["gpl"].replace("gnu general", "gnu affero general"): "agpl",
+    "under the terms of the mit license": "mit",
+    "under the apache license": "apache-2",
+    "under the bsd license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "all rights reserved": "all-rights-reserved",
+    "licensed under cc by 4 0": "cc-by",
+    **{f"licensed under cc by {terms.replace('-', ' ')} 4 0": f"cc-by-{terms}" for terms in _CC_TERMS},
     **{_CC.format(" " + words): f"cc-by-{terms}" for terms, words in _CC_TERMS.items()},
     **{_CC.format(" " + words.replace("noncommercial", "non commercial").replace("sharealike", "share alike")
                   .replace("noderivatives", "no derivatives")): f"cc-by-{terms}" for terms, words in _CC_TERMS.items()},

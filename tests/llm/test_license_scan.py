@@ -44,6 +44,13 @@ def labels(spark, texts):
     return [r.labels for r in sorted(found.collect())]
 
 
+def test_short_notices_are_found(spark):
+    texts = {"This work is licensed under the GNU General Public License, version 3.": "gpl",
+             "Some words. All rights reserved.": "all-rights-reserved", "Released under the BSD license": "bsd",
+             "Licensed under the GNU Lesser General Public License": "lgpl", "All rights are reserved for members": ""}
+    assert labels(spark, texts) == list(texts.values())
+
+
 def test_licenses_that_differ_by_a_word_are_told_apart(spark):
     text = "Lead in. This work is licensed under a Creative Commons Attribution{} 4.0 International License. More."
     texts = {text.format(""): "cc-by", text.format("-NonCommercial"): "cc-by-nc", text.format("-Non-Commercial"): "cc-by-nc",
