@@ -90,6 +90,24 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
         *(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in columns), F.col("fingerprint").alias(name))
 
 
+def anchor_positions(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every anchor of every ``text``: ``id_column``, ``hash`` and ``position`` (in bytes).
+
+    Texts that share a passage have its anchors in common, at the same distances,
+    so a join on ``hash`` finds short passages in long texts, which fingerprints
+    are too small for.  There is about one anchor to eight bytes.
+    """
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "text"):
+            row, at, hashes = anchors(*packed(part.column("text")))
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(at)],
+                                             ["id", "hash", "position"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(found, f"id {kind}, hash bigint, position bigint").withColumnRenamed("id", id_column)
+
+
 def likeness(left: str, right: str) -> float:
     """Estimated share, 0 to 1, of the anchors of two texts that they have in common and in the same order.
 

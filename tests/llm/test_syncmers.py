@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from feedwright.llm.syncmers import KMER, anchors, likeness, with_fingerprint
+from feedwright.llm.syncmers import KMER, anchor_positions, anchors, likeness, with_fingerprint
 from feedwright.llm.texts import packed
 
 
@@ -42,5 +42,18 @@ def test_fingerprints_and_likeness(spark):
     assert likeness(f[6], f[11]) > 0.95 and 0.3 < likeness(f[6], f[10]) < 0.75
 
 
+def test_a_short_passage_is_found_in_long_texts(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 1000)
+    leads = [prose(rng, 60_000), prose(rng, 20_000)]
+    texts = [lead + passage + prose(rng, 40_000) for lead in leads]
+    rows = anchor_positions(spark.createDataFrame([*enumerate(texts), (2, None), (3, "")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.position, r.hash % 2**64) for r in rows) == sorted((i, at, h) for i, t in enumerate(texts) for at, h in anchored(t).items())
+    places = [{r.hash: r.position for r in rows if r.doc_id == i} for i in (0, 1)]
+    shared = places[0].keys() & places[1].keys()
+    shift = len(leads[0].encode()) - len(leads[1].encode())
+    assert sum(places[0][h] - places[1][h] == shift for h in shared) >= len(anchored(passage))
+
+
 def test_no_documents(spark):
     assert with_fingerprint(spark.createDataFrame([], "doc_id long, text string")).collect() == []
