@@ -23,10 +23,10 @@ def test_intake_names_the_first_fault_and_cleans_events(spark, work):
         "7,2026-01-01 10:00:00, CAFÉ , open\t",
         b"7,2026-01-01,Caf\xc3",
         None,
-        "7,2026-01-01,Smoke",
-        "7,2026-02-30,Smoke,x",
+        "7,2026-01-01,Leak",
+        "7,2026-02-30,Leak,x",
         "7,2026-01-01,　,x",
-        "8,2026-01-01,Smoke,,",
+        "8,2026-01-01,Leak,,",
     ]
     topic = records(spark, lines)
     events.take_in(topic.unionByName(topic), work + "/in")
@@ -66,7 +66,7 @@ def test_reports_match_sql(spark, data_root, work):
 def test_online_periods_join_when_a_late_event_closes_the_gap(spark, work):
     def at(hours, offset):
         when = (BASE + dt.timedelta(hours=hours)).strftime("%Y-%m-%d %H:%M:%S")
-        return records(spark, [f"7,{when},Smoke,{offset}"])
+        return records(spark, [f"7,{when},Leak,{offset}"])
 
     events.take_in(at(0, 1).unionByName(at(48, 2)).selectExpr(
         "key", "value", "topic", "partition", "monotonically_increasing_id() offset",

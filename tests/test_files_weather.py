@@ -52,7 +52,7 @@ def test_lines_parsed_in_place_read_like_files(spark, work):
 def test_lines_round_trip_keeps_every_byte(spark, work):
     from feedwright.sources import read_lines_stream
 
-    body = ["﻿1,2026-01-01 00:00:00,Smoke,Detected", "# gateway comment", "",
+    body = ["﻿1,2026-01-01 00:00:00,Leak,Valve open", "# gateway comment", "",
             "2,x,Heat,High ", "2,x,Heat,High ", "�,odd", ""]
     land_lines(lines(spark, {"feeds/gw1/20260101.log": body}), f"{work}/landing")
     run_available(to_folder(read_lines_stream(spark, f"{work}/landing"), f"{work}/out",

@@ -18,23 +18,23 @@ UTC = dt.timezone.utc
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("2016-02-07 10:50:02", dt.datetime(2016, 2, 7, 10, 50, 2, tzinfo=UTC)),
-        ("2016-02-07", dt.datetime(2016, 2, 7, tzinfo=UTC)),
-        ("2016-02-07T10:50:02", dt.datetime(2016, 2, 7, 10, 50, 2, tzinfo=UTC)),
-        ("2016-02-07 10:50:02.123456", dt.datetime(2016, 2, 7, 10, 50, 2, 123456, tzinfo=UTC)),
-        ("2016-02-07 10:50:02.1234567", None),
-        ("2016-02-30 00:00:00", None),
-        ("2016", None),
-        ("2016-02", None),
-        ("10:50:02", None),
+        ("2023-10-19 04:27:36", dt.datetime(2023, 10, 19, 4, 27, 36, tzinfo=UTC)),
+        ("2023-10-19", dt.datetime(2023, 10, 19, tzinfo=UTC)),
+        ("2023-10-19T04:27:36", dt.datetime(2023, 10, 19, 4, 27, 36, tzinfo=UTC)),
+        ("2023-10-19 04:27:36.123456", dt.datetime(2023, 10, 19, 4, 27, 36, 123456, tzinfo=UTC)),
+        ("2023-10-19 04:27:36.1234567", None),
+        ("2023-02-30 00:00:00", None),
+        ("2023", None),
+        ("2023-10", None),
+        ("04:27:36", None),
         ("1e9", None),
         ("n/a", None),
-        (" 2016-02-07", None),
-        ("2016-02-07 ", None),
-        ("2016-02-07 10:50", None),
-        ("2016-2-7", None),
-        ("2016-02-07 10:50:02+02:00", None),
-        ("2016/02/07", None),
+        (" 2023-10-19", None),
+        ("2023-10-19 ", None),
+        ("2023-10-19 04:27", None),
+        ("2023-10-9", None),
+        ("2023-10-19 04:27:36+02:00", None),
+        ("2023/10/19", None),
         ("", None),
         (None, None),
     ],
@@ -51,11 +51,11 @@ def test_lenient_timestamp(spark, text, expected):
 def test_lenient_timestamp_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        micros = spark.createDataFrame([("2016-02-07 10:50:02",)], "s string").select(
+        micros = spark.createDataFrame([("2023-10-19 04:27:36",)], "s string").select(
             F.unix_micros(lenient_timestamp("s")).alias("m")).first().m
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert micros == int(dt.datetime(2016, 2, 7, 10, 50, 2, tzinfo=UTC).timestamp()) * 1_000_000
+    assert micros == int(dt.datetime(2023, 10, 19, 4, 27, 36, tzinfo=UTC).timestamp()) * 1_000_000
 
 
 def test_split_and_token_at(spark):
@@ -79,11 +79,11 @@ def test_split_other_separator_is_literal(spark):
 
 
 def test_format_message_and_key(spark):
-    rows = spark.createDataFrame([("Smoke", 4), (None, 11), ("", 3)], "t string, n bigint")
+    rows = spark.createDataFrame([("Leak", 4), (None, 11), ("", 3)], "t string, n bigint")
     assert [r.m for r in rows.select(format_message("t", "n").alias("m")).collect()] == [
-        "Smoke:4", "null:11", ":3"]
-    keys = spark.range(3).select(format_key("title ", "id").alias("k")).collect()
-    assert [r.k for r in keys] == ["title 0", "title 1", "title 2"]
+        "Leak:4", "null:11", ":3"]
+    keys = spark.range(3).select(format_key("note-", "id").alias("k")).collect()
+    assert [r.k for r in keys] == ["note-0", "note-1", "note-2"]
 
 
 def test_decode_text_keeps_invalid_bytes(spark):

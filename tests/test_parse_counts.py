@@ -13,25 +13,25 @@ def test_parse_sample(spark):
     assert [(f.name, f.dataType) for f in events.schema.fields] == \
         [(f.name, f.dataType) for f in SENSOR_EVENT.fields]
     first = events.orderBy("dateTime").first()
-    assert first.Type == "Smoke" and first.dateTime == dt.datetime(2016, 1, 7, 0, 1, 2)
+    assert first.Type == "Humidity" and first.dateTime == dt.datetime(2025, 3, 11, 8, 15, 40)
 
 
 def test_parse_malformed_lines(spark):
-    values = [None, "", "2,not-a-time,Smoke,Detected", "3,2016-02-07 10:50:02",
-              "4,2016-02-07 10:50:02,,", "5,2016-02-07,Smoke,Detected,extra",
-              '6,2016-02-30 00:00:00,"a,b"', "data from topic"]
+    values = [None, "", "2,not-a-time,Leak,Valve open", "3,2023-10-19 04:27:36",
+              "4,2023-10-19 04:27:36,,", "5,2023-10-19,Leak,Valve open,extra",
+              '6,2023-02-30 00:00:00,"a,b"', "text without commas"]
     got = [tuple(r) for r in parse_events(records(spark, values), keep=("offset",))
            .orderBy("offset").collect()]
     t = dt.datetime
     assert got == [
         (0, None, None, None, None),
         (1, "", None, None, None),
-        (2, "2", None, "Smoke", "Detected"),
-        (3, "3", t(2016, 2, 7, 10, 50, 2), None, None),
-        (4, "4", t(2016, 2, 7, 10, 50, 2), "", ""),
-        (5, "5", t(2016, 2, 7), "Smoke", "Detected"),
+        (2, "2", None, "Leak", "Valve open"),
+        (3, "3", t(2023, 10, 19, 4, 27, 36), None, None),
+        (4, "4", t(2023, 10, 19, 4, 27, 36), "", ""),
+        (5, "5", t(2023, 10, 19), "Leak", "Valve open"),
         (6, "6", None, '"a', 'b"'),
-        (7, "data from topic", None, None, None),
+        (7, "text without commas", None, None, None),
     ]
 
 
@@ -47,12 +47,12 @@ def test_count_sample(spark):
     counts = with_message(count_by(parse_events(records(spark, SAMPLE)), ["Type"]))
     got = [(f.name, f.dataType) for f in counts.select("Type", "total").schema.fields]
     assert got == [(f.name, f.dataType) for f in COUNT.fields]
-    assert sorted(r.value for r in counts.collect()) == ["Smoke:4", "Temperature:1"]
+    assert sorted(r.value for r in counts.collect()) == ["Humidity:4", "Vibration:1"]
 
 
 def test_misrouted_records_count_as_null(spark):
-    values = ["data from topic"] * 11
-    keys = [f"title {i}" for i in range(11)]
+    values = ["text without commas"] * 11
+    keys = [f"note-{i}" for i in range(11)]
     counts = with_message(count_by(parse_events(records(spark, values, keys=keys)), ["Type"]))
     assert [r.value for r in counts.collect()] == ["null:11"]
     pairs = decode_key_value(records(spark, values, keys=keys)).collect()
@@ -79,7 +79,7 @@ def test_watermark_does_not_drop_in_batch(spark):
     counts = count_by(parse_events(records(spark, SAMPLE, times)), ["Type"],
                       event_time="dateTime", delay="10 minutes")
     assert sum(r.total for r in counts.collect()) == 5
-    assert counts.where(F.col("Type") == "Smoke").first().total == 4
+    assert counts.where(F.col("Type") == "Humidity").first().total == 4
 
 
 def test_tokens_by_position(spark, tmp_path):
@@ -103,4 +103,4 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "out")
     main(["sensor.sensor_type_counts_batch", folder, "--show", "0", "--out", out])
     got = {r.Type: r.total for r in spark.read.parquet(out).collect()}
-    assert got == {"Smoke": 4, "Temperature": 1}
+    assert got == {"Humidity": 4, "Vibration": 1}

@@ -72,8 +72,8 @@ def test_capped_batches(spark, work):
 
 def test_echo_and_csv_round_trip(spark, work):
     # Made-up lines with quotes, commas, trailing spaces and empty fields.
-    values = SAMPLE + ['7,2016-02-07 10:50:02.123456,"Smoke, dense",say "hi" ',
-                       "8,2016-02-07,,", None, ""]
+    values = SAMPLE + ['7,2023-10-19 04:27:36.123456,"Leak, dense",say "hi" ',
+                       "8,2023-10-19,,", None, ""]
     recs = records(spark, values)
     echo = spark.read.parquet(ss.echo_with_restart(spark, recs, f"{work}/p"))
     assert echo.count() == len(values)
@@ -85,7 +85,7 @@ def test_echo_and_csv_round_trip(spark, work):
     assert got == norm
     assert back.count() == len(values)
     ts = back.where(F.col("id") == "7").first().dateTime
-    assert ts.replace(tzinfo=None) == dt.datetime(2016, 2, 7, 10, 50, 2, 123000)
+    assert ts.replace(tzinfo=None) == dt.datetime(2023, 10, 19, 4, 27, 36, 123000)
 
 
 def test_csv_archive_keeps_line_breaks(spark, work):
@@ -305,6 +305,6 @@ def test_row_writer_publishes_complete_files_only(spark, work):
 
 
 def test_batch_sizes_cover_more_than_a_hundred_batches(spark, work):
-    out, sizes = ss.count_capped(spark, records(spark, ["1,2026-01-01,Smoke,x"] * 102), work,
+    out, sizes = ss.count_capped(spark, records(spark, ["1,2026-01-01,Leak,x"] * 102), work,
                                  max_records=1)
     assert out.first().total == sum(sizes) == 102 and max(sizes) == 1
