@@ -136,8 +136,8 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """How often phrases of 1 to ``DEPTH`` words occur in ``docs`` (``lang``, ``text``).
 
     Returns ``lang``, ``phrase`` (its words joined by spaces), ``words`` and ``places``.  All
-    phrases of two words or more that occur ``least`` times are there with all words that
-    they are made of; the empty phrase occurs once for each word of the language.
+    words are there, and all longer phrases that occur ``least`` times; the empty phrase
+    occurs once for each word of the language.
 
     Each shard of texts is indexed twice.  The first time only pairs of words are counted,
     and summed over all shards.  The second time phrases are followed only as long as
@@ -156,8 +156,6 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
             slot = hashes(here[pair] - 1, after[pair] - 1).view(np.int64) % FILTER_BITS
             allowed = np.zeros(len(here), bool)
             allowed[pair] = bits.value[slot // 64] >> (slot % 64) & 1 > 0
-            used = np.zeros(len(index.words) + 1, bool)
-            used[here[allowed]] = used[after[allowed]] = True
 
             total = np.bincount(here[here > 0] - 1, minlength=len(index.words))
             by_lang = pa.table([index.langs, pa.array(total)], ["lang", "places"]).group_by("lang").aggregate([("places", "sum")])
@@ -165,9 +163,6 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
                 [by_lang["lang"].combine_chunks(), pa.array([""] * len(by_lang)), pa.array(np.zeros(len(by_lang), np.int32)),
                  by_lang["places_sum"].combine_chunks()], ["lang", "phrase", "words", "places"])
             for words, starts, sizes in index.intervals(allowed):
-                if words == 1:
-                    kept = used[here[starts]]
-                    starts, sizes = starts[kept], sizes[kept]
                 numbers = index.numbers(starts, words)
                 spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(n)) for n in numbers), pa.scalar(b"", pa.large_binary()))
                 phrase = pc.binary_slice(spelled, 0, -1).cast(pa.large_string()).cast(pa.string())

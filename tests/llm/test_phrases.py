@@ -54,5 +54,11 @@ def test_a_filter_full_of_other_pairs_changes_nothing(spark, monkeypatch):
     assert mined(spark, docs, least=30) == expected(docs, 30, 2000)
 
 
+def test_words_count_in_shards_without_the_phrase(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 1)
+    docs = [("en", "one two")] * 6 + [("en", "two"), ("en", "one. two")]
+    assert mined(spark, docs, least=6) == expected(docs, 6, 2000) == [("en", 1, "one two", 6, 7, 8, 15, 800_000)]
+
+
 def test_no_phrases(spark):
     assert mined(spark, []) == [] and mined(spark, [("en", None), (None, "a b")]) == []
