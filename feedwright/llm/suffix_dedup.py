@@ -219,17 +219,21 @@ def drop_repeated_text(docs: DataFrame, id_column: str = "doc_id", text: str = "
 
 
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes that each document loses to repeated 400-byte strings, and a digest of the rest."""
+    """Bytes that each document loses to repeated 400-byte strings, and the rest with its digest.
+
+    The digest is of the remaining bytes; in ``text``, characters cut through at an edge are gone.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             kept, at, size, runs = _kept(part)
             raw = kept.tobytes()
-            digests = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            rest = [raw[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            digests, texts = zip(*((hashlib.sha256(r).hexdigest(), r.decode("utf-8", "ignore")) for r in rest))
             yield pa.RecordBatch.from_arrays(
-                [part.column("row").field("doc_id"), pa.array(size), pa.array(size - np.diff(at)), pa.array(runs), pa.array(digests)],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                [part.column("row").field("doc_id"), pa.array(size), pa.array(size - np.diff(at)), pa.array(runs), pa.array(digests), pa.array(texts)],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     return _marked(docs, "doc_id", "text", 400).mapInArrow(
-        measure, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+        measure, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string")
