@@ -25,8 +25,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur more than once."""
-    rest = suffix_dedup.drop_repeated_text(docs, window=400)
+    """Documents without the passages of 280 bytes or more, about 50 words, that occur more than once.
+
+    ``n_chars`` is set to the length of what is left.
+    """
+    rest = suffix_dedup.drop_repeated_text(docs, window=280)
     return rest.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
