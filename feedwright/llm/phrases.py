@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from feedwright.session import scratch_path
 DEPTH = 4
 
 #: Bytes of text that one index holds, unless a single text is longer.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 6 << 20
 
 #: Bits of the filter that tells which word pairs may be frequent (4 MB at any size of corpus).
 FILTER_BITS = 1 << 25
@@ -57,8 +58,8 @@ class ShardIndex:
         coded = spelled.dictionary_encode()
         both, number = np.unique(coded.indices.to_numpy().astype(np.int64) * len(lang.dictionary) + of, return_inverse=True)
         self.words = coded.dictionary.take(pa.array(both // max(len(lang.dictionary), 1)))
-        self.langs = lang.dictionary.take(pa.array(both % max(len(lang.dictionary), 1)))
-        breaks = np.cumsum(kind == 2)[starts]
+        self.lang_names, self.lang = lang.dictionary, both % max(len(lang.dictionary), 1)
+        breaks = np.searchsorted(np.flatnonzero(kind == 2), starts)
         piece = np.concatenate([[0], np.cumsum(np.diff(breaks) > 0)]) if len(starts) else np.empty(0, np.int64)
         self.sequence = np.zeros(len(starts) + (piece[-1] if len(starts) else 0) + DEPTH, np.int64)
         self.sequence[np.arange(len(starts)) + piece] = number + 1
@@ -67,9 +68,9 @@ class ShardIndex:
         ahead = lambda rank, by: rank << 32 | np.concatenate([rank[by:], np.zeros(by, np.int64)])
         pair = np.unique(ahead(self.sequence, 1), return_inverse=True)[1]
         self.order = np.argsort(ahead(pair, 2))
-        self.rank = np.empty_like(self.order)
-        self.rank[self.order] = np.arange(len(self.order))
-        self.step = self.rank[np.minimum(self.order + 1, len(self.order) - 1)]
+        rank = np.empty_like(self.order)
+        rank[self.order] = np.arange(len(rank))
+        self.step = rank[np.minimum(self.order + 1, len(rank) - 1)]
 
     def intervals(self, allowed: np.ndarray | None = None, depth: int = DEPTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For 1 to ``depth`` words: first rank and size of the interval of each phrase.
@@ -105,9 +106,13 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[ShardIndex]:
 
 
 def _pair_hashes(index: ShardIndex) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function of two word numbers: the hash by which all shards know the pair."""
-    names = (f"{lang}\n".encode() + word for lang, word in zip(index.langs.to_pylist(), index.words.to_pylist()))
-    own = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(index.words))
+    """A function of two arrays of word numbers: the hashes by which all shards know the pairs."""
+    data, at = packed(index.words.cast(pa.large_string()))
+    nth = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
+    digit = np.cumprod(np.full(nth.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    own = np.add.reduceat((data + np.uint64(1)) * digit[nth], at[:-1]) if len(data) else np.empty(0, np.uint64)
+    langs = np.array([xxhash.xxh3_64_intdigest(name) for name in index.lang_names.to_pylist()], np.uint64)
+    own = mixed(own + langs[index.lang])
     return lambda one, two: mixed(own[one] + mixed(own[two] * np.uint64(3)))
 
 
@@ -116,14 +121,13 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
 
     Other pairs may share a bit with one of these, so the filter saves work but decides nothing.
     """
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for index in _shards(batches):
-            *_, (words, starts, sizes) = index.intervals(depth=2)
-            hashes = _pair_hashes(index)(*index.numbers(starts, words))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sizes)], ["pair", "places"])
+    def pairs(index: ShardIndex) -> pa.RecordBatch:
+        *_, (words, starts, sizes) = index.intervals(depth=2)
+        hashes = _pair_hashes(index)(*index.numbers(starts, words))
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sizes)], ["pair", "places"])
 
     slot = F.pmod("pair", F.lit(FILTER_BITS))
-    often = docs.mapInArrow(pairs, "pair bigint, places bigint").groupBy("pair").agg(F.sum("places").alias("places"))
+    often = docs.mapInArrow(lambda batches: map(pairs, _shards(batches)), "pair bigint, places bigint").groupBy("pair").agg(F.sum("places").alias("places"))
     blocks = often.where(F.col("places") >= least).groupBy(F.floor(slot / 64).cast("int").alias("block")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits"))
     found = blocks.toArrow()
@@ -145,32 +149,27 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """
     bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for index in _shards(batches):
-            if not len(index.words):
-                continue
-            hashes = _pair_hashes(index)
-            here = index.sequence[index.order]
-            after = index.sequence[np.minimum(index.order + 1, len(here) - 1)]
-            pair = np.flatnonzero((here > 0) & (after > 0))
-            slot = hashes(here[pair] - 1, after[pair] - 1).view(np.int64) % FILTER_BITS
-            allowed = np.zeros(len(here), bool)
-            allowed[pair] = bits.value[slot // 64] >> (slot % 64) & 1 > 0
-
-            total = np.bincount(here[here > 0] - 1, minlength=len(index.words))
-            by_lang = pa.table([index.langs, pa.array(total)], ["lang", "places"]).group_by("lang").aggregate([("places", "sum")])
-            yield pa.RecordBatch.from_arrays(
-                [by_lang["lang"].combine_chunks(), pa.array([""] * len(by_lang)), pa.array(np.zeros(len(by_lang), np.int32)),
-                 by_lang["places_sum"].combine_chunks()], ["lang", "phrase", "words", "places"])
-            for words, starts, sizes in index.intervals(allowed):
-                numbers = index.numbers(starts, words)
-                spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(n)) for n in numbers), pa.scalar(b"", pa.large_binary()))
-                phrase = pc.binary_slice(spelled, 0, -1).cast(pa.large_string()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [index.langs.take(pa.array(numbers[0])), phrase, pa.array(np.full(len(starts), words, np.int32)), pa.array(sizes)],
-                    ["lang", "phrase", "words", "places"])
-
-    rows = docs.mapInArrow(count, "lang string, phrase string, words int, places bigint")
+    names = ["lang", "phrase", "words", "places"]
+
+    def count(index: ShardIndex) -> Iterator[pa.RecordBatch]:
+        here = index.sequence[index.order]
+        after = index.sequence[np.minimum(index.order + 1, len(here) - 1)]
+        pair = np.flatnonzero((here > 0) & (after > 0))
+        slot = _pair_hashes(index)(here[pair] - 1, after[pair] - 1).view(np.int64) % FILTER_BITS
+        allowed = np.zeros(len(here), bool)
+        allowed[pair] = bits.value[slot // 64] >> (slot % 64) & 1 > 0
+        total = np.bincount(index.lang[here[here > 0] - 1], minlength=len(index.lang_names))
+        yield pa.RecordBatch.from_arrays(
+            [index.lang_names, pa.array([""] * len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)), pa.array(total)], names)
+        for words, starts, sizes in index.intervals(allowed):
+            numbers = index.numbers(starts, words)
+            spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(n)) for n in numbers), pa.scalar(b"", pa.large_binary()))
+            phrase = pc.binary_slice(spelled, 0, -1).cast(pa.large_string()).cast(pa.string())
+            lang = index.lang_names.take(pa.array(index.lang[numbers[0]]))
+            yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(starts), words, np.int32)), pa.array(sizes)], names)
+
+    rows = docs.mapInArrow(lambda batches: chain.from_iterable(map(count, _shards(batches))),
+                           "lang string, phrase string, words int, places bigint")
     return rows.groupBy("lang", "phrase", "words").agg(F.sum("places").alias("places"))
 
 
@@ -180,7 +179,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     Texts are lower-cased (A-Z) and split into pieces at ``.,;:!?`` and line ends, and pieces into
     words at spaces and tabs.  Candidates are phrases of 2 to ``DEPTH`` words that occur ``least``
     times or more.  A phrase is cut in two where it holds together least: its score is a million
-    times the share 2a / (l + r) of its places ``a`` in those of its parts, ``l`` and ``r``.
+    times 2a / (l + r), the share of its places ``a`` in those of its parts, ``l`` and ``r``.
     Candidates are dropped if a longer one around them has 80 % of their places.
 
     Returns ``lang`` (null: ``und``), ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (words of the
