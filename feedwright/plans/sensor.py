@@ -50,7 +50,7 @@ DELAY = "10 minutes"
 # The running count keeps one state row per Type, and only partial counts reach
 # its shuffle, so a few state partitions do for thousands of Types.  For far
 # more, give a larger number on the first run: a checkpoint keeps its number.
-COUNT_STATE_PARTITIONS = 8
+COUNT_STATE_PARTITIONS = 2
 # A kept snapshot row: the count table of one micro-batch.
 SNAPSHOT = "Type string, total bigint, value string, batch_id int"
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.schemas import WEATHER
+from feedwright.sources.lines import FILES, file_lines
 
 #: Streams read every new file, however far its date lies behind the newest one's.
 #: Moved and copied files keep their dates, and Spark's own limit is 7 days.
@@ -23,6 +24,34 @@ ANY_AGE = "36500d"
 #: other, and only an empty field without quotes is null.
 CSV_FIELDS = {"escape": '"', "nullValue": "\u0000"}
 
+#: Lines that hold more than white space and control characters.
+NOT_BLANK = r"[^\x00-\x20]"
+
+
+def _files(reader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(FILES).option("recursiveFileLookup", "true").load(folder)
+
+
+def _new_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None, max_file_age: str) -> DataFrame:
+    reader = spark.readStream.option("maxFileAge", max_file_age)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return _files(reader, folder)
+
+
+def _parsed(line: str, schema: StructType) -> Column:
+    return F.from_csv(line, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), CSV_FIELDS)
+
+
+def _csv_file_rows(files: DataFrame, schema: StructType, header: bool) -> DataFrame:
+    text = F.col("value").cast("string")
+    if header:
+        lines = file_lines(files).where("at > 0").select(text.alias("line"))
+    else:
+        lines = file_lines(files).select(F.when(F.col("at") == 0, F.ltrim(text, F.lit("\ufeff"))).otherwise(text).alias("line"))
+    ended = F.regexp_replace("line", r"\r\z", "").alias("line")  # line feeds may follow carriage returns
+    return lines.select(ended).where(F.col("line").rlike(NOT_BLANK)).select(_parsed("line", schema).alias("_fields")).select("_fields.*")
+
 
 def read_csv_stream(
     spark: SparkSession,
@@ -34,36 +63,19 @@ def read_csv_stream(
 ) -> DataFrame:
     """New CSV files in ``folder`` as a stream, under a declared schema.
 
-    With ``header`` the first line of each file is skipped; header names are
+    With ``header`` line 1 of each file is skipped, whatever it holds; header names are
     ignored and fields bind by position.  Fields are split at commas outside
     double quotes with quotes removed and nothing trimmed; an empty unquoted
     field is null.  Short lines are padded with nulls and fields past the
     schema are dropped.  Lines that are empty or blank give no row.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .options(**CSV_FIELDS)
-        .option("maxFileAge", max_file_age)
-        .option("header", str(bool(header)).lower())
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.csv(folder)
+    return _csv_file_rows(_new_files(spark, folder, max_files_per_trigger, max_file_age), schema, header)
 
 
 def read_csv_table(spark: SparkSession, folder: str, schema: StructType = WEATHER,
                    header: bool = True) -> DataFrame:
     """The CSV files in ``folder`` now, read as :func:`read_csv_stream` reads them."""
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_FIELDS)
-        .option("header", str(bool(header)).lower())
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(folder)
-    )
+    return _csv_file_rows(_files(spark.read, folder), schema, header)
 
 
 def csv_rows(lines: DataFrame, schema: StructType = WEATHER, keep: Sequence[str] = ()) -> DataFrame:
@@ -72,10 +84,8 @@ def csv_rows(lines: DataFrame, schema: StructType = WEATHER, keep: Sequence[str]
     The lines are parsed where they are; line 1 of every file is skipped whatever it
     holds.  ``keep`` names columns of ``lines`` put in front of the fields.
     """
-    fields = F.from_csv("line", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema),
-                        CSV_FIELDS)
-    body = lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
-    return body.select(*keep, fields.alias("_fields")).select(*keep, "_fields.*")
+    body = lines.where(F.col("line_no") > 1).where(F.col("line").rlike(NOT_BLANK))
+    return body.select(*keep, _parsed("line", schema).alias("_fields")).select(*keep, "_fields.*")
 
 
 def read_lines_stream(
@@ -85,30 +95,11 @@ def read_lines_stream(
     """New text files in ``folder`` as a stream of lines (column ``value``).
 
     Every line is a row, blank ones included, with its text unchanged apart
-    from the line break.  Files are read as raw bytes and split at line feeds
-    inside the JVM, because Spark's text readers silently drop a byte-order
-    mark at the start of a file.  A file is one task, so files should be
-    bounded (one source, one period), as dropped log files are.
+    from the line feed: byte-order marks and repeated lines stay.  Large files
+    are read by many tasks.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFileAge", max_file_age)
-        .option("recursiveFileLookup", "true")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(folder).select(F.col("content").cast("string").alias("value"))
-    return split_lines(files)
-
-
-def split_lines(files: DataFrame, column: str = "value") -> DataFrame:
-    """Whole-file texts to one row per line; a final line break ends the last line."""
-    lines = F.split(F.col(column), "\n", -1)
-    # The text after a final line break is not a line.
-    body = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)) \
-        .otherwise(lines)
-    return files.select(F.explode(body).alias(column))
+    files = _new_files(spark, folder, max_files_per_trigger, max_file_age)
+    return file_lines(files).select(F.col("value").cast("string").alias("value"))
 
 
 def land_lines(

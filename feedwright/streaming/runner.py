@@ -3,31 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State in RocksDB on executor disk, of which each micro-batch saves its changes only.
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Queries started inside keep their state in ``partitions`` partitions.
-
-    A stateful query takes its partition count from the session when it first
-    starts and keeps it in its checkpoint for good.  State sized by groups
-    (one row per event type) needs few partitions however much data flows
-    through; the session's count, sized for batch shuffles, would make every
-    micro-batch run that many state tasks.  The session setting is restored
-    as soon as the queries have started.
-    """
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(partitions)))
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside and are put back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def state_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Queries started inside keep their state in ``partitions`` partitions, off the heap.
+
+    A stateful query takes its partition count and the kind of its state store from
+    the session when it first starts, and keeps them in its checkpoint for good.
+    State sized by groups (one row per event type) needs few partitions however much
+    data flows through; the session's count, sized for batch shuffles, would make
+    every micro-batch run and save that many state tasks.
+    """
+    return settings(spark, {"spark.sql.shuffle.partitions": str(int(partitions)), **_ROCKSDB})
 
 
 def start(writer: DataStreamWriter, spark: SparkSession | None = None,
@@ -77,16 +89,9 @@ def await_all(queries: Iterable[StreamingQuery], poll_s: float = 0.2) -> None:
                 pending.remove(q)
 
 
-@contextmanager
-def full_progress(spark: SparkSession) -> Iterator[None]:
+def full_progress(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries run inside keep the progress report of every micro-batch, not of the last 100."""
-    name = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(2**31 - 1))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)})
 
 
 def batch_sizes(query: StreamingQuery) -> list[int]:
@@ -94,9 +99,6 @@ def batch_sizes(query: StreamingQuery) -> list[int]:
     return [int(p["numInputRows"]) for p in query.recentProgress]
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def use_rocksdb_state(spark) -> None:
     """Keep streaming state in RocksDB on executor disk instead of the JVM heap.
 
@@ -104,4 +106,5 @@ def use_rocksdb_state(spark) -> None:
     keys).  Set it before a query first starts: the checkpoint records the
     provider, and a restarted query keeps the one it began with.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    for name, value in _ROCKSDB.items():
+        spark.conf.set(name, value)

@@ -7,7 +7,8 @@ from feedwright.operators.models import Candidate, search
 from feedwright.plans import weather
 from feedwright.schemas import WEATHER_COLUMNS
 from feedwright.sources import land_lines, read_csv_stream, read_csv_table
-from feedwright.sources.files import csv_rows
+from feedwright.sources.lines import file_lines
+from feedwright.sources.files import _files, csv_rows
 from feedwright.streaming import run_available, to_folder
 from helpers import lines
 
@@ -61,6 +62,25 @@ def test_lines_round_trip_keeps_every_byte(spark, work):
     assert got == sorted(body)
 
 
+def test_a_large_file_is_read_by_several_tasks(spark, work):
+    # Made-up log: a byte-order mark, blank lines, repeats, and one line longer than a range.
+    body = ["\ufeff1,a", "", "", "2,b", "2,b", "x" * 700, *(f"{i},c" for i in range(300)), " "]
+    land_lines(lines(spark, {"gw.log": body}), f"{work}/landing")
+    files = _files(spark.read, f"{work}/landing")
+    rows = file_lines(files, range_bytes=100).withColumn("task", F.spark_partition_id()).collect()
+    assert [r.value.decode() for r in sorted(rows, key=lambda r: r.at)] == body
+    assert len({r.task for r in rows}) > 2
+
+
+def test_streams_skip_line_1_even_if_blank(spark, work):
+    table = lines(spark, {"a.csv": ["", "1,2", "3"], "b.csv": [" ", "", "4,5"], "c.csv": ["h", "6\r"], "d.csv": ["x"], "e.csv": []})
+    land_lines(table, f"{work}/landing")
+    run_available(to_folder(read_csv_stream(spark, f"{work}/landing"), f"{work}/rows", f"{work}/ck"))
+    assert sorted(r.Date for r in spark.read.parquet(f"{work}/rows").collect()) == ["1", "3", "4", "6"]
+    headless = read_csv_table(spark, f"{work}/landing", header=False)
+    assert sorted(r.Date for r in headless.collect()) == ["1", "3", "4", "6", "h", "x"]
+
+
 def test_to_number(spark):
     values = ["30", " 0.21", "T", "M", "", None, "-3.5", ".5", "1e3", "NaN", "12a"]
     got = [r.x for r in spark.createDataFrame([(v,) for v in values], "s string")

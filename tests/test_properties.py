@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,14 +51,17 @@ def test_split_ignores_partitioning(spark, rows):
         assert sides.setdefault((a, b), side) == side
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.text(alphabet="ab ,#﻿\t", max_size=8), max_size=6),
-                min_size=1, max_size=8))
-def test_split_lines_agrees_with_python(spark, files):
-    from feedwright.sources.files import split_lines
-
-    # Made-up file bodies, each line followed by a line feed as a writer leaves it.
-    texts = ["".join(line + "\n" for line in body) for body in files]
-    got = sorted(r.value for r in split_lines(
-        spark.createDataFrame([(t,) for t in texts], "value string")).collect())
-    assert got == sorted(line for body in files for line in body)
+@settings(max_examples=200, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.text(alphabet="ab\n\r\ufeff", max_size=40), st.integers(1, 12), st.integers(1, 5))
+def test_ranges_share_out_every_line_once(tmp_path, text, size, tail):
+    from feedwright.sources import lines
+
+    raw = text.encode()
+    (tmp_path / "a b%2F=.log").write_bytes(raw)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lines, "TAIL_BYTES", tail)
+        ranges = [lines.lines_in_range(f"file:{tmp_path}/a b%2F=.log", at, size) for at in range(0, len(raw), size)]
+    found = [line for _, part in ranges for line in part]
+    assert found == (raw.removesuffix(b"\n").split(b"\n") if raw else [])
+    for first, part in ranges:
+        assert not part or raw[first:].startswith(b"\n".join(part)) and (first == 0 or raw[first - 1:first] == b"\n")
