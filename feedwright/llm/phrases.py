@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ DEPTH = 4
 #: Bytes of text that one index holds, unless a single text is longer.
 SHARD_BYTES = 6 << 20
 
-#: Bits of the filter that tells which word pairs may be frequent (4 MB at any size of corpus).
+#: Bits of a filter that tells which words or pairs may be frequent (4 MB at any size of corpus).
 FILTER_BITS = 1 << 25
 
 #: How each byte is read: 0 part of a word, 1 between words, 2 between pieces of text.
@@ -64,29 +66,32 @@ class ShardIndex:
         self.sequence = np.zeros(len(starts) + (piece[-1] if len(starts) else 0) + DEPTH, np.int64)
         self.sequence[np.arange(len(starts)) + piece] = number + 1
 
+    @cached_property
+    def order(self) -> np.ndarray:
         # Two words decide first, then two such pairs.
         ahead = lambda rank, by: rank << 32 | np.concatenate([rank[by:], np.zeros(by, np.int64)])
         pair = np.unique(ahead(self.sequence, 1), return_inverse=True)[1]
-        self.order = np.argsort(ahead(pair, 2))
+        return np.argsort(ahead(pair, 2))
+
+    @cached_property
+    def step(self) -> np.ndarray:
         rank = np.empty_like(self.order)
         rank[self.order] = np.arange(len(rank))
-        self.step = rank[np.minimum(self.order + 1, len(rank) - 1)]
+        return rank[np.minimum(self.order + 1, len(rank) - 1)]
 
-    def intervals(self, allowed: np.ndarray | None = None, depth: int = DEPTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def intervals(self, usable: np.ndarray, depth: int = DEPTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For 1 to ``depth`` words: first rank and size of the interval of each phrase.
 
         All intervals are extended by one word to the left at once: a place belongs to a
         longer phrase if the place after it belongs to a phrase of the step before, and
-        intervals end where the first word or that phrase changes.  With ``allowed``, a
-        flag for each rank, only phrases whose every pair of words has it are followed.
+        intervals end where the first word or that phrase changes.  ``usable`` has a row
+        of flags by rank for words, and one for pairs if only some are to be followed.
         """
         first = self.sequence[self.order]
-        whole, phrase = first > 0, first
+        whole, phrase = usable[0], first
         for words in range(1, depth + 1):
             if words > 1:
-                whole = (first > 0) & whole[self.step]
-                if allowed is not None:
-                    whole &= allowed
+                whole = usable.all(axis=0) & whole[self.step]
                 phrase = phrase[self.step]
             new = np.ones(len(first), bool)
             new[1:] = (first[1:] != first[:-1]) | (phrase[1:] != phrase[:-1])
@@ -105,63 +110,79 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[ShardIndex]:
     return (ShardIndex(part.column("text"), part.column("lang")) for part in chunks(batches, "text", SHARD_BYTES))
 
 
-def _pair_hashes(index: ShardIndex) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function of two arrays of word numbers: the hashes by which all shards know the pairs."""
+def _word_hashes(index: ShardIndex) -> np.ndarray:
+    """The hash by which all shards know a word of a language; 0 for the break between pieces."""
     data, at = packed(index.words.cast(pa.large_string()))
     nth = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
     digit = np.cumprod(np.full(nth.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
     own = np.add.reduceat((data + np.uint64(1)) * digit[nth], at[:-1]) if len(data) else np.empty(0, np.uint64)
     langs = np.array([xxhash.xxh3_64_intdigest(name) for name in index.lang_names.to_pylist()], np.uint64)
-    own = mixed(own + langs[index.lang])
-    return lambda one, two: mixed(own[one] + mixed(own[two] * np.uint64(3)))
+    return np.concatenate([[np.uint64(0)], mixed(own + langs[index.lang])])
+
+
+def _pair_hashes(index: ShardIndex, words: np.ndarray) -> np.ndarray:
+    """The hash of the two words at each rank, given those of all words."""
+    after = np.minimum(index.order + 1, len(index.order) - 1)
+    return mixed(words[index.sequence[index.order]] + mixed(words[index.sequence[after]] * np.uint64(3)))
+
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes % np.uint64(64 * len(bits))
+    return bits[slot // np.uint64(64)] >> (slot % np.uint64(64)).astype(np.int64) & 1 > 0
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A filter of ``FILTER_BITS`` bits in which every pair of words found ``least`` times has its bit set.
+def _often(docs: DataFrame, count: Callable[[ShardIndex], tuple[np.ndarray, np.ndarray]], least: int) -> Broadcast[np.ndarray]:
+    """A filter in which the bit of every hash is set that ``count`` finds ``least`` times in all shards together.
 
-    Other pairs may share a bit with one of these, so the filter saves work but decides nothing.
+    Other hashes may share a bit with one of these, so the filter saves work but decides nothing.
     """
-    def pairs(index: ShardIndex) -> pa.RecordBatch:
-        *_, (words, starts, sizes) = index.intervals(depth=2)
-        hashes = _pair_hashes(index)(*index.numbers(starts, words))
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sizes)], ["pair", "places"])
-
-    slot = F.pmod("pair", F.lit(FILTER_BITS))
-    often = docs.mapInArrow(lambda batches: map(pairs, _shards(batches)), "pair bigint, places bigint").groupBy("pair").agg(F.sum("places").alias("places"))
-    blocks = often.where(F.col("places") >= least).groupBy(F.floor(slot / 64).cast("int").alias("block")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits"))
-    found = blocks.toArrow()
+    def rows(index: ShardIndex) -> pa.RecordBatch:
+        hashes, sizes = count(index)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sizes)], ["hash", "places"])
+
+    counts = docs.mapInArrow(lambda batches: map(rows, _shards(batches)), "hash bigint, places bigint")
+    slot = F.pmod("hash", F.lit(FILTER_BITS))
+    found = counts.groupBy("hash").agg(F.sum("places").alias("places")).where(F.col("places") >= least).groupBy(
+        F.floor(slot / 64).cast("int").alias("block")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[found.column("block").to_numpy()] = found.column("bits").to_numpy()
-    return bits
+    return docs.sparkSession.sparkContext.broadcast(bits)
 
 
 def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """How often phrases of 1 to ``DEPTH`` words occur in ``docs`` (``lang``, ``text``).
 
     Returns ``lang``, ``phrase`` (its words joined by spaces), ``words`` and ``places``.  All
-    words are there, and all longer phrases that occur ``least`` times; the empty phrase
-    occurs once for each word of the language.
+    phrases that occur ``least`` times are there, and some others; the empty phrase occurs
+    once for each word of the language.
 
-    Each shard of texts is indexed twice.  The first time only pairs of words are counted,
-    and summed over all shards.  The second time phrases are followed only as long as
-    each of their pairs can be frequent.
+    Each shard of texts is read three times.  First its words are counted, then the pairs
+    of words that are frequent in all shards together, and last phrases are followed as
+    long as each of their pairs can be frequent.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
-
     names = ["lang", "phrase", "words", "places"]
+    words = _often(docs, lambda index: (_word_hashes(index)[1:], np.bincount(index.sequence, minlength=1)[1:]), least)
+
+    def usable_words(index: ShardIndex, hashes: np.ndarray) -> np.ndarray:
+        here = index.sequence[index.order]
+        return (here > 0) & _marked(words.value, hashes)[here]
+
+    def count_pairs(index: ShardIndex) -> tuple[np.ndarray, np.ndarray]:
+        hashes = _word_hashes(index)
+        *_, (_, starts, sizes) = index.intervals(usable_words(index, hashes)[None], depth=2)
+        return _pair_hashes(index, hashes)[starts], sizes
+
+    pairs = _often(docs, count_pairs, least)
 
     def count(index: ShardIndex) -> Iterator[pa.RecordBatch]:
+        hashes = _word_hashes(index)
         here = index.sequence[index.order]
-        after = index.sequence[np.minimum(index.order + 1, len(here) - 1)]
-        pair = np.flatnonzero((here > 0) & (after > 0))
-        slot = _pair_hashes(index)(here[pair] - 1, after[pair] - 1).view(np.int64) % FILTER_BITS
-        allowed = np.zeros(len(here), bool)
-        allowed[pair] = bits.value[slot // 64] >> (slot % 64) & 1 > 0
+        usable = np.stack([usable_words(index, hashes), _marked(pairs.value, _pair_hashes(index, hashes))])
         total = np.bincount(index.lang[here[here > 0] - 1], minlength=len(index.lang_names))
         yield pa.RecordBatch.from_arrays(
             [index.lang_names, pa.array([""] * len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)), pa.array(total)], names)
-        for words, starts, sizes in index.intervals(allowed):
+        for words, starts, sizes in index.intervals(usable):
             numbers = index.numbers(starts, words)
             spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(n)) for n in numbers), pa.scalar(b"", pa.large_binary()))
             phrase = pc.binary_slice(spelled, 0, -1).cast(pa.large_string()).cast(pa.string())
