@@ -20,7 +20,7 @@ from feedwright.session import scratch_path
 DEPTH = 4
 
 #: Bytes of text that one index holds, unless a single text is longer.
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 
 #: Bits of the filter that tells which word pairs may be frequent (4 MB at any size of corpus).
 FILTER_BITS = 1 << 25
@@ -149,7 +149,9 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """
     bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
 
-    names = ["lang", "phrase", "words", "places"]
+    def rows(lang: pa.Array, phrase: pa.Array, places: np.ndarray) -> pa.RecordBatch:
+        key = pc.binary_join_element_wise(lang.cast(pa.large_string()), phrase.cast(pa.large_string()), pa.scalar("\n", pa.large_string()))
+        return pa.RecordBatch.from_arrays([key.cast(pa.string()), pa.array(places)], ["key", "places"])
 
     def count(index: ShardIndex) -> Iterator[pa.RecordBatch]:
         here = index.sequence[index.order]
@@ -159,18 +161,18 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
         allowed = np.zeros(len(here), bool)
         allowed[pair] = bits.value[slot // 64] >> (slot % 64) & 1 > 0
         total = np.bincount(index.lang[here[here > 0] - 1], minlength=len(index.lang_names))
-        yield pa.RecordBatch.from_arrays(
-            [index.lang_names, pa.array([""] * len(total), pa.string()), pa.array(np.zeros(len(total), np.int32)), pa.array(total)], names)
+        yield rows(index.lang_names, pa.array([""] * len(total), pa.string()), total)
         for words, starts, sizes in index.intervals(allowed):
             numbers = index.numbers(starts, words)
             spelled = pc.binary_join_element_wise(*(index.words.take(pa.array(n)) for n in numbers), pa.scalar(b"", pa.large_binary()))
-            phrase = pc.binary_slice(spelled, 0, -1).cast(pa.large_string()).cast(pa.string())
-            lang = index.lang_names.take(pa.array(index.lang[numbers[0]]))
-            yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(starts), words, np.int32)), pa.array(sizes)], names)
-
-    rows = docs.mapInArrow(lambda batches: chain.from_iterable(map(count, _shards(batches))),
-                           "lang string, phrase string, words int, places bigint")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("places").alias("places"))
+            yield rows(index.lang_names.take(pa.array(index.lang[numbers[0]])), pc.binary_slice(spelled, 0, -1), sizes)
+
+    # One short key for language and phrase keeps the shuffle small; no phrase has a line break.
+    counts = docs.mapInArrow(lambda batches: chain.from_iterable(map(count, _shards(batches))), "key string, places bigint")
+    phrase = F.substring_index("key", "\n", -1)
+    return counts.groupBy("key").agg(F.sum("places").alias("places")).select(
+        F.expr("left(key, char_length(key) - char_length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"),
+        F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ", -1))).alias("words"), "places")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, most: int = 2000) -> DataFrame:
