@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.operators import parse_events
 from feedwright.plans.common import table
+from feedwright.plans.events import clean_fields, fault
 from feedwright.plans.sensor import (
     COUNT_TOPIC,
     SENSOR_TOPIC,
@@ -63,6 +65,31 @@ def device_log_counts(spark: SparkSession, folder: str) -> DataFrame:
     return last_snapshot(spark, f"{work}/snapshots")
 
 
+def lost_events(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Usable events in gateway log ``lines`` whose exact bytes no topic record has, each line once.
+
+    A byte-order mark at the start of a file isn't part of its first line.  Lines with U+FFFD
+    have lost bytes and can't be sent again.  ``file_name`` and ``line_no`` tell where a line
+    arrived first; its bytes and the clean event fields follow.
+    """
+    marked = (F.col("line_no") == 1) & F.startswith("line", F.lit("\ufeff"))
+    line = F.when(marked, F.substring("line", 2, 2**31 - 1)).otherwise(F.col("line"))
+    logged = (
+        lines.where(~F.contains("line", F.lit("\ufffd")))
+        .select("arrived", "file_name", "line_no", line.cast("binary").alias("value"))
+        .groupBy("value").agg(F.min(F.struct("arrived", "file_name", "line_no")).alias("first"))
+    )
+    missing = logged.join(records.select("value").distinct(), "value", "left_anti")
+    events = parse_events(missing, keep=["first", "value"])
+    usable = fault(F.col("value"), F.col("dateTime"), F.col("id"), F.col("Type")).isNull()
+    return events.where(usable).select("first.file_name", "first.line_no", "value", *clean_fields(F.lit(True)))
+
+
+def log_event_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that gateways logged but the sensor topic never received."""
+    return lost_events(table(spark, folder, "device_log_lines"), table(spark, folder, "sensor_records"))
+
+
 # DuckDB statements of what the jobs above return (views named after the recorded tables).
 INGESTED_RECORDS_SQL = """
 SELECT CAST(NULL AS BLOB) AS key, encode(line) AS value FROM device_log_lines

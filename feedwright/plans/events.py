@@ -66,16 +66,23 @@ def classified(records: DataFrame) -> DataFrame:
         "reason", F.when(resent, "resent").otherwise(F.col("reason"))).drop("is_first")
 
 
+def clean_fields(usable: Column) -> list[Column]:
+    """The event columns of parsed records as the event table has them; null where not ``usable``."""
+    return [
+        F.when(usable, strip_space(F.col("id"))).alias("id"),
+        F.when(usable, F.col("dateTime")).alias("dateTime"),
+        composed(F.when(usable, F.lower(strip_space(F.col("Type"))))).alias("Type"),
+        F.when(usable, strip_space(F.col("Message"))).alias("Message"),
+    ]
+
+
 def take_in(records: DataFrame, folder: str) -> None:
     """Write the event table to ``<folder>/part=events`` and the rest to ``part=quarantine``."""
     usable = F.col("reason").isNull()
     classified(records).select(
         F.when(usable, "events").otherwise("quarantine").alias("part"),
         *PLACE,
-        F.when(usable, strip_space(F.col("id"))).alias("id"),
-        F.when(usable, F.col("dateTime")).alias("dateTime"),
-        composed(F.when(usable, F.lower(strip_space(F.col("Type"))))).alias("Type"),
-        F.when(usable, strip_space(F.col("Message"))).alias("Message"),
+        *clean_fields(usable),
         "reason",
         F.when(~usable, F.col("value")).alias("raw"),
     ).write.partitionBy("part").parquet(folder)
@@ -153,6 +160,60 @@ def sensor_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return status_history(event_table(spark, _taken_in(spark, folder, "sensor_status_history")))
 
 
+# ------------------------------------------------------------- power status
+
+
+def power_status(events: DataFrame, kind: str = "power") -> DataFrame:
+    """Every event that isn't of Type ``kind``, with the Message its device last sent under that Type.
+
+    Events are compared within days, and each day starts from the status that held before
+    it, so a device with very many events is worked on by many tasks.
+    """
+    status = F.when(F.col("Type") == kind, F.struct("dateTime", *PLACE, "Message"))
+    events = events.withColumn("day", utc_period("dateTime")).withColumn("status", status)
+    # Ordered by time alone, so a status counts for all events of its own moment too.
+    so_far = F.max("status").over(Window.partitionBy("id", "day").orderBy("dateTime"))
+    before = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("id", "day").agg(F.max("status").alias("last")).select(
+        "id", "day", F.max("last").over(before).alias("carried"))
+    held = events.withColumn("so_far", so_far).where(F.col("Type") != kind).join(carried, ["id", "day"])
+    latest = F.coalesce("so_far", "carried")
+    return held.select(*PLACE, *SENSOR_EVENT.names, latest["Message"].alias("power"), latest["dateTime"].alias("reported"))
+
+
+def event_power_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event beside the power status that its device had last reported."""
+    return power_status(event_table(spark, _taken_in(spark, folder, "event_power_status")))
+
+
+# ----------------------------------------------------------- active devices
+
+
+def active_devices(events: DataFrame) -> DataFrame:
+    """Distinct devices per Type on each day with events, and in the 7 and 28 days that end with it.
+
+    A device joins a period's count on a day with events and leaves it 7 or 28 days later,
+    unless it has events again before; so the counts are running sums of who joins and leaves.
+    """
+    days = events.select("Type", "id", utc_period("dateTime").alias("day")).distinct()
+    again = F.lead("day").over(Window.partitionBy("Type", "id").orderBy("day"))
+    stays = days.withColumn("again", again)
+    change = lambda day, today, week, month: F.struct(
+        day.alias("day"), F.lit(today).alias("today"), F.lit(week).alias("week"), F.lit(month).alias("month"))
+    leaves = lambda length: F.least(F.date_add("day", length), F.col("again"))  # least() passes over nulls
+    changes = stays.select("Type", F.inline(F.array(
+        change(F.col("day"), 1, 1, 1), change(leaves(7), 0, -1, 0), change(leaves(28), 0, 0, -1))))
+    by_day = changes.groupBy("Type", "day").agg(*[F.sum(c).alias(c) for c in ("today", "week", "month")])
+    upto = Window.partitionBy("Type").orderBy("day")
+    return by_day.select("Type", "day", F.col("today").alias("devices"), F.sum("week").over(upto).alias("devices_7d"),
+                         F.sum("month").over(upto).alias("devices_28d")).where("devices > 0")
+
+
+def active_device_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices report each Type per day, week and four weeks."""
+    return active_devices(event_table(spark, _taken_in(spark, folder, "active_device_trend")))
+
+
 # ----------------------------------------------------------- online periods
 
 
@@ -262,3 +323,20 @@ FROM hours a LEFT JOIN hours b
   ON b."Type" = a."Type" AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 168 HOURS
 GROUP BY ALL
 """
+
+POWER_STATUS_SQL = """
+SELECT e.topic, e.partition, e."offset", e.id, e.dateTime, e."Type", e.Message, p.Message AS power, p.dateTime AS reported
+FROM events e LEFT JOIN events p ON p.id = e.id AND p."Type" = 'power' AND p.dateTime <= e.dateTime
+WHERE e."Type" <> 'power'
+QUALIFY row_number() OVER (PARTITION BY e.topic, e.partition, e."offset"
+  ORDER BY p.dateTime DESC NULLS LAST, p.topic DESC, p.partition DESC, p."offset" DESC) = 1
+"""
+
+ACTIVE_DEVICES_SQL = """
+WITH days AS (SELECT DISTINCT "Type", id, CAST(dateTime AS DATE) AS day FROM events)
+SELECT a."Type", a.day, count(DISTINCT b.id) FILTER (b.day = a.day) AS devices,
+  count(DISTINCT b.id) FILTER (b.day > a.day - 7) AS devices_7d, count(DISTINCT b.id) AS devices_28d
+FROM (SELECT DISTINCT "Type", day FROM days) a
+JOIN days b ON b."Type" = a."Type" AND b.day BETWEEN a.day - 27 AND a.day
+GROUP BY ALL
+"""

@@ -286,8 +286,8 @@ def weather_snow_day_prediction(spark: SparkSession, folder: str,
 # ------------------------------------------------------------ station months
 
 
-def station_months(lines: DataFrame) -> DataFrame:
-    """Weather per station and month, each day once, beside the station's normal temperature.
+def station_days(lines: DataFrame) -> DataFrame:
+    """The measures of each station's days (``station``, ``day``, ``row``), each day once.
 
     The station is the second part of the file's path.  Of several rows for a day the
     one that arrived last counts; rows without a real date are left out.
@@ -296,7 +296,7 @@ def station_months(lines: DataFrame) -> DataFrame:
     parts = F.split("file_name", "/", -1)
     date = F.regexp_replace("Date", r"\A\s+|\s+\z", "")
     measures = ["TmeanF", "PrcpIn", "SnowIn", "HDD"]
-    days = (
+    return (
         csv_rows(lines, keep=origin)
         .select(
             F.when(F.size(parts) > 2, F.get(parts, F.lit(1))).alias("station"),
@@ -307,7 +307,11 @@ def station_months(lines: DataFrame) -> DataFrame:
         .where(F.col("day").isNotNull())
         .groupBy("station", "day").agg(F.max_by("row", "origin").alias("row"))
     )
-    months = days.groupBy("station", F.trunc("day", "MM").alias("month")).agg(
+
+
+def station_months(lines: DataFrame) -> DataFrame:
+    """Weather per station and month, each day once, beside the station's normal temperature."""
+    months = station_days(lines).groupBy("station", F.trunc("day", "MM").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("row.TmeanF").alias("tmean_f"),
         F.sum("row.PrcpIn").alias("prcp_in"),
@@ -323,7 +327,43 @@ def weather_station_months(spark: SparkSession, folder: str) -> DataFrame:
     return station_months(table(spark, folder, "weather_lines"))
 
 
-# A DuckDB statement of it, given the lines' rows and origins as ``rows``.
+# ------------------------------------------------------ temperature forecast
+
+#: Days of the year to each side that share in a day's normal temperature.
+NEARBY_DAYS = 10
+
+#: Days by which the station's mean counts in it, for seasons with few rows.
+MEAN_WEIGHT = 5
+
+
+def temperature_forecast(lines: DataFrame, ahead: int = 90) -> DataFrame:
+    """Forecasts of each station's last ``ahead`` calendar days from its days before, beside what was measured.
+
+    The forecast is the station's normal temperature for the time of year: the mean over
+    all years of the days around the date, drawn to the mean of the whole history where
+    there are few.  Stations without a temperature in their history get no rows.
+    """
+    days = station_days(lines).where(F.col("station").isNotNull()).select("station", "day", F.col("row.TmeanF").alias("actual"))
+    last = F.max("day").over(Window.partitionBy("station"))
+    days = days.withColumn("withheld", F.col("day") > F.date_sub(last, ahead)).withColumn("season", F.dayofyear("day") % 366)
+    seasons = days.where(~F.col("withheld") & F.col("actual").isNotNull()).groupBy("station", "season").agg(
+        F.sum("actual").alias("total"), F.count("actual").alias("rows"))
+    means = seasons.groupBy("station").agg((F.sum("total") / F.sum("rows")).alias("mean"))
+    around = F.explode(F.sequence(F.col("season") - NEARBY_DAYS, F.col("season") + NEARBY_DAYS))
+    normals = seasons.withColumn("season", around).groupBy("station", F.pmod("season", F.lit(366)).alias("season")).agg(
+        F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+    number = lambda name: F.coalesce(name, F.lit(0))
+    return days.where("withheld").join(means, "station").join(normals, ["station", "season"], "left").select(
+        "station", F.col("day").alias("date"), "actual",
+        ((number("total") + MEAN_WEIGHT * F.col("mean")) / (number("rows") + MEAN_WEIGHT)).alias("forecast"))
+
+
+def weather_temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's mean temperature forecast 90 days ahead."""
+    return temperature_forecast(table(spark, folder, "weather_lines"))
+
+
+# A DuckDB statement of the station months, given the lines' rows and origins as ``rows``.
 STATION_MONTHS_SQL = r"""
 WITH days AS (
   SELECT *, TRY_CAST(trim("Date") AS DATE) AS day,

@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 from helpers import BASE, dt, records
+from helpers import lines as log_lines
 
 from feedwright.plans import events, topics
 from feedwright.sources import Topic, create_topic, mirror
@@ -54,6 +55,8 @@ def test_reports_match_sql(spark, data_root, work):
             (events.follow_periods(spark, intake, f"{work}/{folder}-live"),
              events.ONLINE_PERIODS_SQL),
             (events.hourly_trend(table), events.HOURLY_TREND_SQL),
+            (events.power_status(table), events.POWER_STATUS_SQL),
+            (events.active_devices(table), events.ACTIVE_DEVICES_SQL),
         ]:
             columns = ", ".join(
                 f'epoch_us("{c}")' if t == "timestamp" else f'"{c}"' for c, t in got.dtypes)
@@ -112,3 +115,20 @@ def test_topic_reports_match_sql(spark, data_root, folder):
         "key", "value", "unix_micros(updated) updated")
     assert rows_of(notes) == collections.Counter(con.sql(
         f"SELECT key, value, epoch_us(updated) FROM ({topics.LATEST_NOTES_SQL})").fetchall())
+
+
+def test_lost_events_are_whole_usable_and_unsent(spark):
+    from feedwright.plans.device_logs import lost_events
+
+    # Lines made up for the test.
+    good, sent, marked = "7,2026-01-01, Leak ,x", "8,2026-01-01,Leak,x", "9,2026-01-01,Leak,"
+    files = {"b.log": ["\ufeff" + marked, good, good, "# note", ""], "a.log": [sent, good, "5,2026-01-01,\ufffd,x", good.lower(), "\ufeff" + marked],
+             "c.log": [marked, "6,n/a,Leak,x", " ,2026-01-01,Leak,x"]}
+    topic = records(spark, [sent, None, sent])
+    lost = lost_events(log_lines(spark, files), topic)
+    got = {(r.file_name, r.line_no): (bytes(r.value).decode(), r.id, r.Type, r.Message) for r in lost.collect()}
+    assert got == {
+        ("a.log", 2): (good, "7", "leak", "x"), ("a.log", 4): (good.lower(), "7", "leak", "x"),
+        ("a.log", 5): ("\ufeff" + marked, "\ufeff9", "leak", ""), ("b.log", 1): (marked, "9", "leak", "")}
+    again = records(spark, [sent, *(value for value, *_ in got.values())])
+    assert lost_events(log_lines(spark, files), again).count() == 0

@@ -1,9 +1,11 @@
 """Laws of the weather jobs on the sf0.01 recording."""
 
+import datetime as dt
 import math
 
 import duckdb
 import pytest
+from helpers import lines
 from pyspark.sql import functions as F
 
 from feedwright.operators.features import to_number
@@ -131,3 +133,17 @@ def test_station_months_match_sql(spark, data_root, folder, tmp_path):
     assert len(got) == len(once) and set(got) == set(want)
     for key, values in got.items():
         assert values == pytest.approx(want[key])
+
+
+def test_forecast_beats_the_mean_and_sees_no_withheld_day(spark):
+    # Made-up temperatures that follow the seasons; the second table differs on withheld days only.
+    def table(late):
+        day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
+        value = lambda n: late if n >= 1500 - 90 else 50 - 30 * math.cos(n / 365.25 * 2 * math.pi)
+        body = ["Date", *(f"{day(n)},,,{value(n)},,,,," for n in range(1500) if n != 1450)]
+        return lines(spark, {"wx/A/all.csv": body, "wx/B/none.csv": ["Date", "2020-01-01,,,M"], "all.csv": body[:300]})
+
+    forecasts = [{r.date: r.forecast for r in weather.temperature_forecast(table(late)).collect()} for late in (0, "M")]
+    assert forecasts[0] == forecasts[1] and len(forecasts[0]) == 89
+    truth = {d: 50 - 30 * math.cos((d - dt.date(2020, 1, 1)).days / 365.25 * 2 * math.pi) for d in forecasts[0]}
+    assert max(abs(truth[d] - f) for d, f in forecasts[0].items()) < 7
