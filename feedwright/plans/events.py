@@ -98,7 +98,8 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, f"{folder}/part=quarantine", QUARANTINE)
 
 
-def _taken_in(spark: SparkSession, folder: str, job: str) -> str:
+def taken_in(spark: SparkSession, folder: str, job: str) -> str:
+    """A new folder for ``job`` with the event table and quarantine of the recording in ``folder``."""
     intake = f"{scratch_path(spark, job)}/intake"
     take_in(table(spark, folder, "sensor_records"), intake)
     return intake
@@ -106,7 +107,7 @@ def _taken_in(spark: SparkSession, folder: str, job: str) -> str:
 
 def sensor_event_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Event table and quarantine of the sensor topic together, one row per record."""
-    intake = _taken_in(spark, folder, "sensor_event_intake")
+    intake = taken_in(spark, folder, "sensor_event_intake")
     events = event_table(spark, intake).unionByName(
         quarantine(spark, intake), allowMissingColumns=True)
     return events.select(*PLACE, *SENSOR_EVENT.names, "reason", "raw")
@@ -157,7 +158,7 @@ def status_history(events: DataFrame) -> DataFrame:
 
 def sensor_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which Message held from when until when, for every device and Type."""
-    return status_history(event_table(spark, _taken_in(spark, folder, "sensor_status_history")))
+    return status_history(event_table(spark, taken_in(spark, folder, "sensor_status_history")))
 
 
 # ------------------------------------------------------------- power status
@@ -183,7 +184,7 @@ def power_status(events: DataFrame, kind: str = "power") -> DataFrame:
 
 def event_power_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every event beside the power status that its device had last reported."""
-    return power_status(event_table(spark, _taken_in(spark, folder, "event_power_status")))
+    return power_status(event_table(spark, taken_in(spark, folder, "event_power_status")))
 
 
 # ----------------------------------------------------------- active devices
@@ -211,7 +212,7 @@ def active_devices(events: DataFrame) -> DataFrame:
 
 def active_device_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How many devices report each Type per day, week and four weeks."""
-    return active_devices(event_table(spark, _taken_in(spark, folder, "active_device_trend")))
+    return active_devices(event_table(spark, taken_in(spark, folder, "active_device_trend")))
 
 
 # ----------------------------------------------------------- online periods
@@ -258,7 +259,7 @@ def follow_periods(spark: SparkSession, intake: str, work: str,
 
 def device_online_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Online periods of every device, split where it was silent for over a day."""
-    intake = _taken_in(spark, folder, "device_online_periods")
+    intake = taken_in(spark, folder, "device_online_periods")
     if "part=events" not in folder_names(spark, intake):
         return spark.createDataFrame([], PERIODS)
     return follow_periods(spark, intake, scratch_path(spark, "device_online_periods"))
@@ -282,7 +283,7 @@ def hourly_trend(events: DataFrame, hours: int = 168) -> DataFrame:
 
 def sensor_hourly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Events per Type and hour of event time, beside the week before."""
-    return hourly_trend(event_table(spark, _taken_in(spark, folder, "sensor_hourly_trend")))
+    return hourly_trend(event_table(spark, taken_in(spark, folder, "sensor_hourly_trend")))
 
 
 # DuckDB statements of what the jobs above return, given the event table as ``events``.
