@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.texts import LOWER, chunks, mixed, packed, row_key
 from feedwright.plans.common import table
+from feedwright.session import scratch_path
 
 #: Phrases that name a license; where all words stand consecutively, the label holds.
 PHRASES = {
@@ -120,32 +118,36 @@ def _aligned(words: list[int], template: list[int]) -> tuple[int, int, int]:
     return most
 
 
-def _quotes(words: np.ndarray, votes: dict[int, dict[int, set[int]]], patterns: list[tuple[str, bool, list[int]]]) -> Iterator[tuple]:
-    """Label, exactness, first word, number of words and coverage of each match in the ``words`` of one text.
-
-    ``votes`` has, by pattern and diagonal, the positions of the pattern's k-grams that were found.
-    """
+def _verified(words: np.ndarray, spans: list[dict], patterns: list[tuple[str, list[int]]]) -> Iterator[tuple]:
+    """Label, first word, number of words and coverage of each of the ``spans`` that holds, where the best are taken first."""
     quoted = []
-    for number, diagonals in votes.items():
-        label, exact, pattern = patterns[number]
-        if exact:
-            yield from ((label, True, at, len(pattern), 1.0) for at, found in diagonals.items() if len(found) == len(pattern) - GRAM + 1)
-            continue
-        order = sorted(diagonals)
-        ends = [i for i in range(1, len(order)) if order[i] - order[i - 1] > DRIFT]
-        for a, b in zip([0, *ends], [*ends, len(order)]):
-            covered = {position + k for d in order[a:b] for position in diagonals[d] for k in range(GRAM)}
-            if len(covered) >= VOTES * len(pattern):
-                start = max(order[a], 0)
-                same, first, last = _aligned(words[start:order[b - 1] + len(pattern)].tolist(), pattern)
-                if same >= COVERAGE * len(pattern):
-                    quoted.append((-same, -same / len(pattern), label, start + first, start + last))
+    for span in spans:
+        label, pattern = patterns[span["pattern"]]
+        same, first, last = _aligned(words[span["start"]:span["end"]].tolist(), pattern)
+        if same >= COVERAGE * len(pattern):
+            quoted.append((-same, -same / len(pattern), label, span["start"] + first, span["start"] + last))
     taken = set()
     for _, coverage, label, first, last in sorted(quoted):
         span = range(first, last + 1)
         if taken.isdisjoint(span):
             taken.update(span)
-            yield label, False, first, len(span), -coverage
+            yield label, first, len(span), -coverage
+
+
+def word_grams(docs: DataFrame) -> DataFrame:
+    """Every word k-gram of ``docs`` (``k1``, ``k2``, ``text``): ``k1``, ``k2``, its first word ``at`` and its hash ``gram``."""
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "text"):
+            words, first = _words(part.column("text"))
+            grams = _grams(words)
+            at = np.arange(len(grams))
+            text = np.searchsorted(first, at, "right") - 1
+            whole = at + GRAM <= first[text + 1]
+            at, text = at[whole], text[whole]
+            yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(text)) for c in ("k1", "k2")),
+                                              pa.array(at - first[text]), pa.array(grams[whole].view(np.int64))], ["k1", "k2", "at", "gram"])
+
+    return docs.select("k1", "k2", "text").mapInArrow(listed, "k1 bigint, k2 bigint, at bigint, gram bigint")
 
 
 def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
@@ -155,46 +157,56 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, template
     Returns ``k1``, ``k2``, ``label``, ``exact`` (a whole phrase), ``first_word``,
     ``words`` and ``coverage``, the share of the template's words that were found.
 
-    All word k-grams of the texts are looked up among those of the templates.  Hits
+    All word k-grams of the texts are joined with those of the templates.  Hits
     with the same offset between text and template form a diagonal; diagonals next to
     each other are merged, since words that were added or left out shift the rest.
     A phrase has to be whole on one diagonal.  Templates and notices are then compared
     with the text word by word and need ``COVERAGE``; where several fit the same
     words, the one with most words in common holds, or else the one with fewest missing.
     """
+    spark = docs.sparkSession
     named = [(text, label, True) for text, label in phrases.items()]
     named += [(text, label, False) for label, text in templates.items()] + [(text, label, False) for text, label in notices.items()]
-    patterns, places = [], defaultdict(list)
+    patterns, places = [], []
     for number, (text, label, exact) in enumerate(named):
         words = _words(pa.array([text]))[0]
-        patterns.append((label, exact, words.tolist()))
-        for position, gram in enumerate(_grams(words).tolist()):
-            places[gram].append((number, position))
-    known = np.array(sorted(places), np.uint64)
-
-    def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        patterns.append((label, words.tolist()))
+        places += [(gram, number, position, label, exact, len(words)) for position, gram in enumerate(_grams(words).view(np.int64).tolist())]
+    known = spark.createDataFrame(places, "gram bigint, pattern int, position int, label string, exact boolean, length int")
+
+    match = ["k1", "k2", "pattern", "label", "exact", "length"]
+    diagonals = (word_grams(docs).join(F.broadcast(known), "gram")  # as large as the templates, whatever the texts
+                 .groupBy(*match, (F.col("at") - F.col("position")).alias("diagonal")).agg(F.collect_set("position").alias("found")))
+    in_text = Window.partitionBy(*match).orderBy("diagonal")
+    apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_text) > DRIFT), F.lit(True))
+    merged = (diagonals.withColumn("apart", apart.cast("int")).withColumn("nth", F.sum("apart").over(in_text))
+              .withColumn("position", F.explode("found")).groupBy(*match, "nth")
+              .agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), F.collect_set("position").alias("found")))
+    covered = F.size(F.array_distinct(F.flatten(F.transform("found", lambda p: F.sequence(p, p + (GRAM - 1))))))
+    wanted = F.when(F.col("exact"), F.col("length")).otherwise(VOTES * F.col("length"))
+    # Written, so that its size is known when it is joined with the texts: only a small one is sent to all tasks.
+    path = scratch_path(spark, "license-candidates")
+    merged.where(covered >= wanted).select(*match, "low", "high").write.parquet(path)
+    candidates = spark.read.parquet(path)
+
+    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             words, first = _words(part.column("text"))
-            grams = _grams(words)
-            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams) if len(known) else np.empty(0, int)
-            text = np.searchsorted(first, at, "right") - 1
-            whole = at + GRAM <= first[text + 1]
-            at, text = at[whole], text[whole]
-            rows = []
-            for row, hits in groupby(zip(text.tolist(), (at - first[text]).tolist(), grams[at].tolist()), itemgetter(0)):
-                votes = defaultdict(lambda: defaultdict(set))
-                for _, word, gram in hits:
-                    for number, position in places[gram]:
-                        votes[number][word - position].add(position)
-                rows += [(row, *quote) for quote in _quotes(words[first[row]:first[row + 1]], votes, patterns)]
+            rows = [(row, *quote) for row, spans in enumerate(part.column("spans").to_pylist())
+                    for quote in _verified(words[first[row]:first[row + 1]], spans, patterns)]
             if rows:
                 row, *values = zip(*rows)
                 keys = [part.column(c).take(pa.array(row)) for c in ("k1", "k2")]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, values)],
-                                                 ["k1", "k2", "label", "exact", "first_word", "words", "coverage"])
-
-    kinds = "k1 bigint, k2 bigint, label string, exact boolean, first_word bigint, words bigint, coverage double"
-    return docs.select("k1", "k2", "text").mapInArrow(matched, kinds).distinct()
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, values)], ["k1", "k2", "label", "first_word", "words", "coverage"])
+
+    spans = candidates.where("not exact").groupBy("k1", "k2").agg(F.collect_list(F.struct(
+        "pattern", F.greatest("low", F.lit(0)).alias("start"), (F.col("high") + F.col("length")).alias("end"))).alias("spans"))
+    quoted = docs.select("k1", "k2", "text").join(spans, ["k1", "k2"]).mapInArrow(
+        verified, "k1 bigint, k2 bigint, label string, first_word bigint, words bigint, coverage double").distinct()
+    columns = lambda exact, *rest: ("k1", "k2", "label", F.lit(exact).alias("exact"), *rest)
+    return candidates.where("exact").select(*columns(
+        True, F.col("low").alias("first_word"), F.col("length").cast("long").alias("words"), F.lit(1.0).alias("coverage"))).unionByName(
+        quoted.select(*columns(False, "first_word", "words", "coverage")))
 
 
 def license_labels(docs: DataFrame, id_column: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,

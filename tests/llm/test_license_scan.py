@@ -2,7 +2,7 @@ import random
 import re
 
 from feedwright.llm import license_scan
-from feedwright.llm.license_scan import PHRASES, TEMPLATES
+from feedwright.llm.license_scan import NOTICES, PHRASES, TEMPLATES
 
 SCHEMA = "doc_id long, text string, gram string, k1 int"
 
@@ -39,8 +39,8 @@ def test_edited_license_texts_are_found(spark):
     assert {r.doc_id: (r.labels, r.n_base) for r in found.collect()} == {0: ("bsd", 0), 1: ("", 0), 2: ("", 0), 3: ("mit", 0)}
 
 
-def labels(spark, texts):
-    found = license_scan.license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+def labels(spark, texts, **patterns):
+    found = license_scan.license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), **patterns)
     return [r.labels for r in sorted(found.collect())]
 
 
@@ -59,5 +59,34 @@ def test_licenses_that_differ_by_a_word_are_told_apart(spark):
     assert labels(spark, texts) == list(texts.values())
 
 
+def in_common(words, template):
+    """Most words of ``template`` that ``words`` have in the same order."""
+    row = [0] * (len(template) + 1)
+    for word in words:
+        before = row
+        row = [0]
+        for j, wanted in enumerate(template):
+            row.append(before[j] + 1 if word == wanted else max(before[j + 1], row[j]))
+    return row[-1]
+
+
+def test_quotes_match_a_search_of_every_window(spark):
+    """A text made of one edited template has the label of the template that shares most words with it."""
+    rng = random.Random(8)
+    known = [(text.split(), label) for label, text in TEMPLATES.items()] + [(text.split(), label) for text, label in NOTICES.items()]
+    texts, want = [], []
+    for pattern, _ in known:
+        for _ in range(3):
+            words = list(pattern)
+            if len(words) > 12:
+                at = rng.randrange(4, len(words) - 4)
+                words[at:at + rng.randint(0, 1)] = rng.choice([[], ["inserted"], ["two", "more"]])
+            fits = [(same, same / len(p), label) for p, label in known if (same := in_common(words, p)) >= 0.8 * len(p)]
+            best = max(fit[:2] for fit in fits)
+            texts.append(" ".join(["lead"] * rng.randint(0, 9) + words + ["tail"] * rng.randint(0, 9)))
+            want.append({label for *fit, label in fits if tuple(fit) == best})
+    assert all(got in fits for got, fits in zip(labels(spark, texts, phrases={}), want, strict=True))
+
+
 def test_no_documents(spark):
     assert license_scan.license_labels(spark.createDataFrame([], SCHEMA)).collect() == []
