@@ -169,11 +169,11 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
     """Counts and verdict for every document.
 
     Returns ``k1`` and ``k2`` (hashes of id and text), ``id``, the counts,
-    ``base_failed`` (too few words, or too many of them repeated), ``distance``
-    and ``kept``.  A document is kept if it passes the base rules, doesn't repeat too
-    many of its lines and is no outlier among those of its language and source.
-    Languages and sources may be null; where there are too few documents to
-    compare with, ``distance`` is null and the other rules decide.
+    ``base_failed`` (too few words, or too many of them repeated), ``distance``,
+    ``kept`` and ``varied``.  A document is kept if it passes the base rules and is no
+    outlier among those of its language and source; it is varied if it doesn't repeat
+    too many of its lines.  Languages and sources may be null; where there are too few
+    documents to compare with, ``distance`` is null and the base rules decide.
     """
     work_root(docs.sparkSession)
     named = docs.select(*row_key(id_column, text), F.col(id_column).alias("id"), F.col(text).alias("text"),
@@ -185,13 +185,13 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
     together = far.unionByName(rows.where("group is null"), allowMissingColumns=True)
     inlier = F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
     varied = 100 * F.col("n_dup_lines") <= MOST_REPEATED_LINES * (F.col("n_lines") + 5)
-    return together.withColumn("kept", ~F.col("base_failed") & varied & inlier).drop("group", *MEASURES)
+    return together.withColumns({"kept": ~F.col("base_failed") & inlier, "varied": varied}).drop("group", *MEASURES)
 
 
 def passing_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",
                       source: str = "source") -> DataFrame:
-    """The rows of ``docs`` that :func:`judged` keeps."""
-    kept = judged(docs, id_column, text, lang, source).where("kept").select("k1", "k2").distinct()
+    """The rows of ``docs`` that :func:`judged` keeps and finds varied."""
+    kept = judged(docs, id_column, text, lang, source).where("kept and varied").select("k1", "k2").distinct()
     named = docs.select(F.struct("*").alias("row"), *row_key(id_column, text))
     return named.join(kept, ["k1", "k2"], "left_semi").select("row.*")
 

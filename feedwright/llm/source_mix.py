@@ -117,7 +117,11 @@ def five_two_one(sources: list) -> list[float]:
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn, and the shards they go to.
+
+    ``shards`` lists them comma-joined, one for each time that the document is taken.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return planned_mix(docs, word_count(), five_two_one).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"),
+        F.array_join(F.col("shards").cast("array<string>"), ",").alias("shards"))

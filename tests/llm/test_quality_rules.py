@@ -35,13 +35,14 @@ def test_counts_and_outliers(spark):
     got = Counter((r.id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in found)
     assert got == Counter((r[0], *plain_counts(r[1])) for r in rows)
     kept = {r.id: r.kept for r in found}
+    assert all(r.kept == (not r.base_failed and (r.distance is None or r.distance <= rules.CUTOFF)) for r in found)
     assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) for r in found)
     first = len(texts)
     assert all(kept[i] for i in range(first, first + len(clean)))
     assert not any(kept[i] for i in range(first + len(clean), first + len(clean) + len(junk)))
     passing = rules.passing_documents(spark.createDataFrame(rows, SCHEMA))
     assert passing.columns == ["doc_id", "text", "lang", "source", "n_words", "distance"]
-    assert passing.count() == sum(r.kept for r in found)
+    assert passing.count() == sum(r.kept and r.varied for r in found)
 
 
 def test_symbols_between_words_and_repeated_lines(spark):

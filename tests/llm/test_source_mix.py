@@ -47,6 +47,17 @@ def test_mix_comes_near_its_targets(spark):
     assert whole.columns == docs.columns and whole.count() == sum(len(r.shards) for r in found)
 
 
+def test_report_names_a_shard_for_each_time_taken(spark, tmp_path):
+    spark.createDataFrame(made_up_documents(), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    dealt = {}
+    for r in mix.mix_report(spark, str(tmp_path)).collect():
+        shards = [int(s) for s in r.shards.split(",") if s]
+        assert r.taken == r.size * len(shards)
+        for shard in shards:
+            dealt[shard] = dealt.get(shard, 0) + r.size
+    assert set(dealt) == set(range(64))
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix.mixed_documents(empty, mix.word_count(), mix.five_two_one).collect() == []
