@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.texts import LOWER, chunks, mixed, packed, row_key
 from feedwright.plans.common import table
-from feedwright.session import scratch_path
 
 #: Phrases that name a license; where all words stand consecutively, the label holds.
 PHRASES = {
@@ -63,6 +62,9 @@ NOTICES = {
 #: Words of a k-gram; no phrase, template or notice is shorter.
 GRAM = 3
 
+#: Words that are handed on together.
+BLOCK = 64
+
 #: Diagonals at most so far apart belong to one match: words were added or left out between them.
 DRIFT = 3
 
@@ -118,12 +120,15 @@ def _aligned(words: list[int], template: list[int]) -> tuple[int, int, int]:
     return most
 
 
-def _verified(words: np.ndarray, spans: list[dict], patterns: list[tuple[str, list[int]]]) -> Iterator[tuple]:
-    """Label, first word, number of words and coverage of each of the ``spans`` that holds, where the best are taken first."""
+def _verified(spans: list[dict], patterns: list[tuple[str, bool, list[int]]]) -> Iterator[tuple]:
+    """Label, exactness, first word, number of words and coverage of each of a text's ``spans`` that holds, the best taken first."""
     quoted = []
     for span in spans:
-        label, pattern = patterns[span["pattern"]]
-        same, first, last = _aligned(words[span["start"]:span["end"]].tolist(), pattern)
+        label, exact, pattern = patterns[span["pattern"]]
+        if exact:
+            yield label, True, span["start"], len(pattern), 1.0
+            continue
+        same, first, last = _aligned(span["words"], pattern)
         if same >= COVERAGE * len(pattern):
             quoted.append((-same, -same / len(pattern), label, span["start"] + first, span["start"] + last))
     taken = set()
@@ -131,23 +136,37 @@ def _verified(words: np.ndarray, spans: list[dict], patterns: list[tuple[str, li
         span = range(first, last + 1)
         if taken.isdisjoint(span):
             taken.update(span)
-            yield label, first, len(span), -coverage
+            yield label, False, first, len(span), -coverage
+
 
+def word_blocks(docs: DataFrame, reach: int) -> DataFrame:
+    """The texts of ``docs`` (``k1``, ``k2``, ``text``) in blocks of ``BLOCK`` words.
 
-def word_grams(docs: DataFrame) -> DataFrame:
-    """Every word k-gram of ``docs`` (``k1``, ``k2``, ``text``): ``k1``, ``k2``, its first word ``at`` and its hash ``gram``."""
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Returns ``k1``, ``k2``, the block's first word ``at``, ``grams`` with the hash of the
+    k-gram that starts at each of its words, and ``words`` with the hashes of the words
+    themselves and of ``reach`` more on both sides.  Places outside the text hold 0.
+    """
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             words, first = _words(part.column("text"))
-            grams = _grams(words)
-            at = np.arange(len(grams))
-            text = np.searchsorted(first, at, "right") - 1
-            whole = at + GRAM <= first[text + 1]
-            at, text = at[whole], text[whole]
-            yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(text)) for c in ("k1", "k2")),
-                                              pa.array(at - first[text]), pa.array(grams[whole].view(np.int64))], ["k1", "k2", "at", "gram"])
+            grams = np.zeros_like(words)
+            grams[:max(len(words) - GRAM + 1, 0)] = _grams(words)
+            blocks = -(-np.diff(first) // BLOCK)
+            texts = np.repeat(np.arange(len(blocks)), blocks)
+            starts = (np.arange(len(texts)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
+            for i in range(0, len(texts), 8192):
+                text, at = texts[i:i + 8192], starts[i:i + 8192]
+
+                def around(values: np.ndarray, before: int, short: int) -> pa.Array:
+                    index = (first[text] + at)[:, None] + np.arange(-before, BLOCK + before)
+                    inside = (index >= first[text][:, None]) & (index < first[text + 1][:, None] - short)
+                    found = np.where(inside, values[np.clip(index, 0, len(values) - 1)], np.uint64(0)).view(np.int64)
+                    return pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(text)) for c in ("k1", "k2")), pa.array(at),
+                                                  around(grams, 0, GRAM - 1), around(words, reach, 0)], ["k1", "k2", "at", "grams", "words"])
 
-    return docs.select("k1", "k2", "text").mapInArrow(listed, "k1 bigint, k2 bigint, at bigint, gram bigint")
+    return docs.select("k1", "k2", "text").mapInArrow(cut, "k1 bigint, k2 bigint, at bigint, grams array<bigint>, words array<bigint>")
 
 
 def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
@@ -164,49 +183,47 @@ def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, template
     with the text word by word and need ``COVERAGE``; where several fit the same
     words, the one with most words in common holds, or else the one with fewest missing.
     """
-    spark = docs.sparkSession
     named = [(text, label, True) for text, label in phrases.items()]
     named += [(text, label, False) for label, text in templates.items()] + [(text, label, False) for text, label in notices.items()]
     patterns, places = [], []
     for number, (text, label, exact) in enumerate(named):
         words = _words(pa.array([text]))[0]
-        patterns.append((label, words.tolist()))
-        places += [(gram, number, position, label, exact, len(words)) for position, gram in enumerate(_grams(words).view(np.int64).tolist())]
-    known = spark.createDataFrame(places, "gram bigint, pattern int, position int, label string, exact boolean, length int")
-
-    match = ["k1", "k2", "pattern", "label", "exact", "length"]
-    diagonals = (word_grams(docs).join(F.broadcast(known), "gram")  # as large as the templates, whatever the texts
-                 .groupBy(*match, (F.col("at") - F.col("position")).alias("diagonal")).agg(F.collect_set("position").alias("found")))
+        patterns.append((label, exact, words.view(np.int64).tolist()))
+        places += [(gram, number, position, exact, len(words)) for position, gram in enumerate(_grams(words).view(np.int64).tolist())]
+    known = docs.sparkSession.createDataFrame(places, "gram bigint, pattern int, position int, exact boolean, length int")
+    reach = max((len(words) for *_, words in patterns), default=0)
+
+    match = ["k1", "k2", "pattern", "exact", "length"]
+    hits = (word_blocks(docs, reach).select("k1", "k2", "at", "words", F.posexplode("grams").alias("nth", "gram"))
+            .join(F.broadcast(known), "gram"))  # as large as the templates, whatever the texts
+    # The words that lie opposite the template are the same for all hits of a diagonal.
+    opposite = F.slice("words", F.col("nth") - F.col("position") + reach + 1, F.col("length"))
+    diagonals = hits.groupBy(*match, (F.col("at") + F.col("nth") - F.col("position")).alias("diagonal")).agg(
+        F.collect_set("position").alias("found"), F.first(opposite).alias("words"))
     in_text = Window.partitionBy(*match).orderBy("diagonal")
+    ahead = F.lead("diagonal").over(in_text) - F.col("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_text) > DRIFT), F.lit(True))
-    merged = (diagonals.withColumn("apart", apart.cast("int")).withColumn("nth", F.sum("apart").over(in_text))
-              .withColumn("position", F.explode("found")).groupBy(*match, "nth")
-              .agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), F.collect_set("position").alias("found")))
+    own = F.when(ahead <= DRIFT, ahead.cast("int")).otherwise(F.col("length"))
+    merged = (diagonals.withColumns({"apart": apart.cast("int"), "own": own}).withColumn("run", F.sum("apart").over(in_text))
+              .groupBy(*match, "run").agg(
+                  F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
+                  F.array_sort(F.collect_list(F.struct("diagonal", F.slice("words", F.lit(1), F.col("own")).alias("words")))).alias("pieces")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("found", lambda p: F.sequence(p, p + (GRAM - 1))))))
     wanted = F.when(F.col("exact"), F.col("length")).otherwise(VOTES * F.col("length"))
-    # Written, so that its size is known when it is joined with the texts: only a small one is sent to all tasks.
-    path = scratch_path(spark, "license-candidates")
-    merged.where(covered >= wanted).select(*match, "low", "high").write.parquet(path)
-    candidates = spark.read.parquet(path)
+    spans = merged.where(covered >= wanted).groupBy("k1", "k2").agg(F.collect_list(F.struct(
+        "pattern", "start", F.flatten("pieces.words").alias("words"))).alias("spans"))
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text"):
-            words, first = _words(part.column("text"))
-            rows = [(row, *quote) for row, spans in enumerate(part.column("spans").to_pylist())
-                    for quote in _verified(words[first[row]:first[row + 1]], spans, patterns)]
+        for part in batches:
+            rows = [(row, *quote) for row, found in enumerate(part.column("spans").to_pylist()) for quote in _verified(found, patterns)]
             if rows:
                 row, *values = zip(*rows)
                 keys = [part.column(c).take(pa.array(row)) for c in ("k1", "k2")]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, values)], ["k1", "k2", "label", "first_word", "words", "coverage"])
-
-    spans = candidates.where("not exact").groupBy("k1", "k2").agg(F.collect_list(F.struct(
-        "pattern", F.greatest("low", F.lit(0)).alias("start"), (F.col("high") + F.col("length")).alias("end"))).alias("spans"))
-    quoted = docs.select("k1", "k2", "text").join(spans, ["k1", "k2"]).mapInArrow(
-        verified, "k1 bigint, k2 bigint, label string, first_word bigint, words bigint, coverage double").distinct()
-    columns = lambda exact, *rest: ("k1", "k2", "label", F.lit(exact).alias("exact"), *rest)
-    return candidates.where("exact").select(*columns(
-        True, F.col("low").alias("first_word"), F.col("length").cast("long").alias("words"), F.lit(1.0).alias("coverage"))).unionByName(
-        quoted.select(*columns(False, "first_word", "words", "coverage")))
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, values)],
+                                                 ["k1", "k2", "label", "exact", "first_word", "words", "coverage"])
+
+    return spans.mapInArrow(
+        verified, "k1 bigint, k2 bigint, label string, exact boolean, first_word bigint, words bigint, coverage double")
 
 
 def license_labels(docs: DataFrame, id_column: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
