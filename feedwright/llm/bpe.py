@@ -30,6 +30,9 @@ REMEMBERED = 1 << 18
 #: Symbols that a long word is read by; more than the lookahead.
 BLOCK = 1 << 12
 
+#: Characters, or ids, that a long text is read by.
+PIECE = 1 << 16
+
 
 def _byte_letters() -> list[str]:
     """The visible character that stands for each byte in a byte-level vocabulary."""
@@ -42,6 +45,18 @@ _SUFFIXES = "'s|'t|'re|'ve|'m|'ll|'d"
 _WORDS = regex.compile(_SUFFIXES + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: The same for lower-case ASCII, where this search is faster.
 _PLAIN_WORDS = re.compile(_SUFFIXES + r"|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+_SPACE = regex.compile(r"\s")
+#: How a word of letters, and one of signs, may go on.
+_MORE_LETTERS, _MORE_SIGNS = regex.compile(r"\p{L}*"), regex.compile(r"[^\s\p{L}\p{N}]*")
+#: Characters that may be composed with the one before them.
+_JOINED = regex.compile(r"[\p{M}\u1160-\u11FF]*")
+
+
+def _plain(text: str) -> str:
+    """``text`` composed and in lower case, letter by letter: no final form of sigma."""
+    if not unicodedata.is_normalized("NFC", text):
+        text = unicodedata.normalize("NFC", text)
+    return text.replace("Σ", "σ").lower()
 
 
 def lookahead(merges: list[tuple[str, str]]) -> int:
@@ -71,8 +86,8 @@ class Encoder(dict):
     composed (NFC) and lower-cased, and white space is dropped.  A word is looked
     up or encoded on its own.  Letters that only the newest Unicode versions have may
     be split from words differently than in the library that the file is made for.
-    Memory is bounded by ``REMEMBERED`` words, and by
-    ``BLOCK`` symbols for a word of any length.
+    Memory beyond the text is bounded by ``REMEMBERED`` words, ``PIECE`` characters
+    of a text of any length, and ``BLOCK`` symbols of a word of any length.
     """
 
     def __init__(self, path: str):
@@ -160,22 +175,78 @@ class Encoder(dict):
             self[part] = ids
         return ids
 
-    def _words(self, text: str) -> Iterator[bytes]:
-        if not unicodedata.is_normalized("NFC", text):
-            text = unicodedata.normalize("NFC", text)
-        # Letters are lower-cased one by one: no final form of sigma.
+    def _words(self, text: str) -> bytes:
         # No word has white space in it, so the parts between spaces can be looked up first.
-        return map(self.__getitem__, text.replace("Σ", "σ").lower().replace("\n", " ").split(" "))
+        return b"".join(map(self.__getitem__, _plain(text).replace("\n", " ").split(" ")))
+
+    def _rest_of_word(self, word: str, pieces: Iterator[str], after: list[str]) -> Iterator[int]:
+        """Symbols of a word that begins with ``word`` and may go on in ``pieces``.
+
+        What the last piece read holds after the word is added to ``after``.
+        """
+        goes_on = _MORE_LETTERS if _MORE_LETTERS.fullmatch(word) else _MORE_SIGNS
+        piece = more = word
+        while piece and len(more) == len(piece):
+            raw = more.encode()
+            piece = next(pieces, "")
+            more = goes_on.match(piece)[0]
+            yield from map(self.inner.__getitem__, raw if more else raw[:-1])
+        if more:
+            raw = more.encode()
+            yield from map(self.inner.__getitem__, raw[:-1])
+        yield self.last[raw[-1]]
+        after.append(piece[len(more):])
+
+    def _unbroken(self, text: str, start: int, end: int) -> Iterator[bytes]:
+        """Ids of ``text[start:end]``, which has no white space."""
+        def plain_pieces() -> Iterator[str]:
+            at = start
+            while at < end:
+                cut = _JOINED.match(text, min(at + PIECE, end), end).end()
+                yield _plain(text[at:cut])
+                at = cut
+
+        pieces, held = plain_pieces(), ""
+        for piece in pieces:
+            words = _WORDS.findall(held + piece)
+            # What follows may lengthen the last word, or make one of the last two: ' and r become 're.
+            sure = -1 if len(words[-1]) > BLOCK else -2
+            yield b"".join(map(self.__getitem__, words[:sure]))
+            held = "".join(words[sure:])
+            if sure == -1:
+                after: list[str] = []
+                for token in self.stream(self._rest_of_word(held, pieces, after)):
+                    yield token.to_bytes(4, "little")
+                held = after[0]
+        yield b"".join(map(self.__getitem__, _WORDS.findall(held)))
+
+    def _between(self, text: str, start: int, end: int) -> Iterator[bytes]:
+        """Ids of ``text[start:end]``, which has no special token, cut before white space."""
+        while end - start > PIECE:
+            cut = max(text.rfind(space, start + 1, start + PIECE) for space in " \n")
+            if cut > 0:
+                yield self._words(text[start:cut])
+            else:
+                start += bool(_SPACE.match(text, start))
+                space = _SPACE.search(text, start, end)
+                cut = space.start() if space else end
+                yield from self._unbroken(text, start, cut)
+            start = cut
+        yield self._words(text[start:end])
+
+    def pieces(self, text: str) -> Iterator[bytes]:
+        """The ids of ``text`` as little-endian unsigned 32-bit numbers, piece by piece."""
+        at = 0
+        if "<|" in text:
+            for found in self.special_pattern.finditer(text):
+                yield from self._between(text, at, found.start())
+                yield self.special[found[0]].to_bytes(4, "little")
+                at = found.end()
+        yield from self._between(text, at, len(text))
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if "<|" not in text:
-            return b"".join(self._words(text))
-        out, at = [], 0
-        for found in self.special_pattern.finditer(text):
-            out += [*self._words(text[at:found.start()]), np.uint32(self.special[found[0]]).tobytes()]
-            at = found.end()
-        return b"".join([*out, *self._words(text[at:])])
+        """All ids of ``text`` at once; see :meth:`pieces`."""
+        return b"".join(self.pieces(text))
 
 
 class Decoder:
@@ -203,6 +274,20 @@ class Decoder:
             self.state.reset()
         return text
 
+    def stream(self, pieces: Iterable[bytes]) -> Iterator[str]:
+        """The text of all ids in ``pieces``, piece by piece, without the space after its last word."""
+        space = ""
+        for ids in pieces:
+            text = space + self.feed(np.frombuffer(ids, "<u4").tolist())
+            space = " " * text.endswith(" ")
+            yield text.removesuffix(" ")
+        yield (space + self.feed([], last=True)).removesuffix(" ")
+
+    def text(self, ids: bytes | np.ndarray) -> str:
+        """The whole text of packed 32-bit ``ids``."""
+        ids = memoryview(ids).cast("B")
+        return "".join(self.stream(ids[at:at + 4 * PIECE] for at in range(0, len(ids), 4 * PIECE)))
+
 
 @lru_cache(2)
 def encoder(path: str) -> Encoder:
@@ -235,8 +320,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", name: str = "to
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             made = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)]
             if decoder:
-                texts = (decoder.feed(np.frombuffer(i, "<u4").tolist(), last=True).removesuffix(" ") for i in ids)
-                made.append(pa.array(texts, pa.string()))
+                made.append(pa.array(map(decoder.text, ids), pa.string()))
             yield pa.RecordBatch.from_arrays([*part.columns, *made], ["row", "text", "tokens", "decoded"][:2 + len(made)])
 
     rest = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others))
@@ -255,7 +339,7 @@ def decode_tokens(docs: DataFrame, path: str, tokens: str = "tokens", name: str
         for part in batches:
             ids = part.column("tokens").flatten().to_numpy()
             ends = np.cumsum(pc.fill_null(pc.list_value_length(part.column("tokens")), 0).to_numpy()).tolist()
-            texts = [decoder.feed(ids[a:b].tolist(), last=True).removesuffix(" ") for a, b in zip([0, *ends], ends)]
+            texts = [decoder.text(ids[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != name)).alias("row"), F.col(tokens).alias("tokens"))
@@ -270,13 +354,23 @@ def token_report(spark: SparkSession, folder: str, path: str | None = None) -> D
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(path)
         decoder = Decoder(codec, spaced=True)
-        sha = lambda raw: hashlib.sha256(raw).hexdigest()
+
+        def row(text: str) -> tuple[int, str, str]:
+            size, of_ids, of_text = 0, hashlib.sha256(), hashlib.sha256()
+
+            def ids() -> Iterator[bytes]:
+                nonlocal size
+                for piece in codec.pieces(text):
+                    size += len(piece) // 4
+                    of_ids.update(piece)
+                    yield piece
+
+            for decoded in decoder.stream(ids()):
+                of_text.update(decoded.encode())
+            return size, of_ids.hexdigest(), of_text.hexdigest()
+
         for part in chunks(batches, "text"):
-            rows = []
-            for text in part.column("text").to_pylist():
-                ids = codec.encode(text or "")
-                decoded = decoder.feed(np.frombuffer(ids, "<u4").tolist(), last=True).removesuffix(" ")
-                rows.append((len(ids) // 4, sha(ids), sha(decoded.encode())))
+            rows = [row(text.as_py() or "") for text in part.column("text")]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows))],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 

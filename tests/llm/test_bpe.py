@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -44,6 +45,38 @@ def test_tokens_are_stable_after_the_lookahead():
         assert list(codec.stream(word, 2 * codec.lookahead)) == codec._merge(word)
 
 
+def test_long_texts_in_pieces_give_the_same_ids(library, monkeypatch):
+    monkeypatch.setattr(bpe, "PIECE", 7)
+    monkeypatch.setattr(bpe, "BLOCK", 5)
+    codec = bpe.Encoder(bpe.vocabulary())
+    decoder = bpe.Decoder(codec, spaced=True)
+    texts = made_up_texts()
+    texts += ["".join(t.split()) for t in texts] + ["e\u0301" * 30, "\u1112\u1161\u11ab" * 9, "don't" * 9, "\t\t" + "we're" * 9, "!" * 30 + "'s"]
+    for text in texts:
+        ids = codec.encode(text)
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == want, text[:80]
+        assert decoder.text(ids) == library.decode(want, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize("part", ["some words, ", "ha", "don't2", "中文。"])
+def test_working_memory_does_not_grow_with_the_text(part):
+    codec = bpe.Encoder(bpe.vocabulary())
+    decoder = bpe.Decoder(codec)
+
+    def peak(length):
+        text = part * (length // len(part))
+        tracemalloc.start()
+        for _ in decoder.stream(codec.pieces(text)):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1000)
+    assert peak(4 * bpe.PIECE) < 1.2 * peak(2 * bpe.PIECE) + 100_000
+
+
 def test_decoding_byte_by_byte_gives_the_words():
     codec = bpe.Encoder(bpe.vocabulary())
     decoder = bpe.Decoder(codec)
