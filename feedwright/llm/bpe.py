@@ -45,7 +45,7 @@ _SUFFIXES = "'s|'t|'re|'ve|'m|'ll|'d"
 _WORDS = regex.compile(_SUFFIXES + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: The same for lower-case ASCII, where this search is faster.
 _PLAIN_WORDS = re.compile(_SUFFIXES + r"|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-_SPACE = regex.compile(r"\s")
+_SPACE, _LAST_SPACE = regex.compile(r"\s"), regex.compile(r"(?r)\s")
 #: How a word of letters, and one of signs, may go on.
 _MORE_LETTERS, _MORE_SIGNS = regex.compile(r"\p{L}*"), regex.compile(r"[^\s\p{L}\p{N}]*")
 #: Characters that may be composed with the one before them.
@@ -223,8 +223,8 @@ class Encoder(dict):
     def _between(self, text: str, start: int, end: int) -> Iterator[bytes]:
         """Ids of ``text[start:end]``, which has no special token, cut before white space."""
         while end - start > PIECE:
-            cut = max(text.rfind(space, start + 1, start + PIECE) for space in " \n")
-            if cut > 0:
+            if last := _LAST_SPACE.search(text, start + 1, start + PIECE):
+                cut = last.start()
                 yield self._words(text[start:cut])
             else:
                 start += bool(_SPACE.match(text, start))
