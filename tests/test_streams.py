@@ -201,6 +201,35 @@ def test_console_sink_runs(spark, work):
     assert sum(p["numInputRows"] for p in query.recentProgress) == len(SAMPLE)
 
 
+def test_console_sends_only_the_rows_it_shows_to_the_driver(spark, work):
+    from feedwright.streaming import to_console
+
+    spark.range(3000).selectExpr("id", "sha2(string(id), 512) || repeat(sha2(string(-id), 512), 9) AS text").write.parquet(f"{work}/in")
+    rows = spark.readStream.schema("id bigint, text string").parquet(f"{work}/in")
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "1m")  # the texts have 3.8 MB
+    try:
+        run_available(to_console(rows, f"{work}/ck", rows=2))
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+
+
+def test_console_shows_running_counts_over_several_batches(spark, work, capsys):
+    from feedwright.streaming import to_console
+
+    for n in (3, 4):
+        spark.range(n).write.mode("append").parquet(f"{work}/in")
+        counts = spark.readStream.schema("id bigint").parquet(f"{work}/in").groupBy("id").count()
+        run_available(to_console(counts, f"{work}/ck", mode="complete", rows=1))
+    shown = capsys.readouterr().out
+    assert "Batch: 0" in shown and "Batch: 1" in shown and shown.count("only showing top 1 row") == 2
+    run_available(to_console(counts, f"{work}/ck", mode="complete", rows=9))
+    spark.range(1).write.mode("append").parquet(f"{work}/in")
+    run_available(to_console(counts, f"{work}/ck", mode="complete", rows=9))
+    last = capsys.readouterr().out
+    assert [last.count(f"|{i}  |{n}    |") for i, n in enumerate((3, 2, 2, 1))] == [1] * 4
+
+
 def test_recorded_topic_takes_no_writes(spark, work):
     from feedwright.sources import publish, recorded_topic
 
