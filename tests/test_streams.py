@@ -337,3 +337,14 @@ def test_batch_sizes_cover_more_than_a_hundred_batches(spark, work):
     out, sizes = ss.count_capped(spark, records(spark, ["1,2026-01-01,Leak,x"] * 102), work,
                                  max_records=1)
     assert out.first().total == sum(sizes) == 102 and max(sizes) == 1
+
+
+def test_a_capped_backlog_is_shared_by_several_queries(spark, work):
+    values = [f"{i},2026-01-01,T{i % 2},m" for i in range(40)] + [None]
+    out, sizes = ss.count_capped(spark, records(spark, values), f"{work}/3", max_records=5, readers=3)
+    assert sum(sizes) == 41 and max(sizes) <= 5 and totals(out) == {"T0": 20, "T1": 20, None: 1}
+    assert len(os.listdir(f"{work}/3/topics/sensors.raw/seg-recorded")) >= 3
+    published = spark.read.parquet(f"{work}/3/topics/sensors.counts/*").collect()
+    assert sorted(bytes(r.value) for r in published) == [b"T0:20", b"T1:20", b"null:1"]
+    _, sizes = ss.count_capped(spark, records(spark, ["1,2026-01-01,Leak,x"] * 102), f"{work}/1", max_records=1, readers=1)
+    assert sizes.count(1) == 102 == sum(sizes)
