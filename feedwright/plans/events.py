@@ -20,6 +20,7 @@ from feedwright.session import scratch_path
 from feedwright.sources import folder_names, read_back
 from feedwright.sources.files import ANY_AGE
 from feedwright.streaming import to_batches
+from feedwright.streaming.runner import settings
 from feedwright.streaming.replay import utc_period
 
 PLACE = ["topic", "partition", "offset"]
@@ -241,11 +242,16 @@ def keep_table(spark: SparkSession, rows: DataFrame, work: str) -> None:
 
     The state is in ``<work>/checkpoint``, and the whole table is written to
     ``<work>/table`` after each micro-batch; a batch that is retried replaces its own.
+    The table grows with the number of keys, so its state has as many partitions as
+    the session's shuffles.  Sessions are merged before they are shuffled, so tasks get
+    the periods of a device, not its events.
     """
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{work}/table/batch={number}")
 
-    run_count(spark, to_batches(rows, f"{work}/checkpoint", write, mode="complete"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with settings(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
+        run_count(spark, to_batches(rows, f"{work}/checkpoint", write, mode="complete"), partitions)
 
 
 def follow_periods(spark: SparkSession, intake: str, work: str,

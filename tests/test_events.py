@@ -66,6 +66,13 @@ def test_reports_match_sql(spark, data_root, work):
             assert rows_of(micros) == want and want
 
 
+def test_state_of_online_periods_is_spread_like_shuffles(spark, work):
+    events.take_in(records(spark, ["7,2026-01-01,Leak,x", "8,2026-01-01,Leak,x", "8,2026-01-01,Leak,y"]), f"{work}/in")
+    assert sorted(r.events for r in events.follow_periods(spark, f"{work}/in", work).collect()) == [1, 2]
+    parts = [n for n in os.listdir(f"{work}/checkpoint/state/0") if n.isdigit()]
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 2
+
+
 def test_online_periods_join_when_a_late_event_closes_the_gap(spark, work):
     def at(hours, offset):
         when = (BASE + dt.timedelta(hours=hours)).strftime("%Y-%m-%d %H:%M:%S")
