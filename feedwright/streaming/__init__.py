@@ -5,6 +5,7 @@ from feedwright.streaming.runner import (
     batch_sizes,
     full_progress,
     run_available,
+    shared_lookups,
     start,
     state_partitions,
     use_rocksdb_state,
@@ -24,6 +25,7 @@ __all__ = [
     "batch_sizes",
     "full_progress",
     "run_available",
+    "shared_lookups",
     "start",
     "state_partitions",
     "to_batches",

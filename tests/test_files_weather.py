@@ -178,6 +178,15 @@ def test_landed_files_keep_line_order(spark, work):
             assert f.read().splitlines() == body
 
 
+def test_a_stream_of_many_files_starts_few_tasks(spark, work):
+    land_lines(lines(spark, {f"{i}.csv": ["h", str(i)] for i in range(150)}), f"{work}/landing")
+    query = run_available(to_folder(read_csv_stream(spark, f"{work}/landing"), f"{work}/rows", f"{work}/ck"))
+    assert sorted(int(r.Date) for r in spark.read.parquet(f"{work}/rows").collect()) == list(range(150))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 100
+
+
 def test_random_sides_cover_the_rows(spark):
     from feedwright.operators.features import random_sides
 
