@@ -147,3 +147,20 @@ def test_forecast_beats_the_mean_and_sees_no_withheld_day(spark):
     assert forecasts[0] == forecasts[1] and len(forecasts[0]) == 89
     truth = {d: 50 - 30 * math.cos((d - dt.date(2020, 1, 1)).days / 365.25 * 2 * math.pi) for d in forecasts[0]}
     assert max(abs(truth[d] - f) for d, f in forecasts[0].items()) < 7
+
+
+def test_a_search_makes_its_training_rows_once(spark):
+    from feedwright.operators.models import Candidate
+
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    columns = [*weather.FEATURES, weather.LABEL]
+    rows = spark.range(60).select(*[((F.col("id") * 7 + 911 + i) % (11 + i)).cast("double").alias(c) for i, c in enumerate(columns)])
+    train = rows.mapInPandas(count, rows.schema)
+    assert weather.saved_search(spark, train, [Candidate("linear", {"regParam": 0.01})], None).leader_kind == "linear"
+    assert made.value == 60
