@@ -120,41 +120,55 @@ def sensor_event_intake(spark: SparkSession, folder: str) -> DataFrame:
 def status_history(events: DataFrame) -> DataFrame:
     """Runs of equal Messages per device and Type: seq, Message, since, until, reports.
 
-    Events are compared within months; each month starts from the last Message before
-    it, and run numbers go on from the months before.  So a device with very many
-    events is worked on by many tasks.
+    Runs are found within months, so a device with very many events is worked on by many
+    tasks, and events are shuffled once.  A month's first run may go on from the month
+    before; what it adds there is worked out from one row per month.
     """
     device = ["id", "Type"]
-    order = ["dateTime", *PLACE]
-    events = events.withColumn("month", utc_period("dateTime", "month"))
-    in_month = Window.partitionBy(*device, "month").orderBy(*order)
+    month = [*device, "month"]
+    in_month = Window.partitionBy(*month).orderBy("dateTime", *PLACE)
+    whole_month = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_month = Window.partitionBy(*device).orderBy("month")
 
-    last = events.groupBy(*device, "month").agg(
-        F.max_by("Message", F.struct(*order)).alias("last"))
-    carried = last.select(*device, "month", F.lag("last").over(by_month).alias("carried"))
-    before = F.coalesce(F.lag("Message").over(in_month), F.col("carried"))
-    starts = events.join(carried, [*device, "month"], "left").withColumn(
-        "starts", F.when(before == F.col("Message"), 0).otherwise(1))
-    pieces = (
-        starts.withColumn("nth", F.sum("starts").over(in_month))
-        .groupBy(*device, "month", "nth")
-        .agg(F.first("Message").alias("Message"), F.min("dateTime").alias("since"),
-             F.count(F.lit(1)).alias("reports"))
+    starts = (
+        events.withColumn("month", utc_period("dateTime", "month"))
+        .withColumn("same", F.lag("Message").over(in_month) == F.col("Message"))
+        .withColumn("at", F.row_number().over(in_month))
+        .withColumn("end", F.count(F.lit(1)).over(whole_month) + 1)
+        .where(~F.coalesce("same", F.lit(False)))
     )
-    earlier = pieces.groupBy(*device, "month").agg(F.max("nth").alias("runs")).select(
-        *device, "month",
-        F.coalesce(F.sum("runs").over(by_month.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("earlier"))
-    runs = (
-        pieces.join(earlier, [*device, "month"])
-        .groupBy(*device, (F.col("earlier") + F.col("nth")).alias("seq"))
-        .agg(F.first("Message").alias("Message"), F.min("since").alias("since"),
-             F.sum("reports").alias("reports"))
+    runs = starts.select(
+        *month, "Message", F.row_number().over(in_month).alias("nth"), F.col("dateTime").alias("since"),
+        F.lead("dateTime").over(in_month).alias("until"),
+        (F.coalesce(F.lead("at").over(in_month), "end") - F.col("at")).alias("reports"))
+
+    goes_on = F.coalesce(F.lag("last").over(by_month) == F.col("first.Message"), F.lit(False)).cast("int")
+    earlier = F.sum(F.col("runs") - F.col("goes_on")).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    one_run = Window.partitionBy(*device, "earlier")  # months whose first runs are the same run
+    months = (
+        runs.groupBy(*month).agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.max(F.when(F.col("nth") == 1, F.struct("Message", "since", "until", "reports"))).alias("first"),
+            F.max(F.when(F.col("until").isNull(), F.col("Message"))).alias("last"))
+        .withColumn("goes_on", goes_on)
+        .withColumn("earlier", F.coalesce(earlier, F.lit(0)) - F.col("goes_on"))
+        .withColumn("end", F.coalesce("first.until", F.lead("first.since").over(by_month)))
+        .withColumn("whole", F.struct(F.max_by("end", "month").over(one_run).alias("until"),
+                                      F.sum("first.reports").over(one_run).alias("reports")))
+        .withColumn("rest", F.when(F.lead("goes_on").over(by_month) == 1, F.lead("whole").over(by_month))
+                    .otherwise(F.struct(F.lead("first.since").over(by_month).alias("until"), F.lit(0).cast("long").alias("reports"))))
+    )
+    return (
+        runs.join(months.select(*month, "goes_on", "earlier", "whole", "rest"), month)
+        .where((F.col("nth") > 1) | (F.col("goes_on") == 0))
+        .select(
+            *device, (F.col("earlier") + F.col("nth")).alias("seq"), "Message", "since",
+            F.when(F.col("nth") == 1, F.col("whole.until"))
+            .otherwise(F.coalesce("until", "rest.until")).alias("until"),
+            F.when(F.col("nth") == 1, F.col("whole.reports"))
+            .when(F.col("until").isNull(), F.col("reports") + F.col("rest.reports"))
+            .otherwise(F.col("reports")).alias("reports"))
     )
-    following = runs.select(*device, (F.col("seq") - 1).alias("seq"), F.col("since").alias("until"))
-    return runs.join(following, [*device, "seq"], "left").select(
-        *device, "seq", "Message", "since", "until", "reports")
 
 
 def sensor_status_history(spark: SparkSession, folder: str) -> DataFrame:

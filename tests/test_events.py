@@ -2,6 +2,7 @@
 
 import collections
 import os
+import re
 
 import duckdb
 import pytest
@@ -66,6 +67,16 @@ def test_reports_match_sql(spark, data_root, work):
             assert rows_of(micros) == want and want
 
 
+def test_a_status_may_last_for_months_and_events_are_shuffled_once(spark, work):
+    days = ["01-05,x", "01-20,x", "02-03,x", "04-01,x", "04-02,y", "06-01,y", "06-02,x"]
+    events.take_in(records(spark, [f"7,2026-{d[:5]} 00:00:0{i},Door,{d[6:]}" for i, d in enumerate(days)]), f"{work}/in")
+    history = events.status_history(events.event_table(spark, f"{work}/in"))
+    found = [(r.seq, r.Message, f"{r.since:%m-%d}", r.until and f"{r.until:%m-%d}", r.reports) for r in sorted(history.collect(), key=lambda r: r.seq)]
+    assert found == [(1, "x", "01-05", "04-02", 4), (2, "y", "04-02", "06-02", 2), (3, "x", "06-02", None, 1)]
+    plan = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"(?<!Reused)Exchange hashpartitioning\(", plan)) <= 3
+
+
 def test_state_of_online_periods_is_spread_like_shuffles(spark, work):
     events.take_in(records(spark, ["7,2026-01-01,Leak,x", "8,2026-01-01,Leak,x", "8,2026-01-01,Leak,y"]), f"{work}/in")
     assert sorted(r.events for r in events.follow_periods(spark, f"{work}/in", work).collect()) == [1, 2]
