@@ -8,7 +8,7 @@ from feedwright.operators import parse_events
 from feedwright.plans import sensor_streams as ss
 from feedwright.plans.sensor import last_snapshot, mirror_recording, run_count, run_type_counts, type_count_writer
 from feedwright.sources import Topic, mirror, read_topic_table
-from feedwright.streaming import await_all, run_available, to_batches
+from feedwright.streaming import await_all, run_available, shared_lookups, to_batches
 from helpers import BASE, SAMPLE, UTC, records
 
 
@@ -230,6 +230,13 @@ def test_console_shows_running_counts_over_several_batches(spark, work, capsys):
     assert [last.count(f"|{i}  |{n}    |") for i, n in enumerate((3, 2, 2, 1))] == [1] * 4
 
 
+def test_file_lookups_leave_out_which_machines_hold_a_file(spark):
+    name = "spark.sql.sources.ignoreDataLocality"
+    with shared_lookups(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
+
+
 def test_recorded_topic_takes_no_writes(spark, work):
     from feedwright.sources import publish, recorded_topic
 
